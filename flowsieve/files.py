@@ -8,6 +8,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What Spark leaves in the folder of a table or a model, also when it is stopped midway.
+_WRITTEN_BY_SPARK = "{part-*,*=*,_*,.*.crc,.spark-staging-*,metadata,stages}"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
@@ -46,6 +49,15 @@ def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let a write replace anything but a table or model, as a mistyped path would."""
+    if not exists(spark, path):
+        return
+    n_foreign = count_matches(spark, path, "*") - count_matches(spark, path, _WRITTEN_BY_SPARK)
+    if n_foreign or not is_folder(spark, path):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that did not exist and have it removed when the application ends."""
     file_system, location = locate(spark, folder)

@@ -79,33 +79,38 @@ def name_of_slot(names: Sequence[str], slot: Column) -> Column:
     return F.get(F.from_json(F.lit(json.dumps(list(names))), "array<string>"), slot)
 
 
+def _hash_inputs(df: DataFrame, columns: Sequence[str]) -> str:
+    """The columns' values in a form that does not depend on their numeric width."""
+    types = dict(df.dtypes)
+    numbers, others = [], []
+    for name in columns:
+        column = quote(name)
+        if types[name].startswith(("string", "decimal")):
+            others.append(column)
+        else:
+            numbers.append(f"double({column})")
+        if types[name] == "bigint":
+            fits = f"{column} BETWEEN -{_EXACT_IN_DOUBLE} AND {_EXACT_IN_DOUBLE}"
+            others.append(f"if({fits}, NULL, {column})")
+    return ", ".join([f"array({', '.join(numbers)})", *others])
+
+
 def content_hash(df: DataFrame, columns: Sequence[str], seed: int) -> Column:
     """A 64-bit hash of the columns' values, whatever their numeric width.
 
     Rows hash alike exactly when grouping would put them together, bar collisions: null equals
     null, NaN equals NaN and -0.0 equals 0.0.
     """
-    types = dict(df.dtypes)
-    parts = []
-    for name in columns:
-        column = quote(name)
-        # xxhash64 skips nulls, so without the flag (1, null) would hash like (null, 1).
-        parts.append(f"{column} IS NULL")
-        is_exact_type = types[name].startswith(("string", "decimal"))
-        parts.append(column if is_exact_type else f"double({column})")
-        if types[name] == "bigint":
-            fits = f"{column} BETWEEN -{_EXACT_IN_DOUBLE} AND {_EXACT_IN_DOUBLE}"
-            parts.append(f"if({fits}, NULL, {column})")
-    return F.expr(f"xxhash64({seed}L, {', '.join(parts)})")
+    # xxhash64 skips nulls, so without the flags (1, null) would hash like (null, 1).
+    null_flags = ", ".join(f"{quote(name)} IS NULL" for name in columns)
+    return F.expr(f"xxhash64({seed}L, array({null_flags}), {_hash_inputs(df, columns)})")
 
 
 def fingerprint(df: DataFrame, columns: Sequence[str]) -> Column:
-    """A 128-bit stand-in for the columns' values, to shuffle and look up in their place.
+    """A 128-bit stand-in for the values of columns without nulls, to shuffle in their place.
 
     It is a fortieth of a flow's size. Among a trillion distinct flows, the chance that any two
     share a fingerprint is about one in 10^15.
     """
-    return F.struct(
-        content_hash(df, columns, seed=1).alias("high"),
-        content_hash(df, columns[::-1], seed=2).alias("low"),
-    )
+    values = _hash_inputs(df, columns)
+    return F.expr(f"struct(xxhash64(1L, {values}) AS high, xxhash64(2L, {values}) AS low)")

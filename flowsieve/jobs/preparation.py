@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flowsieve.functions.rows import fingerprint
 from flowsieve.operators import cleaning, features
 from flowsieve.operators.examples import attack_examples
 from flowsieve.operators.sampling import sides
+from flowsieve.runtime import materialize
 from flowsieve.schema import FLOW_SCHEMA
 from flowsieve.sources.captures import read_captures
 from flowsieve.sources.keyed_table import KeyedTable
 from flowsieve.sources.reports import write_divided, write_tables
 
+_log = logging.getLogger(__name__)
+
 
 def prepare(spark: SparkSession, inputs: Sequence[str], output: str) -> DataFrame:
     """Clean, label, scale and split captures, and store the result for later training.
@@ -58,31 +61,38 @@ def quarantine(spark: SparkSession, inputs: Sequence[str], output: str) -> DataF
     return stored.where(F.col("outcome") == "quarantined").drop("outcome")
 
 
-def merge_capture(
-    spark: SparkSession,
-    capture: str,
-    output: str,
-    load_name: str | None = None,
-    schema: StructType = FLOW_SCHEMA,
-) -> DataFrame:
-    """Add one newly arrived capture to the stored clean table, and return that table.
+def _add_to_known(incoming: DataFrame, known: DataFrame) -> DataFrame:
+    """Let incoming flows take over the copies, first source and smaller ids of stored ones."""
+    ids = [name for name in ("flow_id", "capture_id") if name in incoming.columns]
+    old = known.select("fingerprint", F.struct(*ids, "n_copies", "first_source").alias("old"))
+    keeps_ids = F.col("old.flow_id") <= F.col("flow_id")
+    updates = {
+        **{name: F.when(keeps_ids, F.col("old")[name]).otherwise(F.col(name)) for name in ids},
+        "n_copies": F.col("n_copies") + F.zeroifnull("old.n_copies"),
+        "first_source": F.coalesce("old.first_source", "first_source"),
+    }
+    return incoming.join(old, "fingerprint", "left").withColumns(updates).drop("old")
+
+
+def merge_captures(spark: SparkSession, inputs: Sequence[str], output: str) -> DataFrame:
+    """Add newly arrived captures to the stored table ``clean_flows``, one load for each input.
 
     New flows are inserted. Known ones get their ``n_copies`` raised and keep their smallest id and
-    their ``first_source``. Only those rows are written, and of the stored table only fingerprints
-    and counts are read. A load is known by its name, by default the capture's file name without
-    extension, and one that was applied before changes nothing.
+    their ``first_source``. Only those rows are written, and the stored features are not read. A
+    load is known by its file or folder name, and one that was applied before changes nothing.
     """
-    load_name = load_name or posixpath.basename(capture.rstrip("/")).removesuffix(".parquet")
     table = KeyedTable(spark, f"{output}/clean_flows", key=["fingerprint"])
-    if load_name not in table.notes():
-        flows = cleaning.clean_flows(read_captures(spark, [capture], schema))
+    for capture in inputs:
+        load = posixpath.basename(capture.rstrip("/")).removesuffix(".parquet")
+        if load in table.notes():
+            _log.warning("skipping %s: a load named %r was applied before", capture, load)
+            continue
+        flows = cleaning.clean_flows(read_captures(spark, [capture], FLOW_SCHEMA))
         identity = fingerprint(flows, cleaning.identity_columns(flows))
-        ids = [name for name in ("flow_id", "capture_id") if name in flows.columns]
-        updates = {
-            **{name: F.expr(f"if(new.flow_id < old.flow_id, new.{name}, old.{name})") for name in ids},
-            "n_copies": F.col("old.n_copies") + F.col("new.n_copies"),
-            "first_source": F.col("old.first_source"),
-        }
-        incoming = flows.withColumns({"fingerprint": identity, "first_source": F.lit(load_name)})
-        table.merge(incoming, table.version() + 1, updates=updates, note=load_name)
+        incoming = flows.withColumns({"fingerprint": identity, "first_source": F.lit(load)})
+        version = table.version() + 1
+        if version > 0:
+            incoming = materialize(incoming)
+            incoming = _add_to_known(incoming, table.lookup(incoming))
+        table.upsert(incoming, version, note=load)
     return table.read().drop("fingerprint")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve import files
 from flowsieve.operators import curves, explain, metrics, models, selection
 from flowsieve.operators.cleaning import drop_unusable
 from flowsieve.operators.examples import attack_examples, to_examples
@@ -26,6 +27,14 @@ def _at_most(examples: DataFrame, n: int | None) -> DataFrame:
     return materialize(cap_rows(examples, n).drop("place").repartition("flow_id"))
 
 
+def _model_folder(output: str, train: DataFrame) -> str:
+    """Where a job saves its detector. One that learnt nothing never replaces an earlier one."""
+    folder = f"{output}/model"
+    if files.exists(train.sparkSession, folder) and train.isEmpty():
+        raise ValueError(f"no usable flows to train on; the detector in {folder} is left as it is")
+    return folder
+
+
 def train_detector(
     spark: SparkSession,
     inputs: Sequence[str],
@@ -45,6 +54,7 @@ def train_detector(
     n_train, n_test = side_sizes(examples)
     train, test = sides(examples)
     train, test = _at_most(train, max_train_rows), _at_most(test, max_test_rows)
+    model_folder = _model_folder(output, train)
 
     model, seconds = selection.timed_fit(models.random_forest(numTrees=trees), train, scale=True)
     predictions = materialize(
@@ -62,7 +72,7 @@ def train_detector(
         "auc",
     )
     reports = {
-        "summary": summary,
+        "summary": summary.fillna(0.0, metrics.HEADLINE_METRICS),
         "class_counts": class_balance(examples),
         "class_report": metrics.classification_report(predictions),
         "roc_points": curves.roc_curve(predictions),
@@ -71,7 +81,7 @@ def train_detector(
     }
     writes = [
         lambda: write_tables(reports, output),
-        lambda: save_model(model, f"{output}/model"),
+        lambda: save_model(model, model_folder),
         lambda: write_predictions(predictions, f"{output}/predictions"),
     ]
     stored, _, _ = map_concurrently(spark, lambda write: write(), writes)
@@ -110,7 +120,9 @@ def roc_report(spark: SparkSession, inputs: Sequence[str], output: str) -> DataF
     return write_table(curve.withColumns(constants), f"{output}/roc")
 
 
-def size_sweep(spark: SparkSession, inputs: Sequence[str], output: str, cores: int = 4) -> DataFrame:
+def size_sweep(
+    spark: SparkSession, inputs: Sequence[str], output: str, cores: int = 4
+) -> DataFrame:
     """Time the main job's forest on 25, 50, 75 and 100 percent of the flows. Writes ``sweep``."""
     sweep = selection.training_size_sweep(attack_examples(read_captures(spark, inputs)))
     return write_table(selection.sweep_ratios(sweep, cores), f"{output}/sweep")
@@ -122,9 +134,10 @@ def save_forest(spark: SparkSession, inputs: Sequence[str], output: str) -> Data
     Writes ``model``, and ``test_scores`` with each test flow's score before and after loading.
     """
     train, test = sides(attack_examples(read_captures(spark, inputs)))
+    model_folder = _model_folder(output, train)
     model = models.train_random_forest(train, scale=True)
-    save_model(model, f"{output}/model")
-    reloaded = models.score_examples(load_model(spark, f"{output}/model"), test).select(
+    save_model(model, model_folder)
+    reloaded = models.score_examples(load_model(spark, model_folder), test).select(
         *test.columns, F.col("score").alias("reloaded_score")
     )
     scores = models.score_examples(model, reloaded).select(
@@ -138,8 +151,10 @@ def release_forest(spark: SparkSession, inputs: Sequence[str], output: str) -> D
 
     Writes ``model`` and returns its feature importances.
     """
-    model = models.train_random_forest(attack_examples(read_captures(spark, inputs)))
-    save_model(model, f"{output}/model")
+    examples = attack_examples(read_captures(spark, inputs))
+    model_folder = _model_folder(output, examples)
+    model = models.train_random_forest(examples)
+    save_model(model, model_folder)
     return explain.feature_importance(spark, model)
 
 
@@ -149,13 +164,19 @@ def rank_features(spark: SparkSession, inputs: Sequence[str], output: str) -> Da
     Writes the whole ranking to ``importance`` and its head to ``top_15`` and ``top_10``.
     """
     train, _ = sides(attack_examples(read_captures(spark, inputs)))
-    importance = explain.feature_importance(spark, models.fit_detector(models.quick_forest(), train))
+    model = models.fit_detector(models.quick_forest(), train)
+    importance = explain.feature_importance(spark, model)
     heads = {f"top_{k}": explain.top_features(importance, k) for k in (15, 10)}
     return write_tables({"importance": importance, **heads}, output)["importance"]
 
 
 def search_forest_size(spark: SparkSession, inputs: Sequence[str], output: str) -> DataFrame:
-    """Try forests of 5 and 20 trees at depths 5 and 10. Writes ``search`` and the best ``model``."""
-    results, best = selection.forest_size_search(attack_examples(read_captures(spark, inputs)))
-    save_model(best, f"{output}/model")
+    """Try forests of 5 and 20 trees at depths 5 and 10.
+
+    Writes the results to ``search`` and the best forest to ``model``.
+    """
+    examples = attack_examples(read_captures(spark, inputs))
+    model_folder = _model_folder(output, sides(examples)[0])
+    results, best = selection.forest_size_search(examples)
+    save_model(best, model_folder)
     return write_table(results, f"{output}/search")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScalerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import softplus
-from flowsieve.operators.models import model_features
+from flowsieve.operators.features import blank_examples
+from flowsieve.operators.models import classify_examples, model_features
 from flowsieve.runtime import scratch_folder, small_frame
 
 
@@ -21,7 +25,7 @@ def _units(model: PipelineModel) -> list[float]:
 
 
 def ranked_features(model: PipelineModel) -> list[tuple[str, float]]:
-    """A tree model's features with their share of its impurity decrease; best first, ties by name."""
+    """Each feature with its share of the trees' impurity decrease; best first, ties by name."""
     shares = model.stages[-1].featureImportances.toArray().tolist()
     return sorted(zip(model_features(model), shares), key=lambda pair: (-pair[1], pair[0]))
 
@@ -37,56 +41,80 @@ def top_features(importances: DataFrame, k: int = 15) -> DataFrame:
     return importances.orderBy(F.desc("importance"), "feature").limit(k)
 
 
-def tree_rules(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """A decision tree as one row per node, with the training rows that reached it.
-
-    The root is node 1. Node ``k`` sends a flow to ``2k`` if its feature, in its own units, is at
-    most the threshold, and else to ``2k + 1``. Leaves have no feature or threshold.
-    """
+def _tree_splits(spark: SparkSession, model: PipelineModel) -> dict[int, tuple]:
+    """Each node's ``(feature, threshold)`` by node number, in preorder; leaves have two Nones."""
     # PySpark has no accessor for tree nodes, but a saved tree lists them as a Parquet table.
     folder = f"{scratch_folder(spark, 'tree')}/model"
     model.stages[-1].save(folder)
-    nodes = {node.id: node for node in spark.read.parquet(f"{folder}/data").collect()}
-
     features, units = model_features(model), _units(model)
-    rows, waiting = [], [(1, nodes[0])]
-    while waiting:
-        number, node = waiting.pop()
-        feature = threshold = None
+    numbers, splits = {0: 1}, {}
+    for node in sorted(spark.read.parquet(f"{folder}/data").collect(), key=lambda node: node.id):
+        number = numbers[node.id]
+        splits[number] = None, None
         if node.leftChild >= 0:
+            numbers.update({node.leftChild: 2 * number, node.rightChild: 2 * number + 1})
             slot = node.split.featureIndex
-            feature = features[slot]
-            threshold = node.split.leftCategoriesOrThreshold[0] * units[slot]
-            waiting.append((2 * number, nodes[node.leftChild]))
-            waiting.append((2 * number + 1, nodes[node.rightChild]))
-        normals, attacks = map(int, node.impurityStats)
-        prediction = float(attacks > normals)
-        rows.append((number, feature, threshold, normals + attacks, attacks, prediction))
+            splits[number] = features[slot], node.split.leftCategoriesOrThreshold[0] * units[slot]
+    return splits
+
+
+def tree_rules(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """A decision tree as one row per node, with the examples that reach it and their majority.
+
+    The root is node 1. Node ``k`` sends a flow to ``2k`` if its feature, in its own units, is at
+    most the threshold, and else to ``2k + 1``. Leaves have no feature or threshold.
+    """
+    spark = examples.sparkSession
+    splits = _tree_splits(spark, model)
+    leaves = [number for number, (feature, _) in splits.items() if feature is None]
+    *preparation, tree = model.stages
+    with_leaves = PipelineModel([*preparation, tree.copy({tree.leafCol: "leaf"})])
+    arrivals = classify_examples(with_leaves, examples).groupBy("leaf", "label").count()
+
+    n, n_attack = Counter(), Counter()
+    for leaf, label, count in arrivals.collect():
+        number = leaves[int(leaf)]
+        while number:
+            n[number] += count
+            n_attack[number] += count * label
+            number //= 2
+    rows = ((k, *splits[k], n[k], n_attack[k], float(2 * n_attack[k] > n[k])) for k in splits)
     ddl = "node int, feature string, threshold double, n bigint, n_attack bigint, prediction double"
-    return small_frame(spark, sorted(rows), ddl)
+    return small_frame(spark, rows, ddl)
 
 
-def logistic_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
+def _log_loss(log_odds: Column) -> Column:
+    return softplus(F.when(F.col("label") == 1, -log_odds).otherwise(log_odds))
+
+
+def logistic_coefficients(model: PipelineModel, train: DataFrame) -> DataFrame:
     """A newly fitted logistic model's weights in the attack log-odds, per unit of each feature.
 
-    Every row repeats the ``iterations`` that the fit took and its mean training ``log_loss``.
+    Every row repeats ``n_train``, the ``iterations`` that the fit took and its mean ``log_loss``.
     """
     fitted = model.stages[-1]
     weights = zip(model_features(model), fitted.coefficients.toArray().tolist(), _units(model))
     terms = [(name, weight / unit if unit else 0.0) for name, weight, unit in weights]
-    fit = (fitted.summary.totalIterations, fitted.summary.objectiveHistory[-1])
+    loss = _log_loss(vector_to_array(F.col("rawPrediction"))[1])
+    n_train, log_loss = classify_examples(model, train).agg(F.count("*"), F.avg(loss)).first()
+    fit = (n_train, fitted.summary.totalIterations, log_loss)
     rows = ((*term, *fit) for term in [("intercept", fitted.intercept), *terms])
-    ddl = "term string, coefficient double, iterations int, log_loss double"
-    return small_frame(spark, rows, ddl)
+    ddl = "term string, coefficient double, n_train bigint, iterations int, log_loss double"
+    return small_frame(train.sparkSession, rows, ddl)
 
 
 def boosting_curve(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Log loss on both sides and test accuracy of a boosted model cut after each of its trees.
 
-    Every tree is applied once, and one scan of the examples serves all cuts.
+    Every tree is applied once, and one scan of the examples serves all cuts. The figures of a side
+    without rows are null.
     """
     boosted = model.stages[-1]
-    rows = PipelineModel(model.stages[1:-1]).transform(examples.select("side", "label", "features"))
+    # A blank example on neither side gives every cut its row even if there are no others.
+    padded = examples.select("side", "label", "features").unionByName(
+        blank_examples(examples, 1), allowMissingColumns=True
+    )
+    rows = PipelineModel(model.stages[1:-1]).transform(padded)
     partial_sums, previous = [], "0"
     for position, (tree, weight) in enumerate(zip(boosted.trees, boosted.treeWeights), start=1):
         tree.setFeaturesCol(boosted.getFeaturesCol()).setPredictionCol(f"tree_{position}")
@@ -94,20 +122,17 @@ def boosting_curve(model: PipelineModel, examples: DataFrame) -> DataFrame:
         # The ensemble's margin is half the log-odds.
         partial_sums.append(f"{previous} + {2 * weight!r}D * tree_{position} AS cut_{position}")
         previous = f"cut_{position}"
-    cuts = rows.selectExpr("side = 'test' AS held_out", "label = 1 AS is_attack", *partial_sums)
+    cuts = rows.selectExpr("side = 'test' AS held_out", "label", *partial_sums)
     staged = cuts.select(
-        "held_out",
-        "is_attack",
-        F.posexplode(F.array(*cuts.columns[2:])).alias("position", "log_odds"),
+        "held_out", "label", F.posexplode(F.array(*cuts.columns[2:])).alias("position", "log_odds")
     )
 
-    held_out, is_attack, log_odds = F.col("held_out"), F.col("is_attack"), F.col("log_odds")
-    loss = softplus(F.when(is_attack, -log_odds).otherwise(log_odds))
-    is_right = ((log_odds > 0) == is_attack).cast("int")
+    held_out, log_odds = F.col("held_out"), F.col("log_odds")
+    is_right = ((log_odds > 0) == (F.col("label") == 1)).cast("int")
     return staged.groupBy((F.col("position") + 1).alias("n_trees")).agg(
         F.count_if(~held_out).alias("n_train"),
         F.count_if(held_out).alias("n_test"),
-        F.avg(F.when(~held_out, loss)).alias("train_loss"),
-        F.avg(F.when(held_out, loss)).alias("test_loss"),
+        F.avg(F.when(~held_out, _log_loss(log_odds))).alias("train_loss"),
+        F.avg(F.when(held_out, _log_loss(log_odds))).alias("test_loss"),
         F.avg(F.when(held_out, is_right)).alias("accuracy"),
     )

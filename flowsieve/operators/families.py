@@ -11,7 +11,7 @@ from flowsieve.functions.labels import attack_label
 from flowsieve.functions.numbers import ratio_or_zero
 from flowsieve.operators import models
 from flowsieve.operators.labels import label_one_vs_rest
-from flowsieve.operators.metrics import OUTCOMES
+from flowsieve.operators.metrics import OUTCOMES, classification_report
 from flowsieve.operators.sampling import side_sizes, sides
 from flowsieve.operators.selection import OUTCOMES_DDL, held_out_outcomes
 from flowsieve.runtime import map_concurrently, small_frame
@@ -47,6 +47,13 @@ def classify_families(examples: DataFrame, min_pct: float = 1) -> DataFrame:
     return models.classify_examples(PipelineModel([*model.stages, namer]), test)
 
 
+def family_report(named: DataFrame) -> DataFrame:
+    """The classification report of :func:`classify_families`, with one class per family."""
+    return classification_report(
+        named.select(F.col("family").alias("label"), F.col("predicted_family").alias("prediction"))
+    )
+
+
 def one_vs_rest_detectors(examples: DataFrame, min_pct: float = 5) -> DataFrame:
     """For each common attack label, exactly as spelt, test a tree that tells it from all else."""
     spark = examples.sparkSession

@@ -44,17 +44,26 @@ def keep_features(examples: DataFrame, names: Sequence[str]) -> DataFrame:
     return slicer.transform(renamed).drop("all_features")
 
 
+def blank_examples(like: DataFrame, n_classes: int) -> DataFrame:
+    """One example of zeros for each class. Nothing can be learnt from them.
+
+    They stand in for an empty table, which Spark ML's estimators refuse.
+    """
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(slot_names(like))))
+    return like.sparkSession.range(0, n_classes, numPartitions=1).select(
+        zeros.alias("features", metadata=like.schema["features"].metadata),
+        F.col("id").alias("label"),
+    )
+
+
 def fit_scaler(examples: DataFrame) -> StandardScalerModel:
     """Learn each feature's sample standard deviation; all are 0 with fewer than two rows."""
-    if examples.isEmpty():
-        zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(slot_names(examples))))
-        examples = examples.sparkSession.range(1).select(zeros.alias("features"))
     scaler = StandardScaler(inputCol="features", outputCol="scaled_features", withMean=False)
-    return scaler.fit(examples)
+    return scaler.fit(blank_examples(examples, 1) if examples.isEmpty() else examples)
 
 
 def scale_features(examples: DataFrame, scaler: StandardScalerModel) -> DataFrame:
-    """Divide ``features`` by the learnt deviations, without centring. Constant features become 0."""
+    """Divide ``features`` by the learnt deviations, uncentred. Constant features become 0."""
     slots = examples.schema["features"].metadata
     scaled = scaler.transform(examples).drop("features")
     return scaled.withColumnRenamed("scaled_features", "features").withMetadata("features", slots)
@@ -69,21 +78,22 @@ def scaler_table(examples: DataFrame, scaler: StandardScalerModel) -> DataFrame:
 
 
 def feature_values(
-    flows: DataFrame, features: Sequence[str], keep: Sequence[Column | str] = ()
+    flows: DataFrame, features: Sequence[str], keep: Sequence[Column | str] = (), pad: bool = False
 ) -> DataFrame:
     """One row per flow and feature: ``(*keep, slot, value)``.
 
     Statistics are then a few aggregates grouped by slot, which compile to a tight loop and
     collapse before the shuffle. Hundreds of per-column aggregates run several times slower.
+    ``pad`` adds a flow of nulls, so that even an empty table reports on every feature.
     """
-    return flows.select(*keep, F.posexplode(feature_array(features)).alias("slot", "value"))
-
-
-def with_every_slot(values: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add a row without a value for each slot, so that even an empty table reports on all."""
-    slots = values.sparkSession.range(0, len(features), numPartitions=1)
-    placeholders = slots.select(F.col("id").cast("int").alias("slot"))
-    return values.unionByName(placeholders, allowMissingColumns=True)
+    # Packed first, the rows are narrow enough for Spark to fuse the explode with the aggregate.
+    packed = flows.select(*keep, feature_array(features).alias("values"))
+    if pad:
+        nulls = F.array_repeat(F.lit(None).cast("double"), len(features)).alias("values")
+        padding = flows.sparkSession.range(0, 1, numPartitions=1).select(nulls)
+        packed = packed.unionByName(padding, allowMissingColumns=True)
+    # For a plain explode, Catalyst would build every array twice to check that it is not empty.
+    return packed.select("*", F.posexplode_outer("values").alias("slot", "value")).drop("values")
 
 
 def feature_name(features: Sequence[str]) -> Column:

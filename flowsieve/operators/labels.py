@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.labels import NORMAL_FAMILY, attack_label, class_name, normalize_label
@@ -95,3 +95,25 @@ def label_conflicts(flows: DataFrame) -> DataFrame:
         )
     )
     return groups.where(F.col("n_spellings") > 1).drop("fingerprint")
+
+
+def split_leakage(split: DataFrame) -> DataFrame:
+    """Per family, how many usable test rows have a twin with equal features on the training side.
+
+    A model can get such rows right from memory, so they flatter its test accuracy. Gives
+    ``(family, n_test, n_leaked, leaked_pct)`` for the families that have test rows.
+    """
+    is_test = F.col("side") == "test"
+    twins = (
+        fingerprint_flows(split)
+        .groupBy("fingerprint", normalize_label("raw_label").alias("family"))
+        .agg(F.count_if(is_test).alias("n_test"), F.bool_or(~is_test).alias("trains"))
+    )
+    # A flood has shrunk to one row per family by now, so these windows are tiny.
+    marked = twins.withColumn("leaked", F.bool_or("trains").over(Window.partitionBy("fingerprint")))
+    counts = (
+        marked.where(F.col("n_test") > 0)
+        .groupBy("family")
+        .agg(F.sum("n_test").alias("n_test"), total("n_test", F.col("leaked")).alias("n_leaked"))
+    )
+    return counts.withColumn("leaked_pct", percent(F.col("n_leaked"), F.col("n_test")))

@@ -52,10 +52,14 @@ def _class_scores(hits: Column, predicted: Column, support: Column) -> dict[str,
 def class_metrics(
     predictions: DataFrame, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """Precision, recall, F1 and support of each ``class`` that occurs as label or prediction."""
+    """Precision, recall, F1 and support of each ``class`` that occurs as label or prediction.
+
+    Classes may be numbers or names; they get the type of ``label``.
+    """
     label, prediction, own = F.col("label"), F.col("prediction"), F.col("class")
+    classes = F.array(label, prediction.cast(predictions.schema["label"].dataType))
     cells = confusion_matrix(predictions, by, weight).withColumn(
-        "class", F.explode(F.array_distinct(F.array(label, prediction).cast("array<int>")))
+        "class", F.explode(F.array_distinct(classes))
     )
     support = total("n", where=label == own)
     scores = _class_scores(
@@ -66,31 +70,39 @@ def class_metrics(
     )
 
 
-def _support_weighted(
-    predictions: DataFrame, by: Sequence[str], score: str, name: str
-) -> DataFrame:
-    mean = F.try_divide(F.sum(F.col(score) * F.col("support")), F.sum("support"))
-    return class_metrics(predictions, by).groupBy(*by).agg(mean.alias(name))
+def headline_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The row count ``n`` and the four metrics below, for any number of classes, from one scan."""
+
+    def by_support(score: str) -> Column:
+        return F.try_divide(F.sum(F.col(score) * F.col("support")), F.sum("support"))
+
+    scores = ("precision", "recall", "f1")
+    weighted = (by_support(score).alias(f"weighted_{score}") for score in scores)
+    return (
+        class_metrics(predictions, by)
+        .groupBy(*by)
+        .agg(total("support").alias("n"), by_support("recall").alias("accuracy"), *weighted)
+    )
 
 
 def accuracy(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The share of right predictions."""
-    return _support_weighted(predictions, by, "recall", "accuracy")
+    return headline_metrics(predictions, by).select(*by, "accuracy")
 
 
 def weighted_precision(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The precisions of all classes, not of attacks alone, averaged by support."""
-    return _support_weighted(predictions, by, "precision", "weighted_precision")
+    return headline_metrics(predictions, by).select(*by, "weighted_precision")
 
 
 def weighted_recall(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The recalls of all classes averaged by support, which always comes to the accuracy."""
-    return _support_weighted(predictions, by, "recall", "weighted_recall")
+    return headline_metrics(predictions, by).select(*by, "weighted_recall")
 
 
 def weighted_f1(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The F1s of all classes averaged by support; not the F1 of the two other averages."""
-    return _support_weighted(predictions, by, "f1", "weighted_f1")
+    return headline_metrics(predictions, by).select(*by, "weighted_f1")
 
 
 def classification_report(
@@ -132,21 +144,20 @@ def outcome_counts(
     return predictions.where(is_binary()).groupBy(*by).agg(*outcome_totals(weight))
 
 
-def with_metrics(outcomes: DataFrame) -> DataFrame:
+def with_metrics(outcomes: DataFrame, if_empty: float | None = None) -> DataFrame:
     """Add what follows from ``tn``, ``fp``, ``fn`` and ``tp``: class sizes and headline metrics.
 
-    The metrics are null where no row was counted.
+    Where no row was counted, the metrics are ``if_empty``.
     """
     tn, fp, fn, tp = map(F.col, OUTCOMES)
     n_normal, n_attack = tn + fp, fn + tp
     n = n_normal + n_attack
     normal, attack = _class_scores(tn, tn + fn, n_normal), _class_scores(tp, tp + fp, n_attack)
-    weighted = {
-        f"weighted_{name}": F.try_divide(normal[name] * n_normal + attack[name] * n_attack, n)
-        for name in normal
-    }
-    sizes = {"n": n, "n_normal": n_normal, "n_attack": n_attack}
-    return outcomes.withColumns({**sizes, "accuracy": F.try_divide(tn + tp, n), **weighted})
+    sums = {"accuracy": tn + tp}
+    for name in normal:
+        sums[f"weighted_{name}"] = normal[name] * n_normal + attack[name] * n_attack
+    means = {name: F.when(n > 0, value / n).otherwise(if_empty) for name, value in sums.items()}
+    return outcomes.withColumns({"n": n, "n_normal": n_normal, "n_attack": n_attack, **means})
 
 
 def binary_metrics(

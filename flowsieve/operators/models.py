@@ -6,6 +6,7 @@ one was asked for, and the classifier. It therefore scores raw feature columns o
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
@@ -23,7 +24,15 @@ from pyspark.sql import functions as F
 from flowsieve.functions.draws import DEFAULT_SEED
 from flowsieve.functions.rows import all_finite
 from flowsieve.functions.scores import attack_score
-from flowsieve.operators.features import assemble_features, fit_scaler, keep_features, slot_names
+from flowsieve.operators.features import (
+    assemble_features,
+    blank_examples,
+    fit_scaler,
+    keep_features,
+    slot_names,
+)
+
+_log = logging.getLogger(__name__)
 
 _TREE_SETTINGS = {"maxDepth": 5, "maxBins": 32, "seed": DEFAULT_SEED}
 _MODEL_OUTPUTS = ("rawPrediction", "probability", "score", "prediction")
@@ -64,19 +73,27 @@ def fit_detector(
     """Fit a classifier on rows with a ``label`` and either feature columns or a ``features`` vector.
 
     The rows are read several times, so pass materialised examples where they are costly to make.
-    With ``scale``, features are divided by their deviations over these rows alone.
+    With ``scale``, features are divided by their deviations over these rows alone. Without any
+    rows the detector is undecided: it scores every flow 0.5 and flags none.
     """
     if "features" not in train.columns:
         train = assemble_features(train, feature_cols)
     elif feature_cols:
         train = keep_features(train, feature_cols)
+    overrides = {}
+    if train.isEmpty():
+        _log.warning("there are no rows to train on; the detector will flag nothing")
+        train = blank_examples(train, n_classes)
+        if classifier.hasParam("bootstrap"):
+            overrides[classifier.bootstrap] = False
     # Declaring the classes saves a scan, and keeps a slot for a class that no row happens to have.
     classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
     train = train.select("features", F.col("label").alias("label", metadata=classes))
 
     # Bad values must not fail scoring; score_flows marks their rows instead.
-    stages = [VectorAssembler(inputCols=slot_names(train), outputCol="features", handleInvalid="keep")]
-    overrides = {}
+    stages = [
+        VectorAssembler(inputCols=slot_names(train), outputCol="features", handleInvalid="keep")
+    ]
     if scale:
         scaler = fit_scaler(train)
         stages.append(scaler)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.numbers import is_finite
+from flowsieve.functions.numbers import is_finite, total
 from flowsieve.functions.rows import name_of_slot
-from flowsieve.operators.features import feature_name, feature_values, with_every_slot
+from flowsieve.operators.features import feature_name, feature_values
 from flowsieve.schema import feature_columns
 
 # Signed integer types from narrow to wide, with their size in bits.
@@ -20,23 +21,25 @@ _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 def feature_quality(flows: DataFrame) -> DataFrame:
     """Per feature: how many values are null, NaN or infinite, and the range of the others."""
     features = feature_columns(flows)
-    values = feature_values(flows, features, keep=[F.lit(True).alias("observed")])
-    value = F.col("value")
-    finite = F.when(is_finite(value), value)
-    profile = (
-        with_every_slot(values, features)
-        .groupBy("slot")
-        .agg(
-            (F.count("observed") - F.count(value)).alias("n_null"),
-            F.count_if(F.isnan(value)).alias("n_nan"),
-            (F.count(value) - F.count(finite) - F.count_if(F.isnan(value))).alias("n_infinite"),
-            F.count(finite).alias("n_finite"),
-            F.count_if(finite < 0).alias("n_negative"),
-            F.count_if(finite == 0).alias("n_zero"),
-            F.min(finite).alias("min_value"),
-            F.max(finite).alias("max_value"),
-            F.coalesce(F.min(finite) == F.max(finite), F.lit(False)).alias("is_constant"),
-        )
+    value, kind = F.col("value"), F.col("kind")
+    # A finite value's kind is its sign; null, NaN and the infinities are kinds of their own.
+    kinds = (
+        feature_values(flows, features, keep=[F.lit(1).alias("n")], pad=True)
+        .groupBy("slot", F.when(is_finite(value), F.signum(value)).otherwise(value).alias("kind"))
+        .agg(F.count("n").alias("n"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
+    )
+    lowest = F.min(F.when(is_finite(kind), F.col("lowest")))
+    highest = F.max(F.when(is_finite(kind), F.col("highest")))
+    profile = kinds.groupBy("slot").agg(
+        total("n", where=kind.isNull()).alias("n_null"),
+        total("n", where=F.isnan(kind)).alias("n_nan"),
+        total("n", where=F.abs(kind) == math.inf).alias("n_infinite"),
+        total("n", where=is_finite(kind)).alias("n_finite"),
+        total("n", where=kind == -1).alias("n_negative"),
+        total("n", where=kind == 0).alias("n_zero"),
+        lowest.alias("min_value"),
+        highest.alias("max_value"),
+        F.coalesce(lowest == highest, F.lit(False)).alias("is_constant"),
     )
     return profile.select(feature_name(features), "*")
 
@@ -55,7 +58,7 @@ def value_moments(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def feature_moments(flows: DataFrame) -> DataFrame:
     """The scaler's statistics of finite flows, one row per feature: slot, n, mean and std."""
     features = feature_columns(flows)
-    moments = value_moments(with_every_slot(feature_values(flows, features), features))
+    moments = value_moments(feature_values(flows, features, pad=True))
     return moments.select(feature_name(features), "*")
 
 
@@ -77,7 +80,7 @@ def feature_drift(baseline: DataFrame, recent: DataFrame, by: Sequence[str]) ->
 
 
 def _integer_widths(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per value, the position of the narrowest integer type that holds it, or one past the end."""
+    """Count each slot's values by ``width``: the place of their narrowest integer type, from 0."""
     stored = dict(table.dtypes)
     whole_slots = [slot for slot, name in enumerate(features) if stored[name] in _INTEGER_BITS]
     value, too_wide = F.col("value"), len(_INTEGER_BITS)
@@ -87,7 +90,7 @@ def _integer_widths(table: DataFrame, features: Sequence[str]) -> DataFrame:
         width = width.when((value >= -limit) & (value < limit), position)
     # The largest bigints become 2^63 as doubles, yet they fit the type they are stored in.
     width = width.when(F.col("slot").isin(whole_slots), too_wide - 1).otherwise(too_wide)
-    return feature_values(table, features).select("slot", width.alias("width"))
+    return feature_values(table, features, pad=True).groupBy("slot", width.alias("width")).count()
 
 
 def schema_drift(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -99,13 +102,9 @@ def schema_drift(tables: Mapping[str, DataFrame]) -> DataFrame:
     features = feature_columns(next(iter(tables.values())))
     widths = reduce(DataFrame.union, (_integer_widths(t, features) for t in tables.values()))
     integer_types = list(_INTEGER_BITS)
-    report = (
-        with_every_slot(widths, features)
-        .groupBy("slot")
-        .agg(
-            F.count_if(F.col("width") > integer_types.index("int")).alias("n_not_int"),
-            name_of_slot(integer_types, F.max("width")).alias("narrowest_integer"),
-        )
+    report = widths.groupBy("slot").agg(
+        total("count", where=F.col("width") > integer_types.index("int")).alias("n_not_int"),
+        name_of_slot(integer_types, F.max("width")).alias("narrowest_integer"),
     )
     types = {}
     for key, table in tables.items():

@@ -53,7 +53,7 @@ def compare_models(
 
     rows = map_concurrently(spark, trial, classifiers)
     table = small_frame(spark, rows, f"model string, n_train bigint, {OUTCOMES_DDL}")
-    return with_metrics(table).select(
+    return with_metrics(table, if_empty=0.0).select(
         "model",
         "n_train",
         F.col("n").alias("n_test"),
@@ -83,7 +83,7 @@ def forest_size_search(
     trials = dict(zip(grid, map_concurrently(spark, trial, grid)))
     rows = [(*size, n_train, *outcomes) for size, (_, outcomes) in trials.items()]
     ddl = f"n_trees int, max_depth int, n_train bigint, {OUTCOMES_DDL}"
-    table = with_metrics(small_frame(spark, rows, ddl))
+    table = with_metrics(small_frame(spark, rows, ddl), if_empty=0.0)
     best = table.orderBy(F.desc("weighted_f1"), "n_trees", "max_depth").first()
     is_best = (F.col("n_trees") == best.n_trees) & (F.col("max_depth") == best.max_depth)
     results = table.select(
@@ -128,7 +128,7 @@ def training_size_sweep(
     """Time a fit on nested samples of the examples: ``(size_pct, n_sample, n_train, seconds)``.
 
     Each sample is scaled and cached before its clock starts, and the fits run one at a time, so
-    ``seconds`` is the fit alone. It is null for a sample without training rows.
+    ``seconds`` is the fit alone.
     """
     scaler = fit_scaler(sides(examples)[0])
     rows = []
@@ -136,7 +136,7 @@ def training_size_sweep(
         drawn = sample_flows(examples, size_pct / 100, purpose="sweep")
         with cached(scale_features(drawn.select("side", "label", "features"), scaler)) as sample:
             n_train, n_test = side_sizes(sample)
-            seconds = timed_fit(classifier(), sides(sample)[0])[1] if n_train else None
+            _, seconds = timed_fit(classifier(), sides(sample)[0])
         rows.append((size_pct, n_train + n_test, n_train, seconds))
     ddl = "size_pct int, n_sample bigint, n_train bigint, seconds double"
     return small_frame(examples.sparkSession, rows, ddl)
@@ -152,7 +152,7 @@ def timed_fit(
 
 
 def sweep_ratios(sweep: DataFrame, cores: int = 4) -> DataFrame:
-    """Add ``speedup``, the smallest sample's time over each one's, and ``efficiency``, that per core.
+    """Add ``speedup``, the smallest sample's time over each one's, and ``efficiency`` per core.
 
     They compare amounts of data on the same cluster, not numbers of cores: a speedup that stays
     near 1 as the sample grows means that fixed costs dominate the fit.

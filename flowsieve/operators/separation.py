@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.rows import quote
-from flowsieve.operators.features import feature_name, feature_values, with_every_slot
+from flowsieve.operators.features import feature_name, feature_values
 from flowsieve.operators.ordered import ranking_auc, running_totals
 from flowsieve.schema import feature_columns
 
@@ -53,14 +53,14 @@ def single_feature_auc(labelled: DataFrame) -> DataFrame:
     features = feature_columns(labelled)
     stored = dict(labelled.dtypes)
     bigints = {slot: quote(name) for slot, name in enumerate(features) if stored[name] == "bigint"}
-    values = feature_values(labelled, features, keep=["label", *bigints.values()])
+    values = feature_values(labelled, features, keep=["label", *bigints.values()], pad=True)
     # Different bigints can share their nearest double, so the stored value settles such ties.
     stored_value = F.coalesce(
         *(F.when(F.col("slot") == slot, F.col(name)) for slot, name in bigints.items()), F.lit(0)
     )
-    counts = _class_counts(
-        with_every_slot(values, features), "value", stored_value.alias("stored_value")
-    ).withColumn("n_values", F.col("value").isNotNull().cast("int"))
+    counts = _class_counts(values, "value", stored_value.alias("stored_value")).withColumn(
+        "n_values", F.col("value").isNotNull().cast("int")
+    )
     auc = F.col("auc")
     return ranking_auc(counts, ["slot"], ["value", "stored_value"]).select(
         feature_name(features), "n_values", auc, F.greatest(auc, 1 - auc).alias("strength")

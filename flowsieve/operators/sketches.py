@@ -8,34 +8,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import is_finite, total
-from flowsieve.functions.rows import content_hash
+from flowsieve.functions.rows import fingerprint
 from flowsieve.operators.cleaning import drop_unusable, identity_columns
 from flowsieve.operators.curves import scored_rows
-from flowsieve.operators.features import feature_name, feature_values, with_every_slot
+from flowsieve.operators.features import feature_name, feature_values
 from flowsieve.runtime import materialize
 from flowsieve.schema import feature_columns
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
 
+# A KLL sketch of this size is off by less than 0.15% of the ranks, 99 times in 100.
+_KLL_SIZE = 2000
+
 # A class's scores are replaced by this many evenly spaced quantiles. With the sketch's own rank
 # error, the share of rows above any threshold is then off by 0.0007 at most.
 _SCORE_POINTS = 1000
 _SCORE_ACCURACY = 10_000
 
 
-def _quantiles(value: str, levels: Iterable[float], accuracy: int) -> Column:
-    level_array = F.expr(f"array({', '.join(f'{level!r}D' for level in levels)})")
-    return F.percentile_approx(value, level_array, accuracy)
+def _levels(shares: Iterable[float]) -> Column:
+    return F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
 
 
-def approx_feature_quantiles(flows: DataFrame, bins: int = 32, accuracy: int = 1000) -> DataFrame:
+def approx_feature_quantiles(flows: DataFrame, bins: int = 32) -> DataFrame:
     """The cuts that divide each feature's finite values into equally filled bins.
 
-    Cut ``k`` is a value of the feature whose rank is within ``n / accuracy`` of ``n * k / bins``.
+    Cut ``k`` is a value of the feature that has about ``k / bins`` of the values below it.
     """
     features = feature_columns(flows)
-    cuts = _quantiles("value", (k / bins for k in range(1, bins)), accuracy)
+    sketch = F.kll_sketch_agg_double("value", _KLL_SIZE)
+    cuts = F.kll_sketch_get_quantile_double(sketch, _levels(k / bins for k in range(1, bins)))
     return (
         feature_values(flows, features)
         .where(is_finite(F.col("value")))
@@ -51,7 +54,7 @@ def approx_feature_cardinality(flows: DataFrame) -> DataFrame:
     features = feature_columns(flows)
     hashed = F.when(is_finite(F.col("value")), F.xxhash64("value"))
     estimates = (
-        with_every_slot(feature_values(flows, features), features)
+        feature_values(flows, features, pad=True)
         .select("slot", hashed.alias("hashed"))
         .groupBy("slot")
         .agg(
@@ -64,7 +67,7 @@ def approx_feature_cardinality(flows: DataFrame) -> DataFrame:
 
 def approx_distinct_flows(flows: DataFrame, by: Sequence[str] = ("capture_id",)) -> DataFrame:
     """Estimate how many flows would survive cleaning, in each group and in all together."""
-    hashed = content_hash(flows, identity_columns(flows), seed=0)
+    hashed = fingerprint(flows, identity_columns(flows))["low"]
     sketches = materialize(
         drop_unusable(flows)
         .select(*by, hashed.alias("hashed"))
@@ -85,12 +88,13 @@ def _sketched_curve(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Quantiles follow ranks rather than values, so crowded or tied scores cost no accuracy.
     """
-    levels = ((point + 0.5) / _SCORE_POINTS for point in range(_SCORE_POINTS))
+    levels = _levels((point + 0.5) / _SCORE_POINTS for point in range(_SCORE_POINTS))
+    quantiles = F.percentile_approx("score", levels, _SCORE_ACCURACY)
     is_attack = F.col("label") == 1
     steps = (
         scored_rows(predictions)
         .groupBy(*by, "label")
-        .agg(F.count("*").alias("n"), _quantiles("score", levels, _SCORE_ACCURACY).alias("scores"))
+        .agg(F.count("*").alias("n"), quantiles.alias("scores"))
         .select(*by, "label", "n", F.posexplode("scores").alias("point", "score"))
         .groupBy(*by, "score")
         .agg(

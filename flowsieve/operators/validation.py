@@ -11,6 +11,7 @@ from flowsieve.functions.labels import attack_label
 from flowsieve.functions.times import utc_day
 from flowsieve.operators import feed as feeds
 from flowsieve.operators import models
+from flowsieve.operators.curves import evaluate
 from flowsieve.operators.features import assemble_features
 from flowsieve.operators.metrics import OUTCOMES, with_metrics
 from flowsieve.operators.selection import OUTCOMES_DDL, held_out_outcomes
@@ -48,6 +49,18 @@ def cross_validate_by_capture(examples: DataFrame, folds: int = 5) -> DataFrame:
     return with_metrics(table).select(*table.columns, "accuracy")
 
 
+def accuracy_by_day(scored: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Check a detector in service against analysts' latest verdicts, per UTC day of arrival.
+
+    ``scored`` has one row per flow. ``n_flows`` counts a day's flows and ``n_checked`` those with
+    both a prediction and a verdict, which are behind the outcomes, ``accuracy`` and ``auc``.
+    """
+    judged = feeds.attach_verdicts(scored, feeds.latest_verdicts(verdicts))
+    days = evaluate(judged.withColumn("day", utc_day("received_at")), by=["day"])
+    counts = F.col("n_rows").alias("n_flows"), F.col("n").alias("n_checked")
+    return days.select("day", *counts, *OUTCOMES, "accuracy", "auc")
+
+
 def label_history(feed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Examples from the feed with the label they had over time, one row per flow and verdict day.
 

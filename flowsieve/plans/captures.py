@@ -59,9 +59,7 @@ def cleaning_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean table after loading the captures one by one, and one of them again."""
     loads = DataFolder(spark, data_dir).paths("flows", "flows_narrow", "syn_flows", "flows_narrow")
-    output = scratch_folder(spark, "merged")
-    for capture in loads:
-        table = preparation.merge_capture(spark, capture, output)
+    table = preparation.merge_captures(spark, loads, scratch_folder(spark, "merged"))
     return table.select("flow_id", "raw_label", "first_source", "n_copies")
 
 
@@ -133,3 +131,8 @@ def cap_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def family_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's share of the cleaned flows, and its rows on either side of the split."""
     return labels.family_split_balance(_split_clean_ids(spark, data_dir))
+
+
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the comparison job's test rows repeat the features of a training row."""
+    return labels.split_leakage(sampling.assign_side(DataFolder(spark, data_dir).read("syn_flows")))

@@ -171,3 +171,14 @@ SELECT family, count(*) AS n, 100 * count(*) / sum(count(*)) OVER () AS pct,
        count(*) FILTER (side = 'train') AS n_train, count(*) FILTER (side = 'test') AS n_test
 FROM {clean("flows")} GROUP BY family
 """
+
+SPLIT_LEAKAGE = f"""
+SELECT family, count(*) AS n_test, count(*) FILTER (leaked) AS n_leaked,
+       100 * n_leaked / n_test AS leaked_pct
+FROM (
+    SELECT {FAMILY} AS family, {SIDE} AS side,
+           bool_or({SIDE} = 'train') OVER (PARTITION BY {FEATURE_LIST}) AS leaked
+    FROM syn_flows WHERE {IS_USABLE}
+)
+WHERE side = 'test' GROUP BY family
+"""

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowsieve.jobs import scoring, training
-from flowsieve.operators import explain, families, models, selection, validation
+from flowsieve.operators import explain, families, models, selection, validation, waves
 from flowsieve.operators.cleaning import drop_unusable
 from flowsieve.operators.examples import attack_examples, to_examples
 from flowsieve.operators.sampling import sides
@@ -55,14 +54,29 @@ def train_and_save_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.save_forest(spark, inputs, scratch_folder(spark, "forest"))
 
 
-def score_new_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivery of each flow in the feed, scored by a saved forest of all clean flows."""
+def _scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     data, output = DataFolder(spark, data_dir), scratch_folder(spark, "scoring")
     training.release_forest(spark, data.paths("flows"), output)
-    scores = scoring.score(spark, data.paths("flow_feed"), f"{output}/model", output)
+    return scoring.score(spark, data.paths("flow_feed"), f"{output}/model", output)
+
+
+def score_new_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivery of each flow in the feed, scored by a saved forest of all clean flows."""
+    scores = _scored_feed(spark, data_dir)
     return scores.select("flow_id", "delivery_id", "target_addr", "scorable", "score", "prediction")
 
 
+def attack_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flows of the feed that the saved forest flags, as waves of attack on each target."""
+    return waves.attack_waves(_scored_feed(spark, data_dir))
+
+
+def feed_accuracy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the saved forest agrees with analysts on each day of the feed, never retrained."""
+    verdicts = DataFolder(spark, data_dir).read("feed_labels")
+    return validation.accuracy_by_day(_scored_feed(spark, data_dir), verdicts)
+
+
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test flow as scored by the logistic detector."""
     return _held_out_scores(_examples(spark, data_dir), models.logistic())
@@ -87,15 +101,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-tree detector as readable rules, with the training flows behind each."""
     train, _ = sides(_examples(spark, data_dir))
-    return explain.tree_rules(spark, models.train_decision_tree(train))
+    return explain.tree_rules(models.train_decision_tree(train), train)
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic detector's weights in the features' own units, and how well it fitted."""
     train, _ = sides(_examples(spark, data_dir))
-    weights = explain.logistic_coefficients(spark, models.train_logistic(train))
-    n_train = F.lit(train.count()).cast("bigint").alias("n_train")
-    return weights.select("term", "coefficient", n_train, "iterations", "log_loss")
+    return explain.logistic_coefficients(models.train_logistic(train), train)
 
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +139,11 @@ def attack_family_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("flow_id", "family", "predicted_family")
 
 
+def attack_family_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 per family of the forest that names families."""
+    return families.family_report(families.classify_families(_examples(spark, data_dir)))
+
+
 def one_vs_rest_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test outcomes of one tree per common attack label, each against all other flows."""
     usable = drop_unusable(DataFolder(spark, data_dir).read("flows"))

@@ -39,6 +39,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(_log(spark, data_dir).where(metrics.is_binary()), _DETECTOR)
 
 
+def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four headline metrics per detector, with abstentions as a class instead of left out."""
+    return metrics.headline_metrics(_log(spark, data_dir), _DETECTOR)
+
+
 def weighted_metrics_by_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline metrics of every detector on every capture."""
     scores = metrics.binary_metrics(_log_with_captures(spark, data_dir), _DETECTOR_AND_CAPTURE)

@@ -94,6 +94,25 @@ SELECT detector, 'weighted avg', sum(p * support) / sum(support), sum(r * suppor
 FROM classes GROUP BY detector
 """
 
+HEADLINE_METRICS = f"""
+WITH judged AS (SELECT * FROM detector_scores WHERE label IS NOT NULL AND NOT isnan(prediction)),
+classes AS (
+    SELECT detector, support, hits, {_rate("hits", "called")} AS p, hits / support AS r,
+           {_rate("2 * p * r", "p + r")} AS f
+    FROM (
+        SELECT detector, label AS class, count(*) AS support,
+               count(*) FILTER (prediction = label) AS hits
+        FROM judged GROUP BY ALL
+    )
+    LEFT JOIN (SELECT detector, prediction AS class, count(*) AS called FROM judged GROUP BY ALL)
+    USING (detector, class)
+)
+SELECT detector, sum(support)::BIGINT AS n, sum(hits) / n AS accuracy,
+       sum(p * support) / n AS weighted_precision, sum(r * support) / n AS weighted_recall,
+       sum(f * support) / n AS weighted_f1
+FROM classes GROUP BY detector
+"""
+
 WEIGHTED_METRICS_BY_CAPTURE = f"""
 SELECT detector, capture_id, n, {_METRICS}
 FROM (

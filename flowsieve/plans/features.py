@@ -9,11 +9,13 @@ from flowsieve.functions.times import utc_day
 from flowsieve.jobs import preparation
 from flowsieve.operators import correlation, features, feed, profiling, separation, sketches
 from flowsieve.operators.cleaning import clean_flows, drop_incomplete
+from flowsieve.operators.conform import cast_columns
 from flowsieve.operators.examples import attack_examples
 from flowsieve.operators.labels import label_attacks, label_one_vs_rest
 from flowsieve.operators.sampling import sides
 from flowsieve.plans.tables import DataFolder
 from flowsieve.runtime import scratch_folder
+from flowsieve.sources.captures import PINNED_TYPES, read_flows
 
 
 def _labelled_clean_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,12 @@ def feature_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.feature_quality(DataFolder(spark, data_dir).read("flows"))
 
 
+def select_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single-attack table as bare feature columns, with its two drifting counters widened."""
+    flows = read_flows(spark, DataFolder(spark, data_dir).path("syn_flows"))
+    return features.select_features(cast_columns(flows, PINNED_TYPES))
+
+
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete flows of the single-attack table as the classifiers take them."""
     complete = drop_incomplete(DataFolder(spark, data_dir).read("syn_flows"))

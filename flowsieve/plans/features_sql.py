@@ -25,6 +25,13 @@ LEFT JOIN (
 GROUP BY feature, slot
 """
 
+SELECT_FEATURE_COLUMNS = """
+SELECT * EXCLUDE (flow_id, capture_id, raw_label)
+         REPLACE (fwd_header_length::BIGINT AS fwd_header_length,
+                  fwd_act_data_packets::INT AS fwd_act_data_packets)
+FROM syn_flows
+"""
+
 ASSEMBLE_FEATURE_VECTORS = f"""
 SELECT flow_id, {FEATURE_ARRAY} AS features, (raw_label = 'Syn')::INT AS label
 FROM syn_flows WHERE {IS_COMPLETE}

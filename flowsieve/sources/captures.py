@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from hashlib import sha256
 from urllib.parse import quote
 
@@ -23,8 +24,9 @@ from flowsieve.runtime import map_concurrently, small_frame
 # The two counters whose width exporters are known to vary, and the types they always get.
 PINNED_TYPES = {"fwd_header_length": "bigint", "fwd_act_data_packets": "int"}
 
-# Up to this many files get a scan each. More are grouped by layout first.
-_MAX_SEPARATE_SCANS = 8
+# Up to this many files are opened one by one, which is quicker than starting Python workers.
+_FEW_FILES = 16
+_FOOTERS_PER_TASK = 200
 
 
 def read_flows(spark: SparkSession, path: str) -> DataFrame:
@@ -46,8 +48,8 @@ def capture_files(spark: SparkSession, path: str) -> list[str]:
     return visible
 
 
-def _group_by_layout(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
-    """Group files that have the same schema. The executors read the footers, and nothing more."""
+def _layout_digests(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """A digest of each file's schema. The executors read the footers, and nothing more."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folders = {}
@@ -70,11 +72,33 @@ def _group_by_layout(spark: SparkSession, paths: Sequence[str]) -> list[list[str
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
     listing = small_frame(spark, ((path,) for path in paths), "path string")
-    layout_of = dict(listing.mapInArrow(describe, "path string, layout string").collect())
+    spread = listing.repartition(math.ceil(len(paths) / _FOOTERS_PER_TASK))
+    layout_of = dict(spread.mapInArrow(describe, "path string, layout string").collect())
+    return [layout_of[path] for path in paths]
+
+
+def _group(paths: Sequence[str], layouts: Sequence[Hashable]) -> dict[Hashable, list[str]]:
     groups = defaultdict(list)
-    for path in paths:
-        groups[layout_of[path]].append(path)
-    return list(groups.values())
+    for path, layout in zip(paths, layouts):
+        groups[layout].append(path)
+    return groups
+
+
+def _scan_each_layout(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
+    """One scan for all the files that share a schema, under the name of the first."""
+
+    def schema_of(path: str) -> StructType:
+        return spark.read.parquet(files.escape_glob(path)).schema
+
+    if len(paths) <= _FEW_FILES:
+        layouts = _group(paths, map_concurrently(spark, schema_of, paths)).items()
+    else:
+        groups = list(_group(paths, _layout_digests(spark, paths)).values())
+        layouts = zip(map_concurrently(spark, schema_of, [group[0] for group in groups]), groups)
+    return {
+        group[0]: spark.read.schema(layout).parquet(*map(files.escape_glob, group))
+        for layout, group in layouts
+    }
 
 
 def read_captures(
@@ -90,19 +114,12 @@ def read_captures(
     layout, however many files there are. ``with_source`` adds each row's ``source_file``.
     """
     found = [name for path in paths for name in capture_files(spark, path)]
-    few = len(found) <= _MAX_SEPARATE_SCANS
-    groups = [[name] for name in found] if few else _group_by_layout(spark, found)
-
-    def read_group(group: list[str]) -> DataFrame:
-        table = spark.read.parquet(*map(files.escape_glob, group))
-        if with_source:
-            table = table.withColumn("source_file", F.col("_metadata.file_path"))
-        return standardize_names(table)
-
-    if schema and with_source:
-        schema = StructType(list(schema)).add("source_file", "string")
-    tables = map_concurrently(spark, read_group, groups)
-    united = union_flows({group[0]: table for group, table in zip(groups, tables)}, schema)
+    scans = _scan_each_layout(spark, found)
+    if with_source:
+        source = F.col("_metadata.file_path")
+        scans = {name: scan.withColumn("source_file", source) for name, scan in scans.items()}
+        schema = schema and StructType(list(schema)).add("source_file", "string")
+    united = union_flows({name: standardize_names(scan) for name, scan in scans.items()}, schema)
     pinned = {name: kind for name, kind in PINNED_TYPES.items() if name in united.columns}
     return ensure_flow_id(cast_columns(united, pinned))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.scores import as_array, attack_score, text_to_vector, vector_to_text
+from flowsieve.sources.reports import replacing_writer
 
 EXPORT_HEADER = "label,prediction,probability_str"
 LINE_STATUSES = ("valid", "header", "blank", "malformed")
@@ -24,8 +25,7 @@ def write_predictions(predictions: DataFrame, path: str, folder_per: str | None
     folders = [folder_per] if folder_per else []
     text = vector_to_text(as_array(predictions, "probability"))
     lines = predictions.select(*folders, "label", "prediction", text.alias("probability_str"))
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*folders).csv(path, header=True)
+    replacing_writer(lines, path).partitionBy(*folders).csv(path, header=True)
 
 
 def read_predictions(spark: SparkSession, path: str, folder_per: str | None = None) -> DataFrame:

@@ -1,24 +1,22 @@
 """Upserts into plain Parquet, for clusters without a transactional table format.
 
-Each change writes only the inserted and updated rows, to a new folder, and then publishes a small
-manifest of the folders that make up the table. A key's row in the newest folder is its current
-one. A change that is stopped midway has no manifest, so readers never see it.
+A change writes only its own rows, to a new folder, and then publishes a small manifest of the
+folders that make up the table. One that is stopped midway has no manifest, so readers never see
+it. Nothing is ever deleted, so a reader is never cut off either.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsieve import files
-from flowsieve.functions.rows import quote
 from flowsieve.operators.joins import broadcast_if_small
-from flowsieve.runtime import cached
 
 # After every 8th change the last 8 folders are folded into one, after every 64th the last 8 of
 # those, and so on. The number of folders and the rewrites of a row both grow logarithmically.
@@ -28,12 +26,13 @@ _FOLD = 8
 class KeyedTable:
     """A table with one row per key, changed by one writer in numbered versions from 0.
 
-    Applying a version that the table already has does nothing. Pass a stream's batch id as the
-    version, and a batch that is replayed after a restart counts exactly once.
+    A key's current row is its last by the columns ``order``, and then by version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
-        self._spark, self._path, self._key = spark, path, list(key)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[str] = ()
+    ) -> None:
+        self._spark, self._path, self._key, self._order = spark, path, list(key), list(order)
 
     def version(self) -> int:
         """The newest version; -1 before the first change."""
@@ -41,119 +40,76 @@ class KeyedTable:
 
     def notes(self) -> list[str]:
         """The notes that were left with changes, oldest first."""
-        return self._manifest(self.version())["notes"]
+        return self._manifest()["notes"]
 
     def read(self, changed_after: int = -1) -> DataFrame:
-        """The current rows, or only those inserted or updated after the given version."""
-        manifest = self._manifest(self.version())
-        if not manifest["folders"]:
-            raise FileNotFoundError(f"nothing has been written to {self._path} yet")
+        """The current rows, or those that the changes after the given version amount to."""
+        manifest = self._manifest()
         folders = [entry for entry in manifest["folders"] if entry["version"] > changed_after]
         rows = self._scan(manifest, folders).where(F.col("_version") > changed_after)
-        has_old_rows = manifest["has_updates"] and len(folders) > 1
-        return (self._newest(rows) if has_old_rows else rows).drop("_version")
-
-    def append(self, rows: DataFrame, version: int) -> None:
-        """Store rows whose keys are known to be new."""
-        if self._is_due(version):
-            self._commit(rows, version, has_updates=False, note=None)
-
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Store rows with distinct keys, in place of any stored rows with the same keys."""
-        if self._is_due(version):
-            self._commit(rows, version, has_updates=True, note=None)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        version: int,
-        update_when: Column | None = None,
-        updates: Mapping[str, Column] | None = None,
-        note: str | None = None,
-    ) -> None:
-        """Insert the rows whose keys are new, and update those whose keys are known.
+        return (self._current(rows) if len(folders) > 1 else rows).drop("_version")
 
-        As in SQL's MERGE, expressions name the incoming row ``new`` and the stored one ``old``. A
-        known key is updated where ``update_when`` holds; it takes the incoming values, except in
-        the columns that ``updates`` computes. With neither argument, known keys stay as they are.
-        Keys must be distinct and not null.
-        """
-        if not self._is_due(version):
-            return
-        if version == 0:
-            self._commit(rows, version, has_updates=False, note=note)
-            return
-        has_updates = update_when is not None or bool(updates)
-        update_when = F.lit(has_updates) if update_when is None else update_when
-        is_new = F.col("old._version").isNull()
-        computed = [
-            F.when(is_new, F.col(f"new.{name}")).otherwise(value).alias(name)
-            for name, value in (updates or {}).items()
-        ]
-        taken = [f"new.{quote(name)}" for name in rows.columns if name not in (updates or {})]
-        with cached(rows):
-            paired = rows.alias("new").join(self._stored_for(rows).alias("old"), self._key, "left")
-            changed = paired.where(is_new | update_when).select(*taken, *computed)
-            self._commit(changed, version, has_updates, note)
-
-    def _is_due(self, version: int) -> bool:
-        current = self.version()
-        if version > current + 1:
-            raise ValueError(f"{self._path} is at version {current} and cannot skip to {version}")
-        return version == current + 1
-
-    def _stored_for(self, rows: DataFrame) -> DataFrame:
-        """The current rows for the keys of ``rows``.
-
-        The keys' id ranges let Parquet skip row groups, and few keys are broadcast, so a small
-        change shuffles none of the table.
-        """
-        manifest = self._manifest(self.version())
-        stored = self._scan(manifest, manifest["folders"])
-        ids = [name for name, kind in rows.dtypes if name in self._key and kind == "bigint"]
-        ranges = (F.array(F.min(name), F.max(name)) for name in ids)
-        n_rows, *bounds = rows.agg(F.count("*"), *ranges).first()
-        for name, (lowest, highest) in zip(ids, bounds):
-            stored = stored.where(F.col(name).between(lowest, highest))
-        keys = broadcast_if_small(rows.select(self._key), n_rows)
-        return self._newest(stored.join(keys, self._key, "left_semi"))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        # A key has at most one row per folder, so these windows are tiny.
-        age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The current rows for the keys of ``rows``. Few keys shuffle none of the table."""
+        manifest = self._manifest()
+        keys = broadcast_if_small(rows.select(self._key), rows.count())
+        found = self._scan(manifest, manifest["folders"]).join(keys, self._key, "left_semi")
+        return self._current(found).drop("_version")
 
-    def _manifest(self, version: int) -> dict:
-        if version < 0:
-            return {"folders": [], "notes": [], "has_updates": False}
-        return json.loads(files.read_text(self._spark, f"{self._path}/versions/{version}.json"))
+    def upsert(self, rows: DataFrame, version: int, note: str | None = None) -> bool:
+        """Insert or replace rows with distinct keys, and say whether that made a new version.
 
-    def _scan(self, manifest: dict, folders: Sequence[dict]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(manifest["schema"]))
-        return reader.parquet(*(f"{self._path}/{entry['name']}" for entry in folders))
-
-    def _write(self, rows: DataFrame, version: int) -> dict:
-        name = f"data/{version}-{uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{name}")
-        return {"name": name, "version": version}
+        A version that the table already has is left alone. Pass a stream's batch id, and a batch
+        that is replayed after a restart counts exactly once.
+        """
+        newest = self.version()
+        if version <= newest:
+            return False
+        if version > newest + 1:
+            raise ValueError(f"{self._path} is at version {newest} and cannot skip to {version}")
 
-    def _commit(self, rows: DataFrame, version: int, has_updates: bool, note: str | None) -> None:
         rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        manifest = {"schema": rows.schema.jsonValue(), **self._manifest(version - 1)}
+        manifest = {"schema": rows.schema.jsonValue(), **self._manifest()}
         declared = StructType.fromJson(manifest["schema"])
         differing = set(rows.dtypes) ^ {(f.name, f.dataType.simpleString()) for f in declared}
         if differing:
             raise ValueError(f"the rows differ from {self._path} in columns {sorted(differing)}")
 
-        folders = [*manifest["folders"], self._write(rows, version)]
+        folders = manifest["folders"]
+        folders.append(self._write(rows, version))
         n_changes = version + 1
         while n_changes % _FOLD == 0:
-            folded = self._newest(self._scan(manifest, folders[-_FOLD:]))
+            folded = self._current(self._scan(manifest, folders[-_FOLD:]))
             folders[-_FOLD:] = [self._write(folded, version)]
             n_changes //= _FOLD
 
-        manifest["folders"] = folders
-        manifest["has_updates"] |= has_updates
-        manifest["notes"] += [] if note is None else [note]
-        path = f"{self._path}/versions/{version}.json"
-        files.publish_text(self._spark, path, json.dumps(manifest))
+        if note is not None:
+            manifest["notes"].append(note)
+        files.publish_text(self._spark, self._manifest_path(version), json.dumps(manifest))
+        return True
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        # A key has at most one row per folder, so these windows are tiny.
+        last_first = Window.partitionBy(self._key).orderBy(*map(F.desc, [*self._order, "_version"]))
+        aged = rows.withColumn("_age", F.row_number().over(last_first))
+        return aged.where(F.col("_age") == 1).drop("_age")
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._path}/versions/{version}.json"
+
+    def _manifest(self) -> dict:
+        version = self.version()
+        if version < 0:
+            return {"folders": [], "notes": []}
+        return json.loads(files.read_text(self._spark, self._manifest_path(version)))
+
+    def _scan(self, manifest: dict, folders: Sequence[dict]) -> DataFrame:
+        if not manifest["folders"]:
+            raise FileNotFoundError(f"nothing has been written to {self._path} yet")
+        reader = self._spark.read.schema(StructType.fromJson(manifest["schema"]))
+        return reader.parquet(*(f"{self._path}/{entry['name']}" for entry in folders))
+
+    def _write(self, rows: DataFrame, version: int) -> dict:
+        name = f"data/{version}-{uuid4().hex}"
+        rows.write.parquet(f"{self._path}/{name}")
+        return {"name": name, "version": version}

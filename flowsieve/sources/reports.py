@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from flowsieve import files
 from flowsieve.runtime import map_concurrently
 
 
+def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces all of an earlier output at ``path``, and nothing else."""
+    files.check_replaceable(df.sparkSession, path)
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table in place of any earlier one, and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
+    replacing_writer(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -31,8 +37,7 @@ def write_divided(df: DataFrame, path: str, column: str, parts: Sequence[str]) -
     A part without rows gets an empty table, so that every folder can always be read alone.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(column).parquet(path)
+    replacing_writer(df, path).partitionBy(column).parquet(path)
     for part in parts:
         if not files.exists(spark, f"{path}/{column}={part}"):
             df.drop(column).limit(0).write.parquet(f"{path}/{column}={part}")

@@ -5,6 +5,6 @@ query; a ``read_*`` function beside it gives the stored result so far. Progress
 output folder, so starting a job again on the same folder resumes it without losing or doubling
 rows. With ``drain=True`` a job works off what has arrived and then stops.
 
-Rows count however late they are, so there are no watermarks. State that grows with the number of
-flows is therefore kept in Parquet tables, and only small aggregates use Spark's state store.
+Rows count however late they are, so there are no watermarks. State is therefore kept to a few
+bytes per flow and on disk, in RocksDB. Only retraining ever reads the flows of earlier batches.
 """

@@ -1,15 +1,27 @@
-"""The two ends of a streaming job: a folder of arriving files, and a sink for each batch."""
+"""What the streaming jobs share: a folder of arriving files, removal of repeats, and the sinks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from flowsieve.session import default_settings
 from flowsieve.sources.keyed_table import KeyedTable
 
+# State that grows with the number of flows must not live on the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -21,18 +33,43 @@ def read_arrivals(
     return reader.parquet(folder, pathGlobFilter="*.parquet")
 
 
-def launch(writer: DataStreamWriter, progress: str, drain: bool) -> StreamingQuery:
-    """Start a query that records its progress in the folder ``progress``."""
+def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass on one row for each ``key``, however far apart its copies arrive.
+
+    Spark's streaming deduplication sends every copy of a key to the same task. The copies within
+    each Arrow batch are therefore dropped before the shuffle, which cuts a flood down to one row
+    in ten thousand. Only the key columns pass through Python; they must be flat and not null.
+    """
+
+    @F.pandas_udf("boolean")
+    def first_in_batch(keys: pd.DataFrame) -> pd.Series:
+        return ~keys.duplicated()
+
+    thinned = stream.where(first_in_batch.asNondeterministic()(F.struct(*key)))
+    return thinned.dropDuplicates(list(key))
+
+
+def _launch(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, drain: bool
+) -> StreamingQuery:
     if drain:
         writer = writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", progress).start()
+    with default_settings(spark, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", progress).start()
+
+
+def append_to_table(stream: DataFrame, path: str, progress: str, drain: bool) -> StreamingQuery:
+    """Start a query that appends every row exactly once to the Parquet table at ``path``."""
+    writer = stream.writeStream.format("parquet").option("path", path)
+    return _launch(stream.sparkSession, writer, progress, drain)
 
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, drain: bool
 ) -> StreamingQuery:
     """Start a query that hands each batch, with its id, to ``handle``."""
-    return launch(stream.writeStream.outputMode("update").foreachBatch(handle), progress, drain)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return _launch(stream.sparkSession, writer, progress, drain)
 
 
 def keep_table_current(
@@ -41,10 +78,19 @@ def keep_table_current(
     """Start a query that stores the changed rows of a streaming aggregate after each batch."""
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        if batch_id > table.version():
-            table.upsert(changed, batch_id)
-        else:
+        if not table.upsert(changed, batch_id):
             # A replayed batch is already stored, but Spark's state advances only if it is read.
             changed.write.format("noop").mode("append").save()
 
     return for_each_batch(aggregate, store, progress, drain)
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()

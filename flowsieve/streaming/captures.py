@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsieve.functions.rows import fingerprint
+from flowsieve.functions.rows import fingerprint, quote
 from flowsieve.operators import cleaning
 from flowsieve.operators.features import feature_name, feature_values
 from flowsieve.operators.feed import scorable_deliveries
@@ -17,33 +17,27 @@ from flowsieve.operators.profiling import value_moments
 from flowsieve.runtime import small_frame
 from flowsieve.schema import FEATURES, feature_columns
 from flowsieve.sources.keyed_table import KeyedTable
-from flowsieve.streaming.arrivals import for_each_batch, keep_table_current
-
-
-def _clean_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/training_flows", key=["fingerprint"])
+from flowsieve.streaming.arrivals import append_to_table, drop_repeats, keep_table_current
 
 
 def start_cleaning(flows: DataFrame, output: str, drain: bool = False) -> StreamingQuery:
     """Clean and label arriving captures, and append the flows that were never seen before.
 
-    Copies within a batch collapse before the shuffle. Copies of earlier batches, however long
-    ago, are found by the stored fingerprints.
+    The state holds a fingerprint of each flow rather than its features. Ids are left out, since
+    which copy's id survived would depend on the order of arrival.
     """
-    table = _clean_table(flows.sparkSession, output)
     identity = cleaning.identity_columns(flows)
-
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.distinct().withColumn("fingerprint", fingerprint(batch, identity))
-        table.merge(label_attacks(distinct), batch_id)
-
-    usable = cleaning.drop_unusable(flows).select(identity)
-    return for_each_batch(usable, append_unseen, f"{output}/progress/training_flows", drain)
+    usable = cleaning.drop_unusable(flows).selectExpr(*map(quote, identity))
+    halves = {f"fingerprint_{half}": fingerprint(usable, identity)[half] for half in ("high", "low")}
+    unseen = label_attacks(drop_repeats(usable.withColumns(halves), list(halves)).drop(*halves))
+    return append_to_table(
+        unseen, f"{output}/training_flows", f"{output}/progress/training_flows", drain
+    )
 
 
 def read_clean_flows(spark: SparkSession, output: str) -> DataFrame:
     """The distinct usable flows so far, with ``raw_label``, ``family`` and ``label``."""
-    return _clean_table(spark, output).read().drop("fingerprint")
+    return spark.read.parquet(f"{output}/training_flows")
 
 
 def _family_table(spark: SparkSession, output: str) -> KeyedTable:

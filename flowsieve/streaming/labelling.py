@@ -6,34 +6,23 @@ come first, neither waits in memory for the other, and a revised verdict rewrite
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flowsieve.operators import feed as feeds
+from flowsieve.runtime import small_frame
+from flowsieve.schema import VERDICT_SCHEMA
 from flowsieve.sources.keyed_table import KeyedTable
 from flowsieve.streaming.arrivals import for_each_batch
 
 
 def _delivery_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/deliveries", key=["flow_id"])
+    return KeyedTable(spark, f"{output}/deliveries", ["flow_id"], order=feeds.DELIVERY_ORDER)
 
 
 def verdict_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table of each flow's latest verdict."""
-    return KeyedTable(spark, f"{output}/verdicts", key=["flow_id"])
-
-
-def _is_later(order: Sequence[str]) -> Column:
-    new, old = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("new", "old"))
-    return new > old
-
-
-def store_verdicts(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-    """Let a batch's verdicts replace the stored ones that they postdate."""
-    table.merge(feeds.latest_verdicts(batch), batch_id, _is_later(feeds.VERDICT_ORDER))
+    return KeyedTable(spark, f"{output}/verdicts", ["flow_id"], order=feeds.VERDICT_ORDER)
 
 
 def start_labelling(
@@ -44,10 +33,10 @@ def start_labelling(
     judgements = verdict_table(feed.sparkSession, output)
 
     def on_deliveries(batch: DataFrame, batch_id: int) -> None:
-        deliveries.merge(feeds.latest_deliveries(batch), batch_id, _is_later(feeds.DELIVERY_ORDER))
+        deliveries.upsert(feeds.latest_deliveries(batch), batch_id)
 
     def on_verdicts(batch: DataFrame, batch_id: int) -> None:
-        store_verdicts(judgements, batch, batch_id)
+        judgements.upsert(feeds.latest_verdicts(batch), batch_id)
 
     return [
         for_each_batch(feed, on_deliveries, f"{output}/progress/deliveries", drain),
@@ -57,6 +46,7 @@ def start_labelling(
 
 def read_labelled_feed(spark: SparkSession, output: str) -> DataFrame:
     """Every delivered flow with its ``verdict_id``, ``raw_label`` and ``label``, if it has any."""
-    return feeds.attach_verdicts(
-        _delivery_table(spark, output).read(), verdict_table(spark, output).read()
-    )
+    judgements = verdict_table(spark, output)
+    none_yet = judgements.version() < 0
+    verdicts = small_frame(spark, [], VERDICT_SCHEMA.toDDL()) if none_yet else judgements.read()
+    return feeds.attach_verdicts(_delivery_table(spark, output).read(), verdicts)

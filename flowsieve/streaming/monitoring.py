@@ -1,11 +1,14 @@
-"""Counts per time window in which every flow counts once, however late or often it arrives."""
+"""Counts per time window in which every flow counts once, however late or often it arrives.
+
+Repeats are dropped by flow, and the rest is summed in each task before the windows are shuffled,
+so a target under attack or a busy hour is spread over the whole cluster.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,49 +17,20 @@ from flowsieve.operators import metrics
 from flowsieve.operators.models import score_flows
 from flowsieve.sources.keyed_table import KeyedTable
 from flowsieve.sources.model_store import load_model
-from flowsieve.streaming.arrivals import for_each_batch
+from flowsieve.streaming.arrivals import drop_repeats, keep_table_current
 
 _TARGET_WINDOW = ("target_addr", "window_start")
 _DETECTOR_HOUR = ("detector", "hour_start")
 
 
-def _counts_table(spark: SparkSession, folder: str, by: Sequence[str]) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/counts", key=by)
-
-
-def _start_counting_once(
-    events: DataFrame,
-    identity: Sequence[str],
-    by: Sequence[str],
-    counts: Sequence[Column],
-    folder: str,
-    drain: bool,
-) -> StreamingQuery:
-    """Add up ``counts`` per group of ``by`` over events that count once per ``identity``.
-
-    A batch first records which of its events are new and then adds only those to the stored
-    counts. No window is ever recounted, and a busy one is spread over all tasks by its events.
-    """
-    seen = KeyedTable(events.sparkSession, f"{folder}/seen", key=identity)
-    totals = _counts_table(events.sparkSession, folder, by)
-
-    def count_new_events(batch: DataFrame, batch_id: int) -> None:
-        seen.merge(batch.dropDuplicates(list(identity)), batch_id)
-        added = seen.read(changed_after=batch_id - 1).groupBy(*by).agg(*counts)
-        sums = {name: F.expr(f"old.{name} + new.{name}") for name in added.columns[len(by) :]}
-        totals.merge(added, batch_id, updates=sums)
-
-    return for_each_batch(events, count_new_events, f"{folder}/progress", drain)
+def _target_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/target_counts", key=_TARGET_WINDOW)
 
 
 def start_target_counts(
-    feed: DataFrame,
-    model: str,
-    output: str,
-    window: timedelta = timedelta(minutes=5),
-    drain: bool = False,
+    feed: DataFrame, model: str, output: str, window_minutes: int = 5, drain: bool = False
 ) -> StreamingQuery:
-    """Count the scorable flows per target and window of ``ended_at``, and those flagged as attacks.
+    """Count the scorable flows per target and window of ``ended_at``, and those flagged.
 
     A flow is flagged once any of its deliveries in that window is, which may be batches after it
     was first counted. Being seen and being flagged are therefore separate events.
@@ -66,25 +40,35 @@ def start_target_counts(
     kinds = F.when(F.col("prediction") == 1, F.lit(["seen", "flagged"])).otherwise(F.lit(["seen"]))
     events = scored.select(
         "target_addr",
-        period_start("ended_at", window).alias("window_start"),
+        period_start("ended_at", timedelta(minutes=window_minutes)).alias("window_start"),
         "flow_id",
         F.explode(kinds).alias("kind"),
     )
-    counts = [
-        F.count_if(F.col("kind") == "seen").alias("n_flows"),
-        F.count_if(F.col("kind") == "flagged").alias("n_flagged"),
-    ]
-    folder = f"{output}/targets"
-    return _start_counting_once(events, events.columns, _TARGET_WINDOW, counts, folder, drain)
+    counts = (
+        drop_repeats(events, events.columns)
+        .groupBy(*_TARGET_WINDOW)
+        .agg(
+            F.count_if(F.col("kind") == "seen").alias("n_flows"),
+            F.count_if(F.col("kind") == "flagged").alias("n_flagged"),
+        )
+    )
+    table = _target_table(feed.sparkSession, output)
+    return keep_table_current(counts, table, f"{output}/progress/target_counts", drain)
 
 
 def read_target_counts(spark: SparkSession, output: str) -> DataFrame:
     """The counts so far: ``(target_addr, window_start, n_flows, n_flagged)``."""
-    return _counts_table(spark, f"{output}/targets", _TARGET_WINDOW).read()
+    return _target_table(spark, output).read()
 
 
-def start_hourly_metrics(predictions: DataFrame, output: str, drain: bool = False) -> StreamingQuery:
-    """Count each detector's outcomes per UTC hour of ``scored_at``, once for each flow."""
+def _hourly_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/hourly_metrics", key=_DETECTOR_HOUR)
+
+
+def start_hourly_metrics(
+    predictions: DataFrame, output: str, drain: bool = False
+) -> StreamingQuery:
+    """Track each detector's outcomes and accuracy per UTC hour of ``scored_at``."""
     events = predictions.where(F.col("scored_at").isNotNull() & metrics.is_binary()).select(
         "detector",
         "flow_id",
@@ -92,11 +76,12 @@ def start_hourly_metrics(predictions: DataFrame, output: str, drain: bool = Fals
         "label",
         "prediction",
     )
-    identity, counts = ["detector", "flow_id"], metrics.outcome_totals()
-    return _start_counting_once(events, identity, _DETECTOR_HOUR, counts, f"{output}/hours", drain)
+    cells = metrics.outcome_counts(drop_repeats(events, ["detector", "flow_id"]), _DETECTOR_HOUR)
+    hours = metrics.with_metrics(cells).select(*cells.columns, "accuracy")
+    table = _hourly_table(predictions.sparkSession, output)
+    return keep_table_current(hours, table, f"{output}/progress/hourly_metrics", drain)
 
 
 def read_hourly_metrics(spark: SparkSession, output: str) -> DataFrame:
     """Confusion cells and accuracy per detector and hour so far."""
-    cells = _counts_table(spark, f"{output}/hours", _DETECTOR_HOUR).read()
-    return metrics.with_metrics(cells).select(*cells.columns, "accuracy")
+    return _hourly_table(spark, output).read()

@@ -19,32 +19,30 @@ from flowsieve.operators.features import assemble_features, slot_names
 from flowsieve.operators.models import score_flows, train_random_forest
 from flowsieve.runtime import cached
 from flowsieve.schema import FEED_SCHEMA
-from flowsieve.sources.keyed_table import KeyedTable
 from flowsieve.sources.model_store import ModelVersions
+from flowsieve.sources.reports import write_table
 from flowsieve.streaming.arrivals import for_each_batch
-from flowsieve.streaming.labelling import store_verdicts, verdict_table
+from flowsieve.streaming.labelling import verdict_table
 from flowsieve.streaming.scoring import SCORE_COLUMNS
 
+MIN_NEW_VERDICTS = 10_000
+
 
 def _model_versions(spark: SparkSession, output: str) -> ModelVersions:
     return ModelVersions(spark, f"{output}/models")
 
 
-def _score_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/versioned_scores", key=["delivery_id"])
-
-
 def start_retraining(
     flows: DataFrame,
     feed_folder: str,
     verdicts: DataFrame,
     output: str,
-    min_new_verdicts: int = 10_000,
+    min_new_verdicts: int = MIN_NEW_VERDICTS,
     drain: bool = False,
 ) -> StreamingQuery:
     """Publish a forest of the labelled captures ``flows``, then a new one as verdicts add up.
 
-    Whenever ``min_new_verdicts`` flows have a new or revised verdict, the next forest learns from
+    Whenever ``min_new_verdicts`` more flows have received a verdict, the next forest learns from
     the captures together with all judged flows that have arrived in ``feed_folder``.
     """
     spark = flows.sparkSession
@@ -62,11 +60,12 @@ def start_retraining(
         return assemble_features(judged, slot_names(captured)).select("label", "features")
 
     def retrain_if_due(batch: DataFrame, batch_id: int) -> None:
-        store_verdicts(judgements, batch, batch_id)
+        judgements.upsert(feeds.latest_verdicts(batch), batch_id)
         learnt = json.loads(versions.note(versions.latest()))["last_batch"]
         if batch_id > learnt and judgements.read(changed_after=learnt).count() >= min_new_verdicts:
             with cached(judged_examples()) as judged:
-                publish(captured.union(judged), batch_id)
+                if not judged.isEmpty():
+                    publish(captured.union(judged), batch_id)
 
     if versions.latest() < 0:
         publish(captured, batch_id=-1)
@@ -78,17 +77,19 @@ def start_swapping_scorer(feed: DataFrame, output: str, drain: bool = False) ->
     versions = _model_versions(feed.sparkSession, output)
     if versions.latest() < 0:
         raise FileNotFoundError(f"no model has been published in {output} yet")
-    table = _score_table(feed.sparkSession, output)
     load = lru_cache(maxsize=1)(versions.load)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         version = versions.latest()
-        scores = score_flows(load(version), batch).select(*SCORE_COLUMNS)
-        table.append(scores.withColumn("model_version", F.lit(version)), batch_id)
+        scores = score_flows(load(version), batch).select(
+            *SCORE_COLUMNS, F.lit(version).alias("model_version")
+        )
+        # A batch that is replayed after a restart replaces its own folder.
+        write_table(scores, f"{output}/versioned_scores/batch={batch_id}")
 
     return for_each_batch(feed, score, f"{output}/progress/versioned_scores", drain)
 
 
 def read_versioned_scores(spark: SparkSession, output: str) -> DataFrame:
     """One row for each delivery so far, with the version of the model that scored it."""
-    return _score_table(spark, output).read()
+    return spark.read.parquet(f"{output}/versioned_scores").drop("batch")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowsieve.operators.models import score_flows
 from flowsieve.sources.model_store import load_model
-from flowsieve.streaming.arrivals import launch
+from flowsieve.streaming.arrivals import append_to_table
 
 SCORE_COLUMNS = ("delivery_id", "flow_id", "scorable", "score", "prediction")
 
@@ -18,8 +18,9 @@ def start_scoring(feed: DataFrame, model: str, output: str, drain: bool = False)
     There is no shuffle and no state. An unscorable delivery gets a row without a score.
     """
     scores = score_flows(load_model(feed.sparkSession, model), feed).select(*SCORE_COLUMNS)
-    writer = scores.writeStream.format("parquet").option("path", f"{output}/delivery_scores")
-    return launch(writer, f"{output}/progress/delivery_scores", drain)
+    return append_to_table(
+        scores, f"{output}/delivery_scores", f"{output}/progress/delivery_scores", drain
+    )
 
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
