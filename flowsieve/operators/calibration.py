@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,16 +44,18 @@ def fit_calibration(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame
     """
     group = F.struct(F.lit(0).alias("all"), *by).alias("group")
     counts = materialize(score_counts(predictions, by).select(group, "score", "attacks", "normals"))
-    fits = materialize(_starting_points(counts))
+    fits, finished = materialize(_starting_points(counts)), []
     for _ in range(_MAX_PASSES):
+        finished.append(fits.where(F.col("done")))
         unfinished = fits.where(~F.col("done"))
         n_unfinished = unfinished.count()
         if n_unfinished == 0:
-            intercept = F.col("level") - F.col("slope") * F.col("centre")
             groups = [F.col("group")[name].alias(name) for name in by]
-            return fits.select(*groups, "n", intercept.alias("intercept"), "slope", "log_loss")
-        stepped = _newton_step(attach_group_values(counts, unfinished, ["group"], n_unfinished))
-        fits = materialize(fits.where(F.col("done")).unionByName(stepped))
+            intercept = (F.col("level") - F.col("slope") * F.col("centre")).alias("intercept")
+            curves = reduce(DataFrame.unionByName, finished)
+            return curves.select(*groups, "n", intercept, "slope", "log_loss")
+        points = attach_group_values(counts, unfinished, ["group"], n_unfinished)
+        fits = materialize(_newton_step(points))
     raise RuntimeError(f"calibration did not converge in {_MAX_PASSES} passes")
 
 
@@ -80,7 +83,7 @@ def _starting_points(counts: DataFrame) -> DataFrame:
 
 
 def _newton_step(points: DataFrame) -> DataFrame:
-    """Step on from each group's current curve, or half-way back if its last step raised the loss."""
+    """Step on from each group's curve, or half-way back if its last step raised the loss."""
     attacks, normals = F.col("attacks"), F.col("normals")
     x = F.col("score") - F.col("centre")
     log_odds = F.col("level") + F.col("slope") * x

@@ -70,14 +70,15 @@ def drop_duplicate_flows(flows: DataFrame, subset: Sequence[str] | None = None)
 
     ``subset`` defaults to the features and the raw label, so ids play no part and flows whose
     labels are merely spelt differently both stay. ``n_copies`` counts the rows behind each
-    survivor. Copies collapse before the shuffle, so a flood of identical flows costs each task
-    one row.
+    survivor, and adds up if the table has it already. Copies collapse before the shuffle, so a
+    flood of identical flows costs each task one row.
     """
     subset = list(subset or identity_columns(flows))
-    carried = [name for name in flows.columns if name not in subset]
+    carried = [name for name in flows.columns if name not in (*subset, "n_copies")]
+    n_copies = F.sum("n_copies") if "n_copies" in flows.columns else F.count("*")
     return flows.groupBy(*map(rows.quote, subset)).agg(
-        *(F.min_by(name, "flow_id").alias(name) for name in carried),
-        F.count("*").alias("n_copies"),
+        *(F.min_by(rows.quote(name), "flow_id").alias(name) for name in carried),
+        n_copies.alias("n_copies"),
     )
 
 

@@ -86,9 +86,11 @@ def fit_detector(
         train = blank_examples(train, n_classes)
         if classifier.hasParam("bootstrap"):
             overrides[classifier.bootstrap] = False
-    # Declaring the classes saves a scan, and keeps a slot for a class that no row happens to have.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    train = train.select("features", F.col("label").alias("label", metadata=classes))
+    # Trees are told the classes, which saves a scan and keeps a slot for one that no row has.
+    # Logistic regression is not: told of two classes and shown one, it takes that for attacks.
+    is_tree_model = not isinstance(classifier, LogisticRegression)
+    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}} if is_tree_model else {}
+    train = train.select("features", "label").withMetadata("label", classes)
 
     # Bad values must not fail scoring; score_flows marks their rows instead.
     stages = [

@@ -10,6 +10,7 @@ from flowsieve.plans.shared_sql import (
     clean,
     values_of,
 )
+from flowsieve.schema import FEATURES
 
 FEATURE_QUALITY_PROFILE = f"""
 SELECT feature, slot, count(observed) - count(value) AS n_null,
@@ -69,21 +70,29 @@ SELECT feature, label, count(*) AS n, min(value) AS min_value, max(value) AS max
 FROM {_CLEAN_VALUES} GROUP BY feature, label
 """
 
-_VALUES_IN_ORDER = f"""(
-    SELECT *, sum(attacks) OVER upwards AS low_attacks, sum(normals) OVER upwards AS low_normals,
-           sum(attacks) OVER whole AS all_attacks, sum(normals) OVER whole AS all_normals
-    FROM (
-        SELECT feature, value, sum(label)::DOUBLE AS attacks, sum(1 - label)::DOUBLE AS normals
-        FROM {_CLEAN_VALUES} GROUP BY feature, value
-    )
-    WINDOW whole AS (PARTITION BY feature), upwards AS (PARTITION BY feature ORDER BY value)
-)"""
+
+def _in_order(values: str, order: str) -> str:
+    return f"""(
+        SELECT *, sum(attacks) OVER upwards AS low_attacks, sum(attacks) OVER whole AS all_attacks,
+               sum(normals) OVER upwards AS low_normals, sum(normals) OVER whole AS all_normals
+        FROM (
+            SELECT feature, {order},
+                   sum(label)::DOUBLE AS attacks, sum(1 - label)::DOUBLE AS normals
+            FROM {values} GROUP BY ALL
+        )
+        WINDOW whole AS (PARTITION BY feature), upwards AS (PARTITION BY feature ORDER BY {order})
+    )"""
+
+
+_AS_INTEGERS = ", ".join(f"TRY_CAST({name} AS BIGINT)" for name in FEATURES)
+_EXACT_VALUES = values_of(clean("flows"), "label", f"unnest([{_AS_INTEGERS}]) AS integer_value")
 
 SINGLE_FEATURE_AUC = f"""
 SELECT feature, count(value) AS n_values,
        sum(attacks * (low_normals - normals / 2)) / nullif(sum(attacks) * sum(normals), 0) AS auc,
        greatest(auc, 1 - auc) AS strength
-FROM {FEATURE_SLOTS} LEFT JOIN {_VALUES_IN_ORDER} USING (feature) GROUP BY feature
+FROM {FEATURE_SLOTS} LEFT JOIN {_in_order(_EXACT_VALUES, "value, integer_value")} USING (feature)
+GROUP BY feature
 """
 
 BEST_FEATURE_THRESHOLDS = f"""
@@ -95,7 +104,7 @@ SELECT feature,
        low_attacks::BIGINT AS n_low_attack
 FROM (
     SELECT *, all_attacks - low_attacks AS high_attacks, all_normals - low_normals AS high_normals
-    FROM {_VALUES_IN_ORDER}
+    FROM {_in_order(_CLEAN_VALUES, "value")}
 )
 WHERE high_attacks + high_normals > 0
 QUALIFY row_number() OVER (PARTITION BY feature ORDER BY impurity, value) = 1

@@ -8,12 +8,12 @@ FEATURE_SLOTS = (
     f"(SELECT unnest({list(FEATURES)}) AS feature, unnest(range({len(FEATURES)}))::INT AS slot)"
 )
 
-IS_FINITE = f"coalesce({' AND '.join(f'isfinite({name}::DOUBLE)' for name in FEATURES)}, false)"
+# These go through a list because DuckDB answers isnan(column) from Parquet's minimum and maximum,
+# which leave NaN out.
+IS_FINITE = f"(len(list_filter({FEATURE_ARRAY}, lambda x: isfinite(x))) = {len(FEATURES)})"
+_HAS_NO_GAPS = f"(len(list_filter({FEATURE_ARRAY}, lambda x: NOT isnan(x))) = {len(FEATURES)})"
 IS_USABLE = f"(raw_label IS NOT NULL AND {IS_FINITE})"
-IS_COMPLETE = (
-    "(raw_label IS NOT NULL AND "
-    f"coalesce({' AND '.join(f'NOT isnan({name}::DOUBLE)' for name in FEATURES)}, false))"
-)
+IS_COMPLETE = f"(raw_label IS NOT NULL AND {_HAS_NO_GAPS})"
 
 FAMILY = "lower(trim(raw_label, ' '))"
 LABEL = f"({FAMILY} <> 'benign')::INT"

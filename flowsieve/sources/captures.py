@@ -11,8 +11,8 @@ from hashlib import sha256
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import read_schema
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,9 +59,9 @@ def _layout_digests(spark: SparkSession, paths: Sequence[str]) -> list[str]:
             try:
                 if folder not in folders:
                     uri = quote(re.sub(r"^s3[an]:", "s3:", folder), safe="/:@")
-                    folders[folder] = pa.fs.FileSystem.from_uri(uri)
+                    folders[folder] = FileSystem.from_uri(uri)
                 file_system, inner = folders[folder]
-                schema = pa.parquet.read_schema(f"{inner}/{name}", filesystem=file_system)
+                schema = read_schema(f"{inner}/{name}", filesystem=file_system)
             except (OSError, pa.ArrowException):
                 # Alone in its group the file is opened by Spark, which reports a real fault.
                 return path

@@ -1,4 +1,4 @@
-"""The final results of the streaming queries that need no model, stated in DuckDB SQL."""
+"""What the streaming jobs without a model have stored once all rows are in, in DuckDB SQL."""
 
 from flowsieve.plans.shared_sql import (
     FAMILY,
@@ -11,21 +11,21 @@ from flowsieve.plans.shared_sql import (
     values_of,
 )
 
-STREAM_CLEAN_FLOWS = f"SELECT {FEATURE_ARRAY} AS features, raw_label, label FROM {clean('flows')}"
+CLEAN_FLOWS = f"SELECT {FEATURE_ARRAY} AS features, raw_label, label FROM {clean('flows')}"
 
-STREAM_FAMILY_COUNTS = f"""
+FAMILY_COUNTS = f"""
 SELECT {FAMILY} AS family, {LABEL} AS label, count(*) AS n_rows,
        count(*) FILTER ({IS_FINITE}) AS n_usable
 FROM flows WHERE raw_label IS NOT NULL GROUP BY ALL
 """
 
-STREAM_FEATURE_SCALER = f"""
+FEATURE_SCALER = f"""
 WITH scorable AS (SELECT * FROM flow_feed WHERE {IS_FINITE})
 SELECT feature, count(value) AS n, avg(value) AS mean, {STD} AS std
 FROM {FEATURE_SLOTS} LEFT JOIN {values_of("scorable")} USING (feature) GROUP BY feature
 """
 
-STREAM_HOURLY_METRICS = """
+HOURLY_METRICS = """
 SELECT detector, date_trunc('hour', make_timestamp(epoch_us(scored_at))) AS hour_start,
        count(*) FILTER (label = 0 AND prediction = 0) AS tn,
        count(*) FILTER (label = 0 AND prediction = 1) AS fp,
@@ -37,7 +37,7 @@ WHERE scored_at IS NOT NULL AND label IN (0, 1) AND prediction IN (0, 1)
 GROUP BY detector, hour_start
 """
 
-STREAM_LABEL_FEED = f"""
+LABELLED_FEED = f"""
 WITH deliveries AS (
     SELECT flow_id, delivery_id FROM flow_feed
     QUALIFY row_number() OVER (PARTITION BY flow_id ORDER BY received_at DESC, delivery_id DESC) = 1

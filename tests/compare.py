@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
-from datetime import datetime
+from contextlib import redirect_stdout
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
@@ -20,9 +22,28 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(sql: str, data_dir: str) -> list[tuple]:
+    """DuckDB's answer on the tables of a folder."""
+    with open_tables(data_dir) as connection:
+        return connection.execute(sql).fetchall()
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as tuples. Instants carry their time zone."""
+    table = (df.select(*columns) if columns else df).toArrow()
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def _plain(value):
     if isinstance(value, datetime):
-        return value.replace(tzinfo=None)
+        return value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
     return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value
 
 
@@ -54,7 +75,8 @@ def _close(left, right) -> bool:
 
 
 def assert_same_rows(actual, expected) -> None:
-    """Assert that two collections hold the same rows in any order, doubles to nine digits."""
+    """Assert that a DataFrame or list holds the given rows in any order, doubles to nine digits."""
+    actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     actual, expected = _in_order(actual), _in_order(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
@@ -62,11 +84,11 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Assert that a result has the columns, types and rows that the SQL gives on the same tables."""
+    """Assert that a result has the columns, types and rows that the SQL gives."""
     with open_tables(data_dir) as connection:
         relation = connection.sql(sql)
         types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in relation.types]
         declared = list(zip(relation.columns, types))
         expected = connection.execute(sql).fetchall()
     assert result.dtypes == declared, f"columns {result.dtypes}, expected {declared}"
-    assert_same_rows([tuple(row.values()) for row in result.toArrow().to_pylist()], expected)
+    assert_same_rows(result, expected)
