@@ -68,5 +68,5 @@ def store_export_lines(lines: DataFrame, output: str) -> DataFrame:
 
 
 def import_csv(spark: SparkSession, export: str, output: str) -> DataFrame:
-    """Read earlier CSV exports back into typed rows, setting damaged lines aside under ``lines``."""
+    """Read earlier CSV exports into the typed table ``lines``, setting damaged lines aside."""
     return store_export_lines(exports.read_export_lines(spark, export), output)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.rows import fingerprint
 from flowsieve.operators import cleaning, features
+from flowsieve.operators.conform import to_storage_layout
 from flowsieve.operators.examples import attack_examples
 from flowsieve.operators.sampling import sides
 from flowsieve.runtime import materialize
-from flowsieve.schema import FLOW_SCHEMA
 from flowsieve.sources.captures import read_captures
 from flowsieve.sources.keyed_table import KeyedTable
 from flowsieve.sources.reports import write_divided, write_tables
@@ -38,10 +38,8 @@ def prepare(spark: SparkSession, inputs: Sequence[str], output: str) -> DataFram
     stored = write_divided(scaled, f"{output}/examples", "side", ["train", "test"])
     train, test = sides(stored)
     stages = {"loaded": flows, "cleaned": stored, "train": train, "test": test}
-    write_tables(
-        {"scaler": features.scaler_table(examples, scaler), "counts": cleaning.stage_counts(stages)},
-        output,
-    )
+    counts = cleaning.stage_counts(stages)
+    write_tables({"scaler": features.scaler_table(examples, scaler), "counts": counts}, output)
     return stored.select(scaled.columns)
 
 
@@ -87,7 +85,7 @@ def merge_captures(spark: SparkSession, inputs: Sequence[str], output: str) -> D
         if load in table.notes():
             _log.warning("skipping %s: a load named %r was applied before", capture, load)
             continue
-        flows = cleaning.clean_flows(read_captures(spark, [capture], FLOW_SCHEMA))
+        flows = cleaning.clean_flows(to_storage_layout(read_captures(spark, [capture])))
         identity = fingerprint(flows, cleaning.identity_columns(flows))
         incoming = flows.withColumns({"fingerprint": identity, "first_source": F.lit(load)})
         version = table.version() + 1

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from flowsieve.functions.rows import content_hash, quote
-from flowsieve.schema import feature_columns
+from flowsieve.schema import FLOW_SCHEMA, feature_columns
 
 # Whole-number types from narrow to wide.
 _WHOLE_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint")
@@ -70,6 +70,21 @@ def cast_columns(flows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return _conform(flows, {**dict(flows.dtypes), **types})
 
 
+def to_storage_layout(flows: DataFrame) -> DataFrame:
+    """Give flows an order and types that depend on their column names alone.
+
+    Standard columns come first, as declared. Other features follow by name, as doubles.
+    """
+    declared = _types_of(FLOW_SCHEMA)
+    standard = {name: declared[name] for name in declared if name in flows.columns}
+    others = sorted(set(feature_columns(flows)) - set(standard))
+    return _conform(flows, {**standard, **dict.fromkeys(others, "double")})
+
+
+def _types_of(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def _conform(flows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     if flows.dtypes == list(types.items()):
         return flows
@@ -110,7 +125,7 @@ def union_flows(
                 f"missing columns {sorted(missing)}, extra columns {sorted(extra)}"
             )
     if schema:
-        types = {field.name: field.dataType.simpleString() for field in schema}
+        types = _types_of(schema)
     else:
         stored = [dict(table.dtypes) for table in tables.values()]
         types = {name: _common_type(name, {layout[name] for layout in stored}) for name in names}

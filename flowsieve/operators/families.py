@@ -90,7 +90,8 @@ def unseen_family_detection(examples: DataFrame, min_pct: float = 5) -> DataFram
         n_train = n_train_all - family.n_train
         detection_rate = false_alarm_rate = None
         if n_train:
-            model = models.fit_detector(models.quick_forest(), examples.where(is_train & ~is_unseen))
+            train = examples.where(is_train & ~is_unseen)
+            model = models.fit_detector(models.quick_forest(), train)
             outcomes = held_out_outcomes(model, examples.where(is_unseen | is_test_normal))
             detection_rate = outcomes.tp / family.n
             false_alarm_rate = outcomes.fp / n_test_normal if n_test_normal else None

@@ -48,5 +48,6 @@ def attach_verdicts(deliveries: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Both inputs must have one row per flow.
     """
-    judged = deliveries.join(verdicts.select("flow_id", "verdict_id", "raw_label"), "flow_id", "left")
-    return judged.withColumn("label", attack_label("raw_label"))
+    label = attack_label("raw_label").alias("label")
+    labels = verdicts.select("flow_id", "verdict_id", "raw_label", label)
+    return deliveries.join(labels, "flow_id", "left")

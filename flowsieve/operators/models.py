@@ -7,6 +7,7 @@ one was asked for, and the classifier. It therefore scores raw feature columns o
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
@@ -37,6 +38,9 @@ _log = logging.getLogger(__name__)
 _TREE_SETTINGS = {"maxDepth": 5, "maxBins": 32, "seed": DEFAULT_SEED}
 _MODEL_OUTPUTS = ("rawPrediction", "probability", "score", "prediction")
 
+# With fewer rows, a task of a logistic iteration takes longer to schedule than to compute.
+_MIN_ROWS_PER_GRADIENT_TASK = 100_000
+
 
 def random_forest(**params) -> RandomForestClassifier:
     """A Gini forest of 20 trees of depth 5. ``params`` are Spark ML's and override these."""
@@ -63,6 +67,14 @@ def logistic(**params) -> LogisticRegression:
     return LogisticRegression(**{"maxIter": 100, "regParam": 0.0, "tol": 1e-6, **params})
 
 
+def _as_input_of(classifier: Estimator, train: DataFrame, n_classes: int) -> DataFrame:
+    if isinstance(classifier, LogisticRegression):
+        # Its classes stay undeclared: told of two and shown one, it takes that one for attacks.
+        return train.coalesce(math.ceil(train.count() / _MIN_ROWS_PER_GRADIENT_TASK))
+    # Declaring the classes saves a scan, and keeps a slot for a class that no row happens to have.
+    return train.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
+
+
 def fit_detector(
     classifier: Estimator,
     train: DataFrame,
@@ -70,7 +82,7 @@ def fit_detector(
     scale: bool = False,
     n_classes: int = 2,
 ) -> PipelineModel:
-    """Fit a classifier on rows with a ``label`` and either feature columns or a ``features`` vector.
+    """Fit a classifier on rows with a ``label`` and feature columns or a ``features`` vector.
 
     The rows are read several times, so pass materialised examples where they are costly to make.
     With ``scale``, features are divided by their deviations over these rows alone. Without any
@@ -86,11 +98,7 @@ def fit_detector(
         train = blank_examples(train, n_classes)
         if classifier.hasParam("bootstrap"):
             overrides[classifier.bootstrap] = False
-    # Trees are told the classes, which saves a scan and keeps a slot for one that no row has.
-    # Logistic regression is not: told of two classes and shown one, it takes that for attacks.
-    is_tree_model = not isinstance(classifier, LogisticRegression)
-    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}} if is_tree_model else {}
-    train = train.select("features", "label").withMetadata("label", classes)
+    train = _as_input_of(classifier, train.select("features", "label"), n_classes)
 
     # Bad values must not fail scoring; score_flows marks their rows instead.
     stages = [

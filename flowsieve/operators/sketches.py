@@ -125,7 +125,7 @@ def approx_roc_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def approx_roc_grid(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Estimate the best ``tpr`` at each whole percent of false alarms, for groups with both classes."""
+    """Estimate the best ``tpr`` at each whole percent of false alarms, given both classes."""
     points = (
         _sketched_curve(predictions, by)
         .where((F.col("n_attack") > 0) & (F.col("n_normal") > 0))

@@ -24,7 +24,7 @@ def union_drifted_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which features differ in type between the tables, and which integer casts would lose values."""
+    """Which features differ in type between the tables, and which integer casts lose values."""
     data = DataFolder(spark, data_dir)
     names = {"flows": "flows", "narrow": "flows_narrow", "syn": "syn_flows"}
     return profiling.schema_drift({key: data.read(name) for key, name in names.items()})
@@ -64,7 +64,7 @@ def merge_new_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per capture: how much survives cleaning, how much repeats other captures, and its class mix."""
+    """Per capture: how much survives cleaning, how much repeats others, and its class mix."""
     return cleaning.capture_quality(DataFolder(spark, data_dir).read("flows"))
 
 
@@ -111,7 +111,8 @@ def split_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 30 percent sample of the cleaned flows, independent of the split."""
     clean = cleaning.clean_flow_ids(DataFolder(spark, data_dir).read("flows"))
-    return sampling.sample_flows(clean, SAMPLE_FRACTION).select("flow_id", "capture_id", "raw_label")
+    sample = sampling.sample_flows(clean, SAMPLE_FRACTION)
+    return sample.select("flow_id", "capture_id", "raw_label")
 
 
 def _split_clean_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per detector: precision, recall, F1 and support of both classes, and their averages."""
-    return metrics.classification_report(_log(spark, data_dir).where(metrics.is_binary()), _DETECTOR)
+    binary = _log(spark, data_dir).where(metrics.is_binary())
+    return metrics.classification_report(binary, _DETECTOR)
 
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

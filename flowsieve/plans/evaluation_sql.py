@@ -73,7 +73,8 @@ FROM detector_scores WHERE label IS NOT NULL AND NOT isnan(prediction) GROUP BY
 CLASSIFICATION_REPORT = f"""
 WITH tallies AS (
     SELECT detector, class, count(*) FILTER (label = class AND prediction = class) AS hits,
-           count(*) FILTER (prediction = class) AS called, count(*) FILTER (label = class) AS support
+           count(*) FILTER (prediction = class) AS called,
+           count(*) FILTER (label = class) AS support
     FROM (SELECT *, unnest([0, 1]) AS class FROM {_BINARY}) GROUP BY detector, class
 ), classes AS (
     SELECT detector, class, support, hits, {_rate("hits", "called")} AS p,

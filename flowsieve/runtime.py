@@ -22,8 +22,13 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def _folder_on_this_machine(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     folder = f"{Path(tempfile.gettempdir()).as_uri()}/flowsieve-{uuid4().hex}"
     files.make_temporary_folder(spark, folder)

@@ -1,4 +1,4 @@
-"""Session settings that suit wide flow tables. A value that the session already has always wins."""
+"""Sessions and their settings."""
 
 from __future__ import annotations
 
@@ -12,28 +12,32 @@ from pyspark.sql import SparkSession
 _WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "50"}
 
 
-def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def left_open(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 def tune_for_wide_rows(spark: SparkSession) -> SparkSession:
-    """Apply the speed setting for wide rows. It changes no result."""
-    _set_if_unset(spark, _WIDE_ROW_SETTINGS)
+    """Apply the speed setting for wide rows, unless the session has its own. No result changes."""
+    for name, value in left_open(spark, _WIDE_ROW_SETTINGS).items():
+        spark.conf.set(name, value)
     return spark
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for the length of a block."""
-    added = _set_if_unset(spark, settings)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def build_session(app_name: str) -> SparkSession:

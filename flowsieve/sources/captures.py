@@ -1,4 +1,4 @@
-"""Read Parquet captures whose headings, column order and numeric widths differ from file to file."""
+"""Read Parquet captures whose headings, column order and numeric widths differ between files."""
 
 from __future__ import annotations
 

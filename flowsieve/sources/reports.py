@@ -23,7 +23,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
-    """Write several tables at once, each to the subfolder of its name, and return them as stored."""
+    """Write several tables at once, to subfolders of their names, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
     stored = map_concurrently(
         spark, lambda name: write_table(tables[name], f"{output}/{name}"), tables

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from flowsieve.session import default_settings
+from flowsieve.runtime import is_single_machine
+from flowsieve.session import left_open, temporary_settings
 from flowsieve.sources.keyed_table import KeyedTable
 
 # State that grows with the number of flows must not live on the executors' heap.
@@ -38,7 +39,7 @@ def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Spark's streaming deduplication sends every copy of a key to the same task. The copies within
     each Arrow batch are therefore dropped before the shuffle, which cuts a flood down to one row
-    in ten thousand. Only the key columns pass through Python; they must be flat and not null.
+    per batch. Only the key columns pass through Python; they must be flat and not null.
     """
 
     @F.pandas_udf("boolean")
@@ -49,12 +50,22 @@ def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return thinned.dropDuplicates(list(key))
 
 
+def state_partitions(n: int) -> dict[str, str]:
+    """The setting under which a new query divides its state into ``n`` parts, for good."""
+    return {"spark.sql.shuffle.partitions": str(n)}
+
+
 def _launch(
     spark: SparkSession, writer: DataStreamWriter, progress: str, drain: bool
 ) -> StreamingQuery:
     if drain:
         writer = writer.trigger(availableNow=True)
-    with default_settings(spark, _STATE_ON_DISK):
+    defaults = dict(_STATE_ON_DISK)
+    if is_single_machine(spark):
+        # Every batch commits every part, and Spark's default is 200 of them.
+        defaults.update(state_partitions(spark.sparkContext.defaultParallelism))
+    # A query copies the session's settings as it starts.
+    with temporary_settings(spark, left_open(spark, defaults)):
         return writer.option("checkpointLocation", progress).start()
 
 

@@ -16,8 +16,14 @@ from flowsieve.operators.labels import label_attacks
 from flowsieve.operators.profiling import value_moments
 from flowsieve.runtime import small_frame
 from flowsieve.schema import FEATURES, feature_columns
+from flowsieve.session import temporary_settings
 from flowsieve.sources.keyed_table import KeyedTable
-from flowsieve.streaming.arrivals import append_to_table, drop_repeats, keep_table_current
+from flowsieve.streaming.arrivals import (
+    append_to_table,
+    drop_repeats,
+    keep_table_current,
+    state_partitions,
+)
 
 
 def start_cleaning(flows: DataFrame, output: str, drain: bool = False) -> StreamingQuery:
@@ -28,7 +34,8 @@ def start_cleaning(flows: DataFrame, output: str, drain: bool = False) -> Stream
     """
     identity = cleaning.identity_columns(flows)
     usable = cleaning.drop_unusable(flows).selectExpr(*map(quote, identity))
-    halves = {f"fingerprint_{half}": fingerprint(usable, identity)[half] for half in ("high", "low")}
+    whole = fingerprint(usable, identity)
+    halves = {"fingerprint_high": whole["high"], "fingerprint_low": whole["low"]}
     unseen = label_attacks(drop_repeats(usable.withColumns(halves), list(halves)).drop(*halves))
     return append_to_table(
         unseen, f"{output}/training_flows", f"{output}/progress/training_flows", drain
@@ -70,7 +77,9 @@ def start_feature_scaler(feed: DataFrame, output: str, drain: bool = False) -> S
     moments = value_moments(feature_values(scorable_deliveries(feed), features))
     named = moments.select(feature_name(features), "n", "mean", "std")
     table = _scaler_table(feed.sparkSession, output)
-    return keep_table_current(named, table, f"{output}/progress/feature_scaler", drain)
+    # The state is one row per feature, however large the feed.
+    with temporary_settings(feed.sparkSession, state_partitions(1)):
+        return keep_table_current(named, table, f"{output}/progress/feature_scaler", drain)
 
 
 def read_feature_scaler(

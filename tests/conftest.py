@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from flowsieve.session import default_settings, tune_for_wide_rows
+from flowsieve.session import temporary_settings, tune_for_wide_rows
 from tests import made_up
 
 
@@ -50,5 +50,5 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def many_partitions(spark):
     """Keep even a small shuffle spread over all partitions, as a large one would be."""
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from flowsieve.operators import cleaning, conform, features, feed
 from flowsieve.runtime import small_frame
 from flowsieve.schema import FEATURES, FEED_SCHEMA, FLOW_SCHEMA, feature_columns
-from flowsieve.session import default_settings
+from flowsieve.session import temporary_settings
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import INF, NAN, at, delivery, flow, frame
 
@@ -41,7 +41,7 @@ def test_union_refuses_to_mix_text_and_numbers(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("value, stored", [(3 * 10**9, "bigint"), (1.5, "double"), (NAN, "double")])
 def test_cast_fails_rather_than_change_a_value(spark, ansi, value, stored):
-    with default_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         fitting = small_frame(spark, [(7,), (None,)], f"x {stored}")
         assert rows_of(conform.cast_columns(fitting, {"x": "int"})) == [(7,), (None,)]
         lossy = small_frame(spark, [(value,)], f"x {stored}")

@@ -4,9 +4,11 @@ import csv
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from flowsieve import cli
+from flowsieve.jobs.preparation import merge_captures
 from flowsieve.plans import captures_sql
 from flowsieve.plans.shared_sql import ALL_CAPTURES, IS_FINITE
 from flowsieve.plans.tables import CAPTURE_TABLES
@@ -67,7 +69,8 @@ def test_its_export_imports_again_and_damaged_lines_are_kept(trained, tmp_path):
     # The second line is damaged on purpose.
     (tmp_path / "old.csv").write_bytes(b'0,0.0,"[1.0,0.0]"\r\n1,1.0,"[0.1,\r\n')
     run("import-csv", "--export", tmp_path / "old.csv", "--output", tmp_path)
-    assert list(pd.read_parquet(tmp_path / "lines/status=malformed").line_text) == ['1,1.0,"[0.1,\r']
+    malformed = pd.read_parquet(tmp_path / "lines/status=malformed")
+    assert list(malformed.line_text) == ['1,1.0,"[0.1,\r']
 
     run("import-csv", "--export", trained / "predictions", "--output", tmp_path)
     n_test = pd.read_parquet(trained / "summary").n_test.item()
@@ -86,7 +89,8 @@ def test_its_model_scores_each_latest_delivery_of_a_feed(odd_dir, trained, tmp_p
     """
     assert_same_rows(zip(scored.delivery_id), ask(sql, odd_dir))
     assert scored.score.between(0, 1).all() and unscorable.score.isna().all()
-    assert unscorable.bad_columns.map(list).to_dict() == {2: ["flow_bytes_per_s"], 900: ["protocol"]}
+    faults = unscorable.bad_columns.map(list).to_dict()
+    assert faults == {2: ["flow_bytes_per_s"], 900: ["protocol"]}
 
 
 def test_a_quick_trial_reruns_after_a_stop_and_bad_input_spares_its_model(odd_dir, tmp_path):
@@ -108,7 +112,8 @@ def test_a_quick_trial_reruns_after_a_stop_and_bad_input_spares_its_model(odd_di
 def test_roc_job_covers_the_whole_test_side(sample_dir, tmp_path):
     run("roc", "--inputs", *captures(sample_dir), "--output", tmp_path)
     curve = pd.read_parquet(tmp_path / "roc").sort_values("threshold", ascending=False)
-    n_normal, n_attack = np.bincount(clean_flows(sample_dir, ALL_CAPTURES).query("side == 'test'").label)
+    clean = clean_flows(sample_dir, ALL_CAPTURES)
+    n_normal, n_attack = np.bincount(clean.label[clean.side == "test"])
     first, last = curve.iloc[0], curve.iloc[-1]
     assert (first.threshold, first.tp, first.fp) == (np.inf, 0, 0)
     assert (last.tp, last.fp) == (last.n_test_attack, last.n_test_normal) == (n_attack, n_normal)
@@ -133,9 +138,8 @@ def test_prepared_sides_read_alone_with_their_scaler_and_counts(odd_dir, tmp_pat
 def test_quarantine_keeps_every_row_whole(spark, odd_dir, tmp_path):
     source = f"{odd_dir}/flows.parquet"
     run("quarantine", "--inputs", source, "--output", tmp_path)
-    accepted, rejected = (
-        spark.read.parquet(f"{tmp_path}/flows/outcome={name}") for name in ("accepted", "quarantined")
-    )
+    accepted = spark.read.parquet(f"{tmp_path}/flows/outcome=accepted")
+    rejected = spark.read.parquet(f"{tmp_path}/flows/outcome=quarantined")
     assert set(rows_of(accepted, "reason")) == {(None,)}
     assert set(rows_of(rejected, "reason")) == {("null",), ("nan",), ("infinite",)}
     stored = accepted.union(rejected).select(FLOW_SCHEMA.names)
@@ -153,6 +157,16 @@ def test_merge_keeps_features_and_does_not_depend_on_the_order_of_loads(spark, o
     assert stored.to_dict() == clean_flows(odd_dir, ALL_CAPTURES)[list(FEATURES)].to_dict()
 
 
+def test_merge_takes_captures_of_any_layout_without_ids(spark, tmp_path):
+    first = pa.table({"Total Packets": [1, 2], "Flow IAT Mean": [3, 4], "Label": ["Syn"] * 2})
+    second = pa.table({"Label": ["Syn"] * 2, "Flow IAT Mean": [4, 4.5], "Total Packets": [2, 2]})
+    folder = made_up.write_tables({"first": first, "second": second}, tmp_path / "in")
+    loads = [f"{folder}/first.parquet", f"{folder}/second.parquet"]
+    table = merge_captures(spark, loads, str(tmp_path))
+    expected = [(3.0, "first", 1), (4.0, "first", 2), (4.5, "second", 1)]
+    assert_same_rows(table.select("flow_iat_mean", "first_source", "n_copies"), expected)
+
+
 def test_evaluation_job_writes_tables_that_agree(odd_dir, tmp_path):
     run("evaluate", "--predictions", f"{odd_dir}/detector_scores.parquet", "--output", tmp_path)
     metrics = pd.read_parquet(tmp_path / "metrics").set_index("detector")

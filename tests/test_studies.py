@@ -174,7 +174,8 @@ def test_accuracy_by_day_goes_by_the_latest_verdict(spark):
 
 def test_saved_forest_agrees_with_analysts_on_the_feed(spark, sample_dir):
     days = detectors.feed_accuracy_by_day(spark, sample_dir).toPandas()
-    assert [(days.n_flows.sum(),)] == ask("SELECT count(DISTINCT flow_id) FROM flow_feed", sample_dir)
+    [(n_flows,)] = ask("SELECT count(DISTINCT flow_id) FROM flow_feed", sample_dir)
+    assert days.n_flows.sum() == n_flows
     assert (days.tn + days.tp).sum() / days.n_checked.sum() > 0.9
 
 
