@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from typing import get_type_hints
 
@@ -102,6 +103,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     options = vars(build_parser().parse_args(argv))
     command, n_rows = options.pop("command"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("flowsieve").setLevel(logging.INFO)
     result = COMMANDS[command](build_session(f"flowsieve {command}"), **options)
     if n_rows:
         result.show(n_rows)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Callable
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -49,6 +51,18 @@ def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many files numbered from 0 without gaps there are, in a few probes and no listing."""
+
+    def is_absent(number: int) -> bool:
+        return not exists(spark, path_of(number))
+
+    limit = 1
+    while not is_absent(limit - 1):
+        limit *= 2
+    return bisect_left(range(limit - 1), True, lo=limit // 2, key=is_absent)
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to let a write replace anything but a table or model, as a mistyped path would."""
     if not exists(spark, path):

@@ -17,6 +17,8 @@ from flowsieve.schema import feature_columns
 
 def identity_columns(flows: DataFrame) -> list[str]:
     """What makes two rows the same flow: all features and the label exactly as spelt."""
+    if "raw_label" not in flows.columns:
+        raise ValueError("the flows have no text column Label or raw_label")
     return [*feature_columns(flows), "raw_label"]
 
 

@@ -38,7 +38,9 @@ _log = logging.getLogger(__name__)
 _TREE_SETTINGS = {"maxDepth": 5, "maxBins": 32, "seed": DEFAULT_SEED}
 _MODEL_OUTPUTS = ("rawPrediction", "probability", "score", "prediction")
 
-# With fewer rows, a task of a logistic iteration takes longer to schedule than to compute.
+# A fit makes up to a hundred passes, and a tree node's histograms from all tasks of a pass meet in
+# one task. More tasks than this, or smaller ones for a gradient, cost more than they gain.
+_MAX_TASKS_PER_PASS = 10_000
 _MIN_ROWS_PER_GRADIENT_TASK = 100_000
 
 
@@ -68,6 +70,7 @@ def logistic(**params) -> LogisticRegression:
 
 
 def _as_input_of(classifier: Estimator, train: DataFrame, n_classes: int) -> DataFrame:
+    train = train.coalesce(_MAX_TASKS_PER_PASS)
     if isinstance(classifier, LogisticRegression):
         # Its classes stay undeclared: told of two and shown one, it takes that one for attacks.
         return train.coalesce(math.ceil(train.count() / _MIN_ROWS_PER_GRADIENT_TASK))
@@ -109,6 +112,7 @@ def fit_detector(
         stages.append(scaler)
         train = scaler.transform(train)
         overrides[classifier.featuresCol] = scaler.getOutputCol()
+    _log.info("fitting a %s", type(classifier).__name__)
     return PipelineModel([*stages, classifier.fit(train, overrides)])
 
 

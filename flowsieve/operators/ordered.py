@@ -120,6 +120,7 @@ def ranking_auc(counts: DataFrame, by: Sequence[str], values: Sequence[str]) ->
         .groupBy("slice", *by)
         .agg(*sums)
     )
+    # A group is down to one row per slice here, so it is small even without any ``by``.
     in_group = Window.partitionBy(*by).orderBy("slice")
     wins_across_slices = normals * (_so_far("attacks", in_group) - attacks)
     groups = pieces.withColumn("wins", F.col("wins") + wins_across_slices).groupBy(*by).agg(*sums)

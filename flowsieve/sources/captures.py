@@ -6,7 +6,7 @@ import math
 import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from hashlib import sha256
 from urllib.parse import quote
 
@@ -63,7 +63,7 @@ def _layout_digests(spark: SparkSession, paths: Sequence[str]) -> list[str]:
                 file_system, inner = folders[folder]
                 schema = read_schema(f"{inner}/{name}", filesystem=file_system)
             except (OSError, pa.ArrowException):
-                # Alone in its group the file is opened by Spark, which reports a real fault.
+                # A digest of its own leaves the file to Spark, which reports a real fault.
                 return path
             return sha256(schema.remove_metadata().serialize()).hexdigest()
 
@@ -77,27 +77,21 @@ def _layout_digests(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return [layout_of[path] for path in paths]
 
 
-def _group(paths: Sequence[str], layouts: Sequence[Hashable]) -> dict[Hashable, list[str]]:
-    groups = defaultdict(list)
-    for path, layout in zip(paths, layouts):
-        groups[layout].append(path)
-    return groups
-
-
 def _scan_each_layout(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
     """One scan for all the files that share a schema, under the name of the first."""
 
     def schema_of(path: str) -> StructType:
         return spark.read.parquet(files.escape_glob(path)).schema
 
-    if len(paths) <= _FEW_FILES:
-        layouts = _group(paths, map_concurrently(spark, schema_of, paths)).items()
-    else:
-        groups = list(_group(paths, _layout_digests(spark, paths)).values())
-        layouts = zip(map_concurrently(spark, schema_of, [group[0] for group in groups]), groups)
+    digests = paths if len(paths) <= _FEW_FILES else _layout_digests(spark, paths)
+    samples = dict(zip(digests, paths))
+    schemas = dict(zip(samples, map_concurrently(spark, schema_of, samples.values())))
+    groups = defaultdict(list)
+    for path, digest in zip(paths, digests):
+        groups[schemas[digest]].append(path)
     return {
         group[0]: spark.read.schema(layout).parquet(*map(files.escape_glob, group))
-        for layout, group in layouts
+        for layout, group in groups.items()
     }
 
 

@@ -36,7 +36,7 @@ class KeyedTable:
 
     def version(self) -> int:
         """The newest version; -1 before the first change."""
-        return files.count_matches(self._spark, self._path, "versions/*.json") - 1
+        return files.count_numbered(self._spark, self._manifest_path) - 1
 
     def notes(self) -> list[str]:
         """The notes that were left with changes, oldest first."""

@@ -36,11 +36,11 @@ class ModelVersions:
 
     def latest(self) -> int:
         """The newest published version, counted from 0; -1 if there is none."""
-        return files.count_matches(self._spark, self._path, "*.published") - 1
+        return files.count_numbered(self._spark, self._note_path) - 1
 
     def note(self, version: int) -> str:
         """What the publisher said about a version."""
-        return files.read_text(self._spark, f"{self._path}/{version}.published")
+        return files.read_text(self._spark, self._note_path(version))
 
     def load(self, version: int) -> PipelineModel:
         """The detector of a published version."""
@@ -50,5 +50,8 @@ class ModelVersions:
         """Save the next version. Readers see it only once it is whole."""
         version = self.latest() + 1
         save_model(model, f"{self._path}/{version}")
-        files.publish_text(self._spark, f"{self._path}/{version}.published", note)
+        files.publish_text(self._spark, self._note_path(version), note)
         return version
+
+    def _note_path(self, version: int) -> str:
+        return f"{self._path}/{version}.published"

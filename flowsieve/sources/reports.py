@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -9,10 +10,13 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from flowsieve import files
 from flowsieve.runtime import map_concurrently
 
+_log = logging.getLogger(__name__)
+
 
 def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces all of an earlier output at ``path``, and nothing else."""
     files.check_replaceable(df.sparkSession, path)
+    _log.info("writing %s", path)
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

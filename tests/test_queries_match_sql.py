@@ -1,4 +1,6 @@
-"""Every query that SQL can state gives DuckDB's answer: on real, odd and empty tables."""
+"""Every query that SQL can state gives DuckDB's answer: on supplied, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,17 +17,18 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_supplied_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(spark, request, many_partitions):
+    """The comparisons on one folder, run side by side since each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
-@pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in STATEMENTS}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from flowsieve import files
 from flowsieve.operators import models
 from flowsieve.operators.examples import attack_examples
 from flowsieve.plans import evaluation
@@ -119,6 +120,14 @@ def test_saving_replaces_a_model_and_metadata_alone_is_refused(spark, tmp_path):
         model_store.load_model(spark, str(tmp_path / "hollow"))
 
 
+def test_numbered_files_are_counted(spark, tmp_path):
+    for n in range(10):
+        assert files.count_numbered(spark, lambda number: f"{tmp_path}/{number}") == n
+        files.publish_text(spark, f"{tmp_path}/{n}", "")
+    with pytest.raises(FileExistsError):
+        files.publish_text(spark, f"{tmp_path}/0", "")
+
+
 def test_keyed_table_equals_a_dictionary_through_folds_and_replays(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["k"]), {}
     for version in range(10):
