@@ -57,9 +57,9 @@ def class_metrics(
     Classes may be numbers or names; they get the type of ``label``.
     """
     label, prediction, own = F.col("label"), F.col("prediction"), F.col("class")
-    classes = F.array(label, prediction.cast(predictions.schema["label"].dataType))
+    classes = F.array(label, prediction.try_cast(predictions.schema["label"].dataType))
     cells = confusion_matrix(predictions, by, weight).withColumn(
-        "class", F.explode(F.array_distinct(classes))
+        "class", F.explode(F.array_distinct(F.array_compact(classes)))
     )
     support = total("n", where=label == own)
     scores = _class_scores(

@@ -35,18 +35,19 @@ def read_arrivals(
 
 
 def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass on one row for each ``key``, however far apart its copies arrive.
+    """Pass on one row for each ``key``, however far apart its copies arrive. Keys have no nulls.
 
     Spark's streaming deduplication sends every copy of a key to the same task. The copies within
     each Arrow batch are therefore dropped before the shuffle, which cuts a flood down to one row
-    per batch. Only the key columns pass through Python; they must be flat and not null.
+    per batch. Only a 128-bit hash of the key passes through Python.
     """
 
     @F.pandas_udf("boolean")
-    def first_in_batch(keys: pd.DataFrame) -> pd.Series:
-        return ~keys.duplicated()
+    def first_in_batch(hashes: pd.DataFrame) -> pd.Series:
+        return ~hashes.duplicated()
 
-    thinned = stream.where(first_in_batch.asNondeterministic()(F.struct(*key)))
+    halves = (F.xxhash64(F.lit(seed), *key).alias(f"half_{seed}") for seed in (1, 2))
+    thinned = stream.where(first_in_batch.asNondeterministic()(F.struct(*halves)))
     return thinned.dropDuplicates(list(key))
 
 

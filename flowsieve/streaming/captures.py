@@ -34,9 +34,8 @@ def start_cleaning(flows: DataFrame, output: str, drain: bool = False) -> Stream
     """
     identity = cleaning.identity_columns(flows)
     usable = cleaning.drop_unusable(flows).selectExpr(*map(quote, identity))
-    whole = fingerprint(usable, identity)
-    halves = {"fingerprint_high": whole["high"], "fingerprint_low": whole["low"]}
-    unseen = label_attacks(drop_repeats(usable.withColumns(halves), list(halves)).drop(*halves))
+    marked = usable.withColumn("fingerprint", fingerprint(usable, identity))
+    unseen = label_attacks(drop_repeats(marked, ["fingerprint"]).drop("fingerprint"))
     return append_to_table(
         unseen, f"{output}/training_flows", f"{output}/progress/training_flows", drain
     )

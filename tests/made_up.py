@@ -167,6 +167,8 @@ def _feed() -> dict[str, pa.Table]:
         delivery(304, 901, 10, target_addr=None),
         delivery(305, 902, 10, ended_at=None),
         delivery(306, 903, 1440, target_addr="2001:db8::1"),
+        delivery(307, 904, 10, attack=False, ended_at=START.replace(year=9999)),
+        delivery(308, 905, 10, attack=False, ended_at=START.replace(year=1500), target_addr=""),
     ]
     verdicts = [
         *(verdict(500 - n, n, "DNS" if n % 3 else "Benign", 45 * n + 200) for n in numbers[:100]),
@@ -193,14 +195,14 @@ def _prediction_log() -> pa.Table:
         rows.append(logged(number, "Coarse v=2/a", label, round(score * 4) / 4))
         rows.append(logged(number, "crowded", label, 1 - (1 - score) * 1e-9))
         if number % 5 == 0:
-            rows.append(logged(number, "flags all", label, 1.0))
+            rows.append(logged(number, "全部 ü%20", label, 1.0))
             rows.append(logged(number, "007", 1, score))
             rows.append(logged(number, "", label, float(label)))
     faults = (
         *({"probability": p} for p in (None, [], [0.5], [NAN, NAN], [20.0, 80.0], [0.1, None])),
         {"probability": [1.0, -0.0], "prediction": -0.0},
         {"probability": [5e-324, 1.0, INF]},
-        *({"prediction": prediction} for prediction in (None, NAN, -1.0, 0.5)),
+        *({"prediction": prediction} for prediction in (None, NAN, INF, -1.0, 0.5)),
         *({name: None} for name in ("label", "raw_label", "capture_id", "scored_at")),
         {"label": -1},
         {"label": None, "prediction": None, "probability": None},
