@@ -15,18 +15,21 @@ from flowsieve.sources.model_store import load_model
 from flowsieve.sources.reports import write_divided
 
 
-def score(spark: SparkSession, inputs: Sequence[str], model: str, output: str) -> DataFrame:
+def score(
+    spark: SparkSession, inputs: Sequence[str], model: str, output: str, keep_features: bool = False
+) -> DataFrame:
     """Score new flows with the detector saved at ``model``, setting aside those it cannot score.
 
     Of a feed that delivers a flow several times, the latest delivery counts. Writes
     ``scores/outcome=scored`` and, with the ``bad_columns`` at fault, ``scores/outcome=unscorable``.
+    ``keep_features`` stores the flows whole, which is the way to recognise those without ids.
     """
     detector = load_model(spark, model)
     flows = read_captures(spark, inputs)
     features = model_features(detector)
     scorable = F.col("scorable")
     scores = score_flows(detector, flows).select(
-        *(name for name in flows.columns if name not in features),
+        *(name for name in flows.columns if keep_features or name not in features),
         scorable,
         "score",
         "prediction",

@@ -22,4 +22,6 @@ def to_examples(labelled: DataFrame) -> DataFrame:
 
 def attack_examples(flows: DataFrame) -> DataFrame:
     """Clean raw flows, label them normal or attack, and turn them into examples."""
-    return to_examples(label_attacks(clean_flows(flows)))
+    # Bagging draws by position, and a shuffle delivers rows in no fixed order.
+    clean = clean_flows(flows).sortWithinPartitions("flow_id", "raw_label")
+    return to_examples(label_attacks(clean))

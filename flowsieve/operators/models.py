@@ -70,7 +70,8 @@ def logistic(**params) -> LogisticRegression:
 
 
 def _as_input_of(classifier: Estimator, train: DataFrame, n_classes: int) -> DataFrame:
-    train = train.coalesce(_MAX_TASKS_PER_PASS)
+    if train.rdd.getNumPartitions() > _MAX_TASKS_PER_PASS:
+        train = train.coalesce(_MAX_TASKS_PER_PASS)
     if isinstance(classifier, LogisticRegression):
         # Its classes stay undeclared: told of two and shown one, it takes that one for attacks.
         return train.coalesce(math.ceil(train.count() / _MIN_ROWS_PER_GRADIENT_TASK))

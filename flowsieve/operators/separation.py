@@ -1,49 +1,93 @@
 """How well each feature alone tells attacks from normal flows. Exact, and without a model.
 
-All three reports start from the count of each distinct value and walk those in order; see
-:mod:`flowsieve.operators.ordered` for how that is spread over the cluster.
+These reports walk a feature's distinct values in order; :mod:`flowsieve.operators.ordered` spreads
+that over the cluster. The ROC area needs all values. For a median or a best cut, a small histogram
+first shows in which range the answer must lie, and only the values in that range are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.functions.numbers import ratio_or_zero, total
 from flowsieve.functions.rows import quote
 from flowsieve.operators.features import feature_name, feature_values
 from flowsieve.operators.ordered import ranking_auc, running_totals
+from flowsieve.runtime import materialize
 from flowsieve.schema import feature_columns
 
+# Buckets are 2% wide. The logarithm of a double is above -750, so there are 150,000 at most.
+_BUCKET = "coalesce(int(signum(value) * ceil(50 * (ln(abs(value)) + 750))), 0) AS bucket"
+
+_ROUNDING = 1e-12
+
+
+def _stored_values(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
+    flows = materialize(labelled.selectExpr("label", *map(quote, features)))
+    return feature_values(flows, features, keep=["label"])
+
+
+def _histogram(values: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    extremes = F.min("value").alias("lowest"), F.max("value").alias("highest")
+    return values.groupBy(*by, F.expr(_BUCKET)).agg(*extremes, *aggregates)
+
+
+def _walk_ranges(
+    values: DataFrame, ranges: DataFrame, by: Sequence[str], *counts: Column
+) -> DataFrame:
+    """Running ``counts`` over each group's values from its ``low`` to its ``high``.
+
+    ``ranges`` has one or two rows per feature. Its columns are added to the result.
+    """
+    ranges = F.broadcast(materialize(ranges))
+    inside = values.join(ranges, list(by)).where("value BETWEEN low AND high")
+    distinct = inside.groupBy(*by, "value").agg(*counts)
+    amounts = distinct.columns[-len(counts) :]
+    return running_totals(distinct, by, "value", amounts).join(ranges, list(by))
+
+
+def _class_counts() -> list[Column]:
+    label = F.col("label")
+    return [F.count_if(label == 1).alias("attacks"), F.count_if(label == 0).alias("normals")]
+
 
-def _class_counts(values: DataFrame, *keys: Column | str) -> DataFrame:
-    return values.groupBy("slot", *keys).agg(
-        F.count_if(F.col("label") == 1).alias("attacks"),
-        F.count_if(F.col("label") == 0).alias("normals"),
+def _moments_and_middle(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's moments, the range that holds its middle values, and ``n_below`` that range."""
+    n, group = F.col("n"), Window.partitionBy(*by)
+    moments = F.avg("value").alias("centre"), F.var_pop("value").alias("variance")
+    buckets = _histogram(values, by, F.count("*").alias("n"), *moments).withColumns(
+        {
+            "past_middle": 2 * F.sum(n).over(group.orderBy("bucket")) - F.sum(n).over(group),
+            "mean": F.sum(n * F.col("centre")).over(group) / F.sum(n).over(group),
+        }
+    )
+    squares = F.sum(n * (F.col("variance") + (F.col("centre") - F.col("mean")) ** 2))
+    varies, past_middle = F.min("lowest") < F.max("highest"), F.col("past_middle")
+    return buckets.groupBy(*by).agg(
+        F.sum(n).alias("n"),
+        F.min("lowest").alias("min_value"),
+        F.max("highest").alias("max_value"),
+        F.min("mean").alias("mean"),
+        F.when(varies, F.sqrt(squares / (F.sum(n) - 1))).otherwise(0.0).alias("std"),
+        F.min(F.when(past_middle >= 0, F.col("lowest"))).alias("low"),
+        F.min(F.when(past_middle > 0, F.col("highest"))).alias("high"),
+        total(n, where=past_middle < 0).alias("n_below"),
     )
 
 
 def feature_class_summary(labelled: DataFrame) -> DataFrame:
     """Count, range, mean, sample deviation and exact median per feature and label."""
-    features = feature_columns(labelled)
-    value, n, n_total = F.col("value"), F.col("n"), F.col("n_total")
-    counts = (
-        feature_values(labelled, features, keep=["label"])
-        .groupBy("slot", "label", "value")
-        .agg(F.count("*").alias("n"))
-        .withColumn("mass", value * n)
-    )
-    walked = running_totals(counts, ["slot", "label"], "value", ["n", "mass"])
-    mean = F.col("mass_total") / n_total
-    variance = F.sum(n * (value - mean) ** 2) / (F.sum(n) - 1)
-    lower_middle = F.min(F.when(2 * F.col("n_so_far") >= n_total, value))
-    upper_middle = F.min(F.when(2 * F.col("n_so_far") > n_total, value))
-    summary = walked.groupBy("slot", "label").agg(
-        F.sum(n).alias("n"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.min(mean).alias("mean"),
-        F.when(F.min(value) < F.max(value), F.sqrt(variance)).otherwise(0.0).alias("std"),
-        (lower_middle / 2 + upper_middle / 2).alias("median"),
+    features, by = feature_columns(labelled), ("slot", "label")
+    values = _stored_values(labelled, features)
+    walked = _walk_ranges(values, _moments_and_middle(values, by), by, F.count("*").alias("ties"))
+    past_middle = 2 * (F.col("n_below") + F.col("ties_so_far")) - F.col("n")
+    lower_middle = F.min(F.when(past_middle >= 0, F.col("value")))
+    upper_middle = F.min(F.when(past_middle > 0, F.col("value")))
+    summary = walked.groupBy(*by, "n", "min_value", "max_value", "mean", "std").agg(
+        (lower_middle / 2 + upper_middle / 2).alias("median")
     )
     return summary.select(feature_name(features), "*").drop("slot")
 
@@ -58,8 +102,10 @@ def single_feature_auc(labelled: DataFrame) -> DataFrame:
     stored_value = F.coalesce(
         *(F.when(F.col("slot") == slot, F.col(name)) for slot, name in bigints.items()), F.lit(0)
     )
-    counts = _class_counts(values, "value", stored_value.alias("stored_value")).withColumn(
-        "n_values", F.col("value").isNotNull().cast("int")
+    counts = (
+        values.groupBy("slot", "value", stored_value.alias("stored_value"))
+        .agg(*_class_counts())
+        .withColumn("n_values", F.col("value").isNotNull().cast("int"))
     )
     auc = F.col("auc")
     return ranking_auc(counts, ["slot"], ["value", "stored_value"]).select(
@@ -67,9 +113,44 @@ def single_feature_auc(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _gini_mass(attacks: Column, normals: Column) -> Column:
-    """A side's Gini impurity times its number of rows."""
-    return 2.0 * attacks * normals / (attacks + normals)
+def _impurity(low_attacks: Column, low_normals: Column) -> Column:
+    """The Gini impurity of a cut that has so many of ``n_attack`` and ``n_normal`` below it."""
+    n_attack, n_normal = F.col("n_attack"), F.col("n_normal")
+    sides = (low_attacks, low_normals), (n_attack - low_attacks, n_normal - low_normals)
+    low, high = (ratio_or_zero(2.0 * one * other, one + other) for one, other in sides)
+    return (low + high) / (n_attack + n_normal)
+
+
+def _promising_ranges(values: DataFrame) -> DataFrame:
+    """Per slot, a range outside which no cut is the best, and the class counts below that range.
+
+    Impurity is concave in the counts. A cut inside a bucket is therefore at best as good as one
+    that takes all of its attacks and none of its normal rows, or the reverse.
+    """
+    feature = Window.partitionBy("slot")
+    buckets = _histogram(values, ["slot"], *_class_counts()).withColumns(
+        {
+            "attacks_so_far": F.sum("attacks").over(feature.orderBy("bucket")),
+            "normals_so_far": F.sum("normals").over(feature.orderBy("bucket")),
+            "n_attack": F.sum("attacks").over(feature),
+            "n_normal": F.sum("normals").over(feature),
+        }
+    )
+    attacks, normals = F.col("attacks_so_far"), F.col("normals_so_far")
+    attacks_below, normals_below = attacks - F.col("attacks"), normals - F.col("normals")
+    at_edge = _impurity(attacks, normals)
+    at_best = F.least(at_edge, _impurity(attacks, normals_below), _impurity(attacks_below, normals))
+    return (
+        buckets.withColumn("best_edge", F.min(at_edge).over(feature))
+        .where(at_best <= F.col("best_edge") + _ROUNDING)
+        .groupBy("slot", "n_attack", "n_normal")
+        .agg(
+            F.min("lowest").alias("low"),
+            F.max("highest").alias("high"),
+            F.min(attacks_below).alias("attacks_below"),
+            F.min(normals_below).alias("normals_below"),
+        )
+    )
 
 
 def best_feature_thresholds(labelled: DataFrame) -> DataFrame:
@@ -78,18 +159,16 @@ def best_feature_thresholds(labelled: DataFrame) -> DataFrame:
     Rows at or below ``threshold`` are the low side. Of equally good cuts the lowest is given.
     """
     features = feature_columns(labelled)
-    counts = _class_counts(feature_values(labelled, features, keep=["label"]), "value")
-    walked = running_totals(counts, ["slot"], "value", ["attacks", "normals"])
-    low_attacks, low_normals = F.col("attacks_so_far"), F.col("normals_so_far")
-    high_attacks = F.col("attacks_total") - low_attacks
-    high_normals = F.col("normals_total") - low_normals
-    mass = _gini_mass(low_attacks, low_normals) + _gini_mass(high_attacks, high_normals)
+    values = _stored_values(labelled, features)
+    walked = _walk_ranges(values, _promising_ranges(values), ["slot"], *_class_counts())
+    attacks = F.col("attacks_below") + F.col("attacks_so_far")
+    normals = F.col("normals_below") + F.col("normals_so_far")
     cut = F.struct(
-        (mass / (F.col("attacks_total") + F.col("normals_total"))).alias("impurity"),
+        _impurity(attacks, normals).alias("impurity"),
         F.col("value").alias("threshold"),
-        (low_attacks + low_normals).alias("n_low"),
-        low_attacks.alias("n_low_attack"),
+        (attacks + normals).alias("n_low"),
+        attacks.alias("n_low_attack"),
     )
-    candidates = walked.where(high_attacks + high_normals > 0)
+    candidates = walked.where(attacks + normals < F.col("n_attack") + F.col("n_normal"))
     best = candidates.groupBy("slot").agg(F.min(cut).alias("cut"))
     return best.select(feature_name(features), "cut.*")

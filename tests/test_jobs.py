@@ -93,6 +93,15 @@ def test_its_model_scores_each_latest_delivery_of_a_feed(odd_dir, trained, tmp_p
     assert faults == {2: ["flow_bytes_per_s"], 900: ["protocol"]}
 
 
+def test_flows_without_ids_or_labels_can_be_scored_whole(trained, tmp_path):
+    bare = made_up.table(made_up.plain_flows(range(9))).select(FEATURES[::-1])
+    inputs = made_up.write_tables({"new": bare}, tmp_path / "in")
+    paths = ("--inputs", inputs, "--model", trained / "model", "--output", tmp_path)
+    run("score", *paths, "--keep-features")
+    scored = pd.read_parquet(tmp_path / "scores/outcome=scored")
+    assert scored[bare.column_names].equals(bare.to_pandas())
+
+
 def test_a_quick_trial_reruns_after_a_stop_and_bad_input_spares_its_model(odd_dir, tmp_path):
     leftover = tmp_path / "predictions/_temporary/0"
     leftover.mkdir(parents=True)

@@ -8,6 +8,7 @@ from flowsieve.operators.examples import attack_examples
 from flowsieve.operators.sampling import sides
 from flowsieve.plans import detectors
 from flowsieve.schema import FEATURES
+from flowsieve.session import temporary_settings
 from tests.brute_force import clean_flows
 from tests.compare import rows_of
 from tests.made_up import INF, NAN, flow, frame, plain_flows
@@ -62,6 +63,16 @@ def test_detector_scores_exactly_the_test_side_and_well(spark, sample_dir, clean
         assert scores.reloaded_score.equals(scores.score)
 
 
+def test_the_same_flows_in_another_order_give_the_same_forest(spark, sample_dir):
+    flows = spark.read.parquet(f"{sample_dir}/flows.parquet")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        first, second = (
+            explain.ranked_features(models.train_random_forest(attack_examples(df), numTrees=3))
+            for df in (flows, flows.repartition(5))
+        )
+    assert first == second
+
+
 def test_tree_rules_route_the_training_rows_as_they_say(spark, sample_dir, train):
     reaching = {1: train}
     for rule in sorted(detectors.decision_tree_rules(spark, sample_dir).collect()):
