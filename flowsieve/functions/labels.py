@@ -21,3 +21,9 @@ def attack_label(raw_label: Column | str, normal: str = NORMAL_FAMILY) -> Column
 def class_name(label: Column) -> Column:
     """The display name of a binary label."""
     return F.when(label == 0, "Normal").when(label == 1, "Attack")
+
+
+def class_totals() -> list[Column]:
+    """Aggregates that count the ``attacks`` and the ``normals`` by the column ``label``."""
+    label = F.col("label")
+    return [F.count_if(label == 1).alias("attacks"), F.count_if(label == 0).alias("normals")]

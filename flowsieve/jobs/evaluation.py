@@ -8,23 +8,21 @@ from pyspark.sql import functions as F
 from flowsieve.functions.labels import class_name
 from flowsieve.functions.numbers import percent
 from flowsieve.operators import curves, metrics
-from flowsieve.runtime import materialize
 from flowsieve.sources import exports
-from flowsieve.sources.reports import write_divided, write_tables
+from flowsieve.sources.reports import write_divided, write_table, write_tables
 
 
 def evaluate(spark: SparkSession, predictions: str, output: str) -> DataFrame:
-    """Evaluate every detector in a Parquet log of predictions, reading the log once.
+    """Evaluate every detector in a Parquet log of predictions.
 
     Writes the tables ``metrics``, ``class_shares``, ``confusion`` and ``roc_points``.
     """
-    log, by = spark.read.parquet(predictions), ["detector"]
-    tally = materialize(
-        log.where(metrics.is_binary())
-        .groupBy(*by, "label", "prediction", curves.valid_score(log))
-        .count()
-    )
-    summary = curves.evaluate(tally, by, weight="count").select(
+    log, by = spark.read.parquet(predictions).where(metrics.is_binary()), ["detector"]
+    cells = write_table(metrics.confusion_matrix(log, by), f"{output}/confusion")
+    curve, areas = curves.roc_curve_and_auc(log, by)
+
+    scores = metrics.binary_metrics(cells, by, weight="n")
+    summary = scores.join(areas.select(*by, "auc"), by, "left").select(
         *by,
         "n",
         "n_normal",
@@ -34,17 +32,14 @@ def evaluate(spark: SparkSession, predictions: str, output: str) -> DataFrame:
         *metrics.HEADLINE_METRICS,
         "auc",
     )
-    class_sizes = tally.groupBy(*by, "label").agg(F.sum("count").alias("n"))
-    shares = {
-        "class_name": class_name(F.col("label")),
-        "pct": percent(F.col("n"), F.sum("n").over(Window.partitionBy(by))),
-    }
-    reports = {
-        "metrics": summary,
-        "class_shares": class_sizes.withColumns(shares),
-        "confusion": metrics.confusion_matrix(tally, by, weight="count"),
-        "roc_points": curves.roc_curve(tally, by, weight="count"),
-    }
+    class_sizes = cells.groupBy(*by, "label").agg(F.sum("n").alias("n"))
+    shares = class_sizes.withColumns(
+        {
+            "class_name": class_name(F.col("label")),
+            "pct": percent(F.col("n"), F.sum("n").over(Window.partitionBy(by))),
+        }
+    )
+    reports = {"metrics": summary, "class_shares": shares, "roc_points": curve}
     return write_tables(reports, output)["metrics"]
 
 

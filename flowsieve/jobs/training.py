@@ -107,9 +107,8 @@ def roc_report(spark: SparkSession, inputs: Sequence[str], output: str) -> DataF
     """
     train, test = sides(attack_examples(read_captures(spark, inputs)))
     model = models.train_random_forest(train, scale=True)
-    tally = materialize(models.score_examples(model, test).groupBy("label", "score").count())
-    area = curves.roc_auc(tally, weight="count").first()
-    curve = curves.roc_curve(tally, weight="count")
+    curve, areas = curves.roc_curve_and_auc(models.score_examples(model, test))
+    area = areas.first()
     if area.n_attack + area.n_normal == 0:
         curve = small_frame(spark, [(math.inf, 0, 0, None, None)], curve.schema.toDDL())
     constants = {

@@ -13,10 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.functions.labels import class_totals
 from flowsieve.functions.numbers import ratio_or_zero, total
 from flowsieve.functions.scores import as_array, attack_score
-from flowsieve.operators.metrics import is_binary, outcome_totals, row_weight, with_metrics
+from flowsieve.operators.metrics import is_binary, outcome_totals, with_metrics
 from flowsieve.operators.ordered import ranking_auc, running_totals
+from flowsieve.runtime import materialize
 
 
 def valid_score(predictions: DataFrame) -> Column:
@@ -34,23 +36,14 @@ def scored_rows(predictions: DataFrame) -> DataFrame:
     return scored.where(F.col("label").isin(0, 1) & F.col("score").isNotNull())
 
 
-def score_counts(
-    predictions: DataFrame, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
+def score_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The numbers of ``attacks`` and ``normals`` at each distinct ``score``."""
-    return (
-        scored_rows(predictions)
-        .groupBy(*by, "score")
-        .agg(
-            total(row_weight(weight), where=F.col("label") == 1).alias("attacks"),
-            total(row_weight(weight), where=F.col("label") == 0).alias("normals"),
-        )
-    )
+    return scored_rows(predictions).groupBy(*by, "score").agg(*class_totals())
 
 
-def _thresholds(predictions: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
+def _thresholds(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every distinct score as a threshold, with the rows it flags and the class sizes."""
-    counts = score_counts(predictions, by, weight)
+    counts = score_counts(predictions, by)
     walked = running_totals(counts, by, "score", ["attacks", "normals"], descending=True)
     return walked.withColumnsRenamed(
         {
@@ -70,18 +63,7 @@ def _rates() -> list[Column]:
     ]
 
 
-def roc_curve(
-    predictions: DataFrame,
-    by: Sequence[str] = (),
-    drop_intermediate: bool = True,
-    weight: str | None = None,
-) -> DataFrame:
-    """The ROC curve, ``(threshold, tp, fp, tpr, fpr)``, starting at an infinite threshold.
-
-    ``drop_intermediate`` leaves out a point that is reached and left by the same step, which
-    changes neither the shape nor the area. A rate is null if its class is absent.
-    """
-    points = _thresholds(predictions, by, weight)
+def _roc_points(points: DataFrame, by: Sequence[str], drop_intermediate: bool) -> DataFrame:
     is_highest = F.col("tp") + F.col("fp") == F.col("attacks") + F.col("normals")
     if drop_intermediate:
         same_step_follows = F.expr("attacks <=> attacks_next AND normals <=> normals_next")
@@ -94,12 +76,39 @@ def roc_curve(
     return curve.select(*by, "threshold", "tp", "fp", *_rates())
 
 
-def roc_auc(predictions: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def roc_curve(
+    predictions: DataFrame, by: Sequence[str] = (), drop_intermediate: bool = True
+) -> DataFrame:
+    """The ROC curve, ``(threshold, tp, fp, tpr, fpr)``, starting at an infinite threshold.
+
+    ``drop_intermediate`` leaves out a point that is reached and left by the same step, which
+    changes neither the shape nor the area. A rate is null if its class is absent.
+    """
+    return _roc_points(_thresholds(predictions, by), by, drop_intermediate)
+
+
+def roc_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The area under the ROC curve, null without both classes: ``(n_attack, n_normal, auc)``."""
-    areas = ranking_auc(score_counts(predictions, by, weight), by, ["score"])
+    areas = ranking_auc(score_counts(predictions, by), by, ["score"])
     return areas.withColumnsRenamed({"attacks": "n_attack", "normals": "n_normal"})
 
 
+def roc_curve_and_auc(
+    predictions: DataFrame, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`roc_curve` and :func:`roc_auc` for the price of ordering the scores once."""
+    points = materialize(_thresholds(predictions, by))
+    # Pair counts outgrow a bigint at a few billion rows.
+    attacks, normals = F.col("attacks"), F.col("normals").cast("double")
+    wins = F.sum(normals * (F.col("tp") - attacks / 2))
+    areas = points.groupBy(*by).agg(
+        total("attacks").alias("n_attack"),
+        total("normals").alias("n_normal"),
+        F.try_divide(wins, F.sum(attacks) * F.sum(normals)).alias("auc"),
+    )
+    return _roc_points(points, by, drop_intermediate=True), areas
+
+
 def precision_recall_curve(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall and F1 of the attack class at every threshold."""
     tp, fp, n_attack = F.col("tp"), F.col("fp"), F.col("n_attack")
@@ -136,9 +145,7 @@ def false_alarm_thresholds(
     return chosen.select(*by, "budget_per_mille", "threshold", "tp", "fp", *_rates())
 
 
-def evaluate(
-    predictions: DataFrame, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
+def evaluate(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Confusion cells, headline metrics and ``auc`` from one scan.
 
     ``n_rows`` counts all rows of a group and ``n`` those with a binary label and prediction. Only
@@ -146,7 +153,7 @@ def evaluate(
     """
     counts = predictions.groupBy(
         *by, F.when(is_binary(), valid_score(predictions)).alias("score")
-    ).agg(total(row_weight(weight)).alias("n_rows"), *outcome_totals(weight))
+    ).agg(F.count("*").alias("n_rows"), *outcome_totals())
     is_ranked = F.col("score").isNotNull().cast("int")
     ranked = counts.withColumns(
         {

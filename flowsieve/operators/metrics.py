@@ -2,7 +2,7 @@
 
 Every operator takes a table with ``label`` and ``prediction`` and gives its result per group of
 the columns ``by``. All reduce to counts before the shuffle, so the size of a group is immaterial.
-``weight`` names a column that says how many rows each row stands for.
+A ``weight`` names a column that says how many rows each row stands for.
 """
 
 from __future__ import annotations
@@ -20,25 +20,18 @@ OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 HEADLINE_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
 
 
-def row_weight(weight: str | None) -> Column:
-    """How many rows a row stands for: the named column, or 1."""
-    return F.lit(1) if weight is None else F.col(weight)
-
-
 def is_binary() -> Column:
     """True for a row whose label and prediction are each 0 or 1."""
     return F.col("label").isin(0, 1) & F.col("prediction").isin(0, 1)
 
 
-def confusion_matrix(
-    predictions: DataFrame, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
+def confusion_matrix(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count each pair of actual and predicted class that occurs: ``(label, prediction, n)``.
 
     Any number of classes is fine, and one that is only ever predicted still appears.
     """
     judged = predictions.dropna(subset=["label", "prediction"])
-    return judged.groupBy(*by, "label", "prediction").agg(F.sum(row_weight(weight)).alias("n"))
+    return judged.groupBy(*by, "label", "prediction").agg(F.count("*").alias("n"))
 
 
 def _class_scores(hits: Column, predicted: Column, support: Column) -> dict[str, Column]:
@@ -49,16 +42,14 @@ def _class_scores(hits: Column, predicted: Column, support: Column) -> dict[str,
     }
 
 
-def class_metrics(
-    predictions: DataFrame, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
+def class_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support of each ``class`` that occurs as label or prediction.
 
     Classes may be numbers or names; they get the type of ``label``.
     """
     label, prediction, own = F.col("label"), F.col("prediction"), F.col("class")
     classes = F.array(label, prediction.try_cast(predictions.schema["label"].dataType))
-    cells = confusion_matrix(predictions, by, weight).withColumn(
+    cells = confusion_matrix(predictions, by).withColumn(
         "class", F.explode(F.array_distinct(F.array_compact(classes)))
     )
     support = total("n", where=label == own)
@@ -105,12 +96,10 @@ def weighted_f1(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return headline_metrics(predictions, by).select(*by, "weighted_f1")
 
 
-def classification_report(
-    predictions: DataFrame, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
+def classification_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per class, then 'accuracy' (given under ``f1``), 'macro avg' and 'weighted avg'."""
     summaries = (F.lit(name) for name in ("accuracy", "macro avg", "weighted avg"))
-    contributions = class_metrics(predictions, by, weight).withColumn(
+    contributions = class_metrics(predictions, by).withColumn(
         "row_name", F.explode(F.array(F.col("class").cast("string"), *summaries))
     )
     is_accuracy = F.col("row_name") == "accuracy"
@@ -131,8 +120,9 @@ def classification_report(
 def outcome_totals(weight: str | None = None) -> list[Column]:
     """Aggregates that count ``tn``, ``fp``, ``fn`` and ``tp``."""
     label, prediction = F.col("label"), F.col("prediction")
+    n = F.lit(1) if weight is None else F.col(weight)
     return [
-        total(row_weight(weight), where=(label == actual) & (prediction == called)).alias(name)
+        total(n, where=(label == actual) & (prediction == called)).alias(name)
         for name, (actual, called) in OUTCOMES.items()
     ]
 

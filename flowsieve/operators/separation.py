@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.functions.labels import class_totals
 from flowsieve.functions.numbers import ratio_or_zero, total
 from flowsieve.functions.rows import quote
 from flowsieve.operators.features import feature_name, feature_values
@@ -49,11 +50,6 @@ def _walk_ranges(
     return running_totals(distinct, by, "value", amounts).join(ranges, list(by))
 
 
-def _class_counts() -> list[Column]:
-    label = F.col("label")
-    return [F.count_if(label == 1).alias("attacks"), F.count_if(label == 0).alias("normals")]
-
-
 def _moments_and_middle(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's moments, the range that holds its middle values, and ``n_below`` that range."""
     n, group = F.col("n"), Window.partitionBy(*by)
@@ -104,7 +100,7 @@ def single_feature_auc(labelled: DataFrame) -> DataFrame:
     )
     counts = (
         values.groupBy("slot", "value", stored_value.alias("stored_value"))
-        .agg(*_class_counts())
+        .agg(*class_totals())
         .withColumn("n_values", F.col("value").isNotNull().cast("int"))
     )
     auc = F.col("auc")
@@ -128,7 +124,7 @@ def _promising_ranges(values: DataFrame) -> DataFrame:
     that takes all of its attacks and none of its normal rows, or the reverse.
     """
     feature = Window.partitionBy("slot")
-    buckets = _histogram(values, ["slot"], *_class_counts()).withColumns(
+    buckets = _histogram(values, ["slot"], *class_totals()).withColumns(
         {
             "attacks_so_far": F.sum("attacks").over(feature.orderBy("bucket")),
             "normals_so_far": F.sum("normals").over(feature.orderBy("bucket")),
@@ -160,7 +156,7 @@ def best_feature_thresholds(labelled: DataFrame) -> DataFrame:
     """
     features = feature_columns(labelled)
     values = _stored_values(labelled, features)
-    walked = _walk_ranges(values, _promising_ranges(values), ["slot"], *_class_counts())
+    walked = _walk_ranges(values, _promising_ranges(values), ["slot"], *class_totals())
     attacks = F.col("attacks_below") + F.col("attacks_so_far")
     normals = F.col("normals_below") + F.col("normals_so_far")
     cut = F.struct(

@@ -29,6 +29,10 @@ def test_roc_of_a_worked_example_with_a_tie(spark):
     assert_same_rows(whole.select(*columns), [*corners, (0.8, 2, 0)])
     assert_same_rows(curves.roc_auc(df), [(5, 3, 5 / 6)])
 
+    curve, area = curves.roc_curve_and_auc(df)
+    assert_same_rows(curve.select(*columns), corners)
+    assert_same_rows(area, [(5, 3, 5 / 6)])
+
 
 def test_roc_area_equals_pair_counting_spark_ml_and_the_trapezoids(spark):
     chance = random.Random(5)
@@ -44,9 +48,9 @@ def test_roc_area_equals_pair_counting_spark_ml_and_the_trapezoids(spark):
 
 def test_roc_area_survives_more_pairs_than_a_bigint_holds(spark):
     many = 4 * 10**12
-    tally = [(1, 0.9, 3 * many), (1, 0.1, many), (0, 0.5, many)]
-    df = small_frame(spark, tally, "label int, score double, n bigint")
-    assert_same_rows(curves.roc_auc(df, weight="n"), [(4 * many, many, 0.75)])
+    tally = [(0.9, 3 * many, 0), (0.5, 0, many), (0.1, many, 0)]
+    counts = small_frame(spark, tally, "score double, attacks bigint, normals bigint")
+    assert_same_rows(ordered.ranking_auc(counts, [], ["score"]), [(4 * many, many, 0.75)])
 
 
 @pytest.mark.parametrize("descending", [False, True])
