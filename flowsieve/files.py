@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 from bisect import bisect_left
 from collections.abc import Callable
@@ -10,9 +11,6 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# What Spark leaves in the folder of a table or a model, also when it is stopped midway.
-_WRITTEN_BY_SPARK = "{part-*,*=*,_*,.*.crc,.spark-staging-*,metadata,stages}"
-
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
@@ -20,6 +18,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The one absolute spelling of a path, with its scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def escape_glob(path: str) -> str:
     """Protect a listed file name from Spark's readers, which take every path as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -63,13 +67,19 @@ def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
     return bisect_left(range(limit - 1), True, lo=limit // 2, key=is_absent)
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to let a write replace anything but a table or model, as a mistyped path would."""
-    if not exists(spark, path):
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Make sure that a write to ``path`` replaces nothing but this library's own earlier output.
+
+    The first write needs the path to be unused, and leaves a hidden mark beside it.
+    """
+    parent, name = posixpath.split(full_path(spark, path))
+    file_system, location = locate(spark, path)
+    _, mark = locate(spark, f"{parent}/.{name}.flowsieve")
+    if file_system.exists(mark):
         return
-    n_foreign = count_matches(spark, path, "*") - count_matches(spark, path, _WRITTEN_BY_SPARK)
-    if n_foreign or not is_folder(spark, path):
-        raise FileExistsError(f"{path} holds something other than an earlier output")
+    if file_system.exists(location) and len(file_system.listStatus(location)) > 0:
+        raise FileExistsError(f"{path} is not an earlier output of flowsieve and stays as it is")
+    file_system.createNewFile(mark)
 
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:

@@ -16,7 +16,7 @@ from flowsieve.operators.conform import to_storage_layout
 from flowsieve.operators.examples import attack_examples
 from flowsieve.operators.sampling import sides
 from flowsieve.runtime import materialize
-from flowsieve.sources.captures import read_captures
+from flowsieve.sources.captures import capture_files, read_captures
 from flowsieve.sources.keyed_table import KeyedTable
 from flowsieve.sources.reports import write_divided, write_tables
 
@@ -76,21 +76,23 @@ def merge_captures(spark: SparkSession, inputs: Sequence[str], output: str) -> D
     """Add newly arrived captures to the stored table ``clean_flows``, one load for each input.
 
     New flows are inserted. Known ones get their ``n_copies`` raised and keep their smallest id and
-    their ``first_source``. Only those rows are written, and the stored features are not read. A
-    load is known by its file or folder name, and one that was applied before changes nothing.
+    their ``first_source``, the name of the input that first had them. Only those rows are written,
+    and the stored features are not read. Each file is applied once, however often it is named, so
+    the job can be pointed at the same growing folder every time.
     """
     table = KeyedTable(spark, f"{output}/clean_flows", key=["fingerprint"])
     for capture in inputs:
-        load = posixpath.basename(capture.rstrip("/")).removesuffix(".parquet")
-        if load in table.notes():
-            _log.warning("skipping %s: a load named %r was applied before", capture, load)
+        new_files = sorted(set(capture_files(spark, capture)) - set(table.notes()))
+        _log.info("%s has %d new files", capture, len(new_files))
+        if not new_files:
             continue
-        flows = cleaning.clean_flows(to_storage_layout(read_captures(spark, [capture])))
+        load = posixpath.basename(capture.rstrip("/")).removesuffix(".parquet")
+        flows = cleaning.clean_flows(to_storage_layout(read_captures(spark, new_files)))
         identity = fingerprint(flows, cleaning.identity_columns(flows))
         incoming = flows.withColumns({"fingerprint": identity, "first_source": F.lit(load)})
         version = table.version() + 1
         if version > 0:
             incoming = materialize(incoming)
             incoming = _add_to_known(incoming, table.lookup(incoming))
-        table.upsert(incoming, version, note=load)
+        table.upsert(incoming, version, notes=new_files)
     return table.read().drop("fingerprint")

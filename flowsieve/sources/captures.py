@@ -40,7 +40,7 @@ def capture_files(spark: SparkSession, path: str) -> list[str]:
     As everywhere in Spark, names that start with a dot or an underscore are hidden.
     """
     if not files.is_folder(spark, path):
-        return [path]
+        return [files.full_path(spark, path)]
     listed = files.list_files(spark, path, ".parquet")
     visible = [name for name in listed if not posixpath.basename(name).startswith((".", "_"))]
     if not visible:

@@ -56,17 +56,17 @@ class KeyedTable:
         found = self._scan(manifest, manifest["folders"]).join(keys, self._key, "left_semi")
         return self._current(found).drop("_version")
 
-    def upsert(self, rows: DataFrame, version: int, note: str | None = None) -> bool:
+    def upsert(self, rows: DataFrame, version: int, notes: Sequence[str] = ()) -> bool:
         """Insert or replace rows with distinct keys, and say whether that made a new version.
 
-        A version that the table already has is left alone. Pass a stream's batch id, and a batch
-        that is replayed after a restart counts exactly once.
+        Repeating the newest version does nothing. Pass a stream's batch id, and a batch that is
+        replayed after a restart counts exactly once, while a stream that lost its progress fails.
         """
         newest = self.version()
-        if version <= newest:
+        if version == newest:
             return False
-        if version > newest + 1:
-            raise ValueError(f"{self._path} is at version {newest} and cannot skip to {version}")
+        if version != newest + 1:
+            raise ValueError(f"{self._path} is at version {newest} and cannot take {version}")
 
         rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
         manifest = {"schema": rows.schema.jsonValue(), **self._manifest()}
@@ -83,8 +83,7 @@ class KeyedTable:
             folders[-_FOLD:] = [self._write(folded, version)]
             n_changes //= _FOLD
 
-        if note is not None:
-            manifest["notes"].append(note)
+        manifest["notes"].extend(notes)
         files.publish_text(self._spark, self._manifest_path(version), json.dumps(manifest))
         return True
 

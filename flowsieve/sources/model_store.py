@@ -14,7 +14,7 @@ class IncompleteModelError(ValueError):
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Save a detector in place of any earlier one."""
-    files.check_replaceable(SparkSession.active(), path)
+    files.claim_output(SparkSession.active(), path)
     model.write().overwrite().save(path)
 
 

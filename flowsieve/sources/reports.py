@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -13,9 +15,18 @@ from flowsieve.runtime import map_concurrently
 _log = logging.getLogger(__name__)
 
 
+def _refuse_own_input(df: DataFrame, path: str) -> None:
+    spark = df.sparkSession
+    target = f"{files.full_path(spark, path)}/"
+    for folder in {posixpath.dirname(unquote(name)) for name in df.inputFiles()}:
+        if f"{files.full_path(spark, folder)}/".startswith(target):
+            raise ValueError(f"writing {path} would replace the input in {folder}")
+
+
 def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces all of an earlier output at ``path``, and nothing else."""
-    files.check_replaceable(df.sparkSession, path)
+    _refuse_own_input(df, path)
+    files.claim_output(df.sparkSession, path)
     _log.info("writing %s", path)
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 

@@ -28,7 +28,8 @@ def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that appear in ``folder``, oldest first."""
-    reader = spark.readStream.schema(schema)
+    # By default, Spark ignores a file that was written a week before the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder, pathGlobFilter="*.parquet")

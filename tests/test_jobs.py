@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from flowsieve import cli
 from flowsieve.jobs.preparation import merge_captures
@@ -13,6 +14,7 @@ from flowsieve.plans import captures_sql
 from flowsieve.plans.shared_sql import ALL_CAPTURES, IS_FINITE
 from flowsieve.plans.tables import CAPTURE_TABLES
 from flowsieve.schema import FEATURES, FLOW_SCHEMA
+from flowsieve.sources.exports import write_predictions
 from flowsieve.sources.keyed_table import KeyedTable
 from tests import made_up
 from tests.brute_force import clean_flows, pairwise_auc
@@ -102,9 +104,15 @@ def test_flows_without_ids_or_labels_can_be_scored_whole(trained, tmp_path):
     assert scored[bare.column_names].equals(bare.to_pandas())
 
 
-def test_a_quick_trial_reruns_after_a_stop_and_bad_input_spares_its_model(odd_dir, tmp_path):
+def test_a_quick_trial_reruns_after_a_stop_and_bad_input_spares_its_model(spark, odd_dir, tmp_path):
+    doomed = spark.range(1).selectExpr(
+        "int(raise_error('stop')) AS label", "1D AS prediction", "array(1D) AS probability"
+    )
+    with pytest.raises(PySparkException, match="stop"):
+        write_predictions(doomed, f"{tmp_path}/predictions")
+    # A process that is killed does not even get to clear up.
     leftover = tmp_path / "predictions/_temporary/0"
-    leftover.mkdir(parents=True)
+    leftover.mkdir(parents=True, exist_ok=True)
     caps = ("--max-train-rows", 100, "--max-test-rows", 20)
     run("train", "--inputs", *captures(odd_dir), "--output", tmp_path, *caps)
     summary = pd.read_parquet(tmp_path / "summary").iloc[0]
@@ -176,6 +184,14 @@ def test_merge_takes_captures_of_any_layout_without_ids(spark, tmp_path):
     assert_same_rows(table.select("flow_iat_mean", "first_source", "n_copies"), expected)
 
 
+def test_merge_applies_each_file_once_whatever_its_name(spark, tmp_path):
+    one_flow = made_up.table([made_up.flow(1)])
+    for n_copies, (day, name) in enumerate([("mon", "a"), ("tue", "a"), ("mon", "b")], start=1):
+        folder = made_up.write_tables({name: one_flow}, tmp_path / day)
+        table = merge_captures(spark, [folder, f"{folder}/./{name}.parquet"], str(tmp_path))
+        assert rows_of(table, "first_source", "n_copies") == [("mon", n_copies)]
+
+
 def test_evaluation_job_writes_tables_that_agree(odd_dir, tmp_path):
     run("evaluate", "--predictions", f"{odd_dir}/detector_scores.parquet", "--output", tmp_path)
     metrics = pd.read_parquet(tmp_path / "metrics").set_index("detector")

@@ -90,18 +90,24 @@ def test_every_export_file_has_the_header_and_a_rerun_replaces_it(spark, tmp_pat
     columns = ("1 AS label", "1D AS prediction", "array(0.0008D, 0.9992D) AS probability")
     for n_files in (3, 2):
         predictions = spark.range(0, n_files, numPartitions=n_files).selectExpr(*columns)
-        exports.write_predictions(predictions, str(tmp_path))
+        exports.write_predictions(predictions, f"{tmp_path}/export")
     expected = 'label,prediction,probability_str\n1,1.0,"[8.0E-4,0.9992]"\n'
-    assert [file.read_text() for file in tmp_path.glob("*.csv")] == [expected] * 2
+    assert [file.read_text() for file in tmp_path.glob("export/*.csv")] == [expected] * 2
 
 
-def test_a_write_never_replaces_other_files(spark, tmp_path):
+def test_a_write_replaces_neither_foreign_files_nor_its_own_input(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    for path in (tmp_path, tmp_path / "notes.txt"):
+    spark.range(3).write.parquet(f"{tmp_path}/foreign")
+    for path in (tmp_path, tmp_path / "notes.txt", tmp_path / "foreign"):
         with pytest.raises(FileExistsError):
             reports.write_table(spark.range(1), str(path))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
+    own = reports.write_table(spark.read.parquet(f"{tmp_path}/foreign"), f"{tmp_path}/own copy")
+    with pytest.raises(ValueError, match="would replace the input"):
+        reports.write_table(own, f"{tmp_path}/own copy/")
+    assert own.count() == 3
+
 
 def test_saving_replaces_a_model_and_metadata_alone_is_refused(spark, tmp_path):
     flows, folder = frame(spark, plain_flows(range(60))), str(tmp_path / "model")
@@ -150,7 +156,8 @@ def test_a_change_that_fails_midway_leaves_the_table_as_it_was(spark, tmp_path):
         table.upsert(rows.withColumn("v", F.expr("if(id < 3, 2, raise_error('stop'))")), 1)
     with pytest.raises(ValueError, match="differ"):
         table.upsert(rows.drop("v"), 1)
-    with pytest.raises(ValueError, match="cannot skip"):
-        table.upsert(rows, 2)
     assert_same_rows(table.read(), rows_of(rows))
     assert table.upsert(rows, 1)
+    for out_of_turn in (0, 3):
+        with pytest.raises(ValueError, match="cannot take"):
+            table.upsert(rows, out_of_turn)
