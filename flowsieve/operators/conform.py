@@ -51,7 +51,7 @@ def _cast_sql(name: str, source: str, target: str) -> str:
     column = quote(name)
     if source == target:
         return column
-    if source.startswith(_NUMBER_TYPES) and _common_type(name, {source, target}) == target:
+    if source.startswith(_NUMBER_TYPES) and common_type(name, {source, target}) == target:
         return f"CAST({column} AS {target}) AS {column}"
     narrowed = f"try_cast({column} AS {target})"
     complaint = f"concat({column}, {f' in column {name} does not fit {target}'!r})"
@@ -92,7 +92,8 @@ def _conform(flows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return flows.selectExpr(*(_cast_sql(name, stored[name], types[name]) for name in types))
 
 
-def _common_type(name: str, types: set[str]) -> str:
+def common_type(name: str, types: set[str]) -> str:
+    """The type in which a column that is stored as each of ``types`` is united."""
     if len(types) == 1:
         return next(iter(types))
     if types.issubset(_WHOLE_TYPES):
@@ -128,5 +129,5 @@ def union_flows(
         types = _types_of(schema)
     else:
         stored = [dict(table.dtypes) for table in tables.values()]
-        types = {name: _common_type(name, {layout[name] for layout in stored}) for name in names}
+        types = {name: common_type(name, {layout[name] for layout in stored}) for name in names}
     return reduce(DataFrame.union, (_conform(table, types) for table in tables.values()))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.operators.conform import union_flows
 from flowsieve.schema import FLOW_SCHEMA
 from flowsieve.session import tune_for_wide_rows
+from flowsieve.sources.captures import read_captures
 
 CAPTURE_TABLES = ("flows", "flows_narrow", "syn_flows")
 
@@ -31,4 +31,4 @@ class DataFolder:
 
     def all_captures(self) -> DataFrame:
         """The three labelled tables as one, in the standard flow layout."""
-        return union_flows({name: self.read(name) for name in CAPTURE_TABLES}, FLOW_SCHEMA)
+        return read_captures(self._spark, self.paths(*CAPTURE_TABLES), FLOW_SCHEMA)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 import posixpath
 import re
+import urllib.parse
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from hashlib import sha256
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -18,12 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsieve import files
-from flowsieve.operators.conform import cast_columns, ensure_flow_id, standardize_names, union_flows
+from flowsieve.functions.rows import quote
+from flowsieve.operators.conform import (
+    cast_columns,
+    common_type,
+    ensure_flow_id,
+    standardize_names,
+    union_flows,
+)
 from flowsieve.runtime import map_concurrently, small_frame
 
 # The two counters whose width exporters are known to vary, and the types they always get.
 PINNED_TYPES = {"fwd_header_length": "bigint", "fwd_act_data_packets": "int"}
 
+# Spark reads these as any wider number type. A bigint needs a cast to become a double.
+_WIDENED_ON_READ = ("tinyint", "smallint", "int", "float")
+
 # Up to this many files are opened one by one, which is quicker than starting Python workers.
 _FEW_FILES = 16
 _FOOTERS_PER_TASK = 200
@@ -58,7 +68,7 @@ def _layout_digests(spark: SparkSession, paths: Sequence[str]) -> list[str]:
             folder, name = posixpath.split(path)
             try:
                 if folder not in folders:
-                    uri = quote(re.sub(r"^s3[an]:", "s3:", folder), safe="/:@")
+                    uri = urllib.parse.quote(re.sub(r"^s3[an]:", "s3:", folder), safe="/:@")
                     folders[folder] = FileSystem.from_uri(uri)
                 file_system, inner = folders[folder]
                 schema = read_schema(f"{inner}/{name}", filesystem=file_system)
@@ -77,21 +87,38 @@ def _layout_digests(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return [layout_of[path] for path in paths]
 
 
-def _scan_each_layout(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
-    """One scan for all the files that share a schema, under the name of the first."""
+def _widened(layouts: Sequence[Mapping[str, str]]) -> list[str]:
+    """The schema to read each layout with, as alike as the Parquet reader can make them."""
+    stored = defaultdict(set)
+    for layout in layouts:
+        for heading, data_type in layout.items():
+            stored[heading].add(data_type)
+
+    def column(heading: str, data_type: str) -> str:
+        widest = common_type(heading, stored[heading])
+        return f"{quote(heading)} {widest if data_type in _WIDENED_ON_READ else data_type}"
+
+    return [
+        ", ".join(column(heading, layout[heading]) for heading in stored if heading in layout)
+        for layout in layouts
+    ]
+
+
+def _fewest_scans(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
+    """One scan for all the files that one schema can read, under the name of the first."""
 
-    def schema_of(path: str) -> StructType:
-        return spark.read.parquet(files.escape_glob(path)).schema
+    def layout_of(path: str) -> dict[str, str]:
+        return dict(spark.read.parquet(files.escape_glob(path)).dtypes)
 
     digests = paths if len(paths) <= _FEW_FILES else _layout_digests(spark, paths)
     samples = dict(zip(digests, paths))
-    schemas = dict(zip(samples, map_concurrently(spark, schema_of, samples.values())))
+    schemas = dict(zip(samples, _widened(map_concurrently(spark, layout_of, samples.values()))))
     groups = defaultdict(list)
     for path, digest in zip(paths, digests):
         groups[schemas[digest]].append(path)
     return {
-        group[0]: spark.read.schema(layout).parquet(*map(files.escape_glob, group))
-        for layout, group in groups.items()
+        group[0]: spark.read.schema(schema).parquet(*map(files.escape_glob, group))
+        for schema, group in groups.items()
     }
 
 
@@ -104,11 +131,11 @@ def read_captures(
     """Read capture files, and flat folders of them, as one table.
 
     Columns match by standardised name and take their widest type, or that in ``schema``. A file
-    with other columns than the rest is an error that names it. The plan has one scan per distinct
-    layout, however many files there are. ``with_source`` adds each row's ``source_file``.
+    with other columns than the rest is an error that names it. Files that differ only in order and
+    width mostly share one scan. ``with_source`` adds each row's ``source_file``.
     """
     found = [name for path in paths for name in capture_files(spark, path)]
-    scans = _scan_each_layout(spark, found)
+    scans = _fewest_scans(spark, found)
     if with_source:
         source = F.col("_metadata.file_path")
         scans = {name: scan.withColumn("source_file", source) for name, scan in scans.items()}

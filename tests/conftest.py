@@ -47,6 +47,18 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tables, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """The supplied tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """The supplied, the odd and the empty tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
 def many_partitions(spark):
     """Keep even a small shuffle spread over all partitions, as a large one would be."""

@@ -20,6 +20,7 @@ NAN, INF = math.nan, math.inf
 START = datetime(2025, 3, 3, tzinfo=timezone.utc)
 
 _TELLING = [name for name in schema.FEATURES if "_count" in name or "_length_" in name]
+_TELLING_OF_UDP = [name for name in schema.FEATURES if name.startswith(("subflow_", "bwd_gap_"))]
 _ODD_LABELS = (
     "BENIGN", " benign ", "\tBenign", "Benign\xa0", "benign\n", "", "   ", "syn", " Syn ",
     "ÜBERFLUT", "überflut", "洪水", "other", "Syn,UDP", "see ticket " * 400, None,
@@ -45,9 +46,11 @@ def measurements(seed: int, attack: bool = True) -> dict:
 
 
 def flow(flow_id: int, raw_label: str | None = "Syn", like: int | None = None, **changes) -> dict:
-    """A labelled flow. Flows of one class that are ``like`` the same id have equal features."""
+    """A labelled flow. Flows of one kind that are ``like`` the same id have equal features."""
     attack = (raw_label or "").strip(" ").lower() != "benign"
     features = measurements(flow_id if like is None else like, attack)
+    if raw_label == "UDP":
+        features.update(dict.fromkeys(_TELLING_OF_UDP, 9), protocol=17)
     ids = {"flow_id": flow_id, "capture_id": flow_id % 7 - 1}
     return {**ids, **features, "raw_label": raw_label, **changes}
 
@@ -144,7 +147,7 @@ def _captures() -> dict[str, pa.Table]:
     ]
     flows = table([*plain_flows(range(240)), *flood, *_faulty_flows(300), *extremes])
     narrow = table([*plain_flows(range(220, 280)), *_faulty_flows(400), flow(-9, like=4)])
-    syn = table([*plain_flows(range(500, 600)), *plain_flows(range(9)), *_faulty_flows(700)])
+    syn = table([*plain_flows(range(3000, 4100)), *plain_flows(range(9)), *_faulty_flows(700)])
     features = list(schema.FEATURES)
     return {
         "flows": flows,

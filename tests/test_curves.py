@@ -68,11 +68,9 @@ def test_running_totals_carry_across_slices(spark, descending):
     assert_same_rows(walked.select("g", "k", "x", "x_so_far", "x_total", "x_next"), expected)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
-def test_calibration_reaches_the_maximum_likelihood(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    detectors = scores_by_detector(data_dir)
-    fits = evaluation.calibrate_detector_scores(spark, data_dir).collect()
+def test_calibration_reaches_the_maximum_likelihood(spark, any_dir):
+    detectors = scores_by_detector(any_dir)
+    fits = evaluation.calibrate_detector_scores(spark, any_dir).collect()
     assert sorted(fit.detector for fit in fits) == sorted(detectors)
     for fit in fits:
         labels, scores = detectors[fit.detector]

@@ -32,17 +32,17 @@ def captures(data_dir):
 
 
 @pytest.fixture(scope="module")
-def trained(spark, sample_dir, tmp_path_factory):
+def trained(spark, data_dir, tmp_path_factory):
     output = tmp_path_factory.mktemp("trained")
-    run("train", "--inputs", *captures(sample_dir), "--output", output)
+    run("train", "--inputs", *captures(data_dir), "--output", output)
     return output
 
 
-def test_main_job_counts_its_rows_and_detects_well(sample_dir, trained):
+def test_main_job_counts_its_rows_and_detects_well(data_dir, trained):
     summary = pd.read_parquet(trained / "summary").iloc[0]
-    clean = clean_flows(sample_dir, ALL_CAPTURES)
+    clean = clean_flows(data_dir, ALL_CAPTURES)
     test = clean[clean.side == "test"]
-    [(n_loaded,)] = ask(f"SELECT count(*) FROM {ALL_CAPTURES}", sample_dir)
+    [(n_loaded,)] = ask(f"SELECT count(*) FROM {ALL_CAPTURES}", data_dir)
     counts = [n_loaded, len(clean), len(clean) - len(test), len(test), test.label.sum()]
     assert list(summary[:5]) == counts
     assert summary.accuracy > 0.93
@@ -126,10 +126,10 @@ def test_a_quick_trial_reruns_after_a_stop_and_bad_input_spares_its_model(spark,
     assert sorted((tmp_path / "model").rglob("*")) == model_files
 
 
-def test_roc_job_covers_the_whole_test_side(sample_dir, tmp_path):
-    run("roc", "--inputs", *captures(sample_dir), "--output", tmp_path)
+def test_roc_job_covers_the_whole_test_side(data_dir, tmp_path):
+    run("roc", "--inputs", *captures(data_dir), "--output", tmp_path)
     curve = pd.read_parquet(tmp_path / "roc").sort_values("threshold", ascending=False)
-    clean = clean_flows(sample_dir, ALL_CAPTURES)
+    clean = clean_flows(data_dir, ALL_CAPTURES)
     n_normal, n_attack = np.bincount(clean.label[clean.side == "test"])
     first, last = curve.iloc[0], curve.iloc[-1]
     assert (first.threshold, first.tp, first.fp) == (np.inf, 0, 0)

@@ -22,8 +22,8 @@ TRAINERS = (
 
 
 @pytest.fixture(scope="module")
-def clean(sample_dir):
-    return clean_flows(sample_dir)
+def clean(data_dir):
+    return clean_flows(data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -32,8 +32,8 @@ def train(clean):
 
 
 @pytest.fixture(scope="module")
-def examples(spark, sample_dir):
-    return attack_examples(spark.read.parquet(f"{sample_dir}/flows.parquet"))
+def examples(spark, data_dir):
+    return attack_examples(spark.read.parquet(f"{data_dir}/flows.parquet"))
 
 
 def constant_features(flows):
@@ -53,8 +53,8 @@ def log_loss(labels, log_odds):
         detectors.train_and_save_forest,
     ],
 )
-def test_detector_scores_exactly_the_test_side_and_well(spark, sample_dir, clean, query):
-    scores = query(spark, sample_dir).toPandas().set_index("flow_id", verify_integrity=True)
+def test_detector_scores_exactly_the_test_side_and_well(spark, data_dir, clean, query):
+    scores = query(spark, data_dir).toPandas().set_index("flow_id", verify_integrity=True)
     assert scores.label.to_dict() == clean[clean.side == "test"].label.to_dict()
     assert scores.score.between(0, 1).all()
     assert (scores.prediction == (scores.score > 0.5)).all()
@@ -73,9 +73,9 @@ def test_the_same_flows_in_another_order_give_the_same_forest(spark, sample_dir)
     assert first == second
 
 
-def test_tree_rules_route_the_training_rows_as_they_say(spark, sample_dir, train):
+def test_tree_rules_route_the_training_rows_as_they_say(spark, data_dir, train):
     reaching = {1: train}
-    for rule in sorted(detectors.decision_tree_rules(spark, sample_dir).collect()):
+    for rule in sorted(detectors.decision_tree_rules(spark, data_dir).collect()):
         rows = reaching.pop(rule.node)
         assert (rule.n, rule.n_attack) == (len(rows), rows.label.sum())
         assert rule.prediction == (rows.label.mean() > 0.5) and rule.node < 64
@@ -95,8 +95,8 @@ def test_rules_of_a_scaled_tree_are_in_the_features_own_units(spark):
     ]
 
 
-def test_logistic_coefficients_give_the_loss_they_report(spark, sample_dir, train):
-    terms = detectors.logistic_coefficients(spark, sample_dir).toPandas().set_index("term")
+def test_logistic_coefficients_give_the_loss_they_report(spark, data_dir, train):
+    terms = detectors.logistic_coefficients(spark, data_dir).toPandas().set_index("term")
     weights, fit = terms.coefficient, terms.loc["intercept"]
     log_odds = train[list(FEATURES)] @ weights.drop("intercept") + weights.intercept
     base_rate = train.label.mean()
@@ -106,8 +106,8 @@ def test_logistic_coefficients_give_the_loss_they_report(spark, sample_dir, trai
     assert (weights[constant_features(train)] == 0).all()
 
 
-def test_importances_are_ranked_shares_and_pick_useful_features(spark, sample_dir, train, examples):
-    ranking = detectors.feature_importance(spark, sample_dir)
+def test_importances_are_ranked_shares_and_pick_useful_features(spark, data_dir, train, examples):
+    ranking = detectors.feature_importance(spark, data_dir)
     table = ranking.toPandas().sort_values(["importance", "feature"], ascending=[False, True])
     assert list(table.place) == list(range(1, 78))
     assert table.importance.min() >= 0 and table.importance.sum() == pytest.approx(1)

@@ -17,13 +17,12 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
-def comparisons(spark, request, many_partitions):
+@pytest.fixture(scope="module")
+def comparisons(spark, any_dir, many_partitions):
     """The comparisons on one folder, run side by side since each leaves most cores idle."""
-    data_dir = request.getfixturevalue(request.param)
 
     def compare(name):
-        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+        assert_matches_sql(QUERIES[name](spark, any_dir), STATEMENTS[name], any_dir)
 
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(compare, name) for name in STATEMENTS}

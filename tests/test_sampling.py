@@ -51,9 +51,7 @@ def test_impossible_shares_are_refused(flows):
         sampling.sample_flows(flows, 1.5)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_split_without_key_keeps_equal_flows_together(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_split_without_key_keeps_equal_flows_together(spark, data_dir):
     split = rows_of(captures.split_without_key(spark, data_dir))
     side_of = dict(split)
     twins = ask(f"SELECT list(flow_id) FROM syn_flows GROUP BY {FEATURE_LIST}", data_dir)

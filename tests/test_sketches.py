@@ -12,11 +12,6 @@ from tests.brute_force import clean_flows, pairwise_auc, scores_by_detector
 from tests.compare import ask, rows_of
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def finite_values(data_dir):
     sql = f"SELECT feature, list(value) FROM {values_of('flows')} WHERE isfinite(value) GROUP BY 1"
     return {feature: np.sort(values) for feature, values in ask(sql, data_dir)}
@@ -45,14 +40,14 @@ def assert_grid_follows_curve(grid, labels, scores):
         assert low - 0.002 <= rate <= high + 0.002
 
 
-def test_feature_quantiles(spark, data_dir):
-    cuts = rows_of(features.approx_feature_quantiles(spark, data_dir))
-    assert_cuts_divide_evenly(cuts, finite_values(data_dir))
+def test_feature_quantiles(spark, any_dir):
+    cuts = rows_of(features.approx_feature_quantiles(spark, any_dir))
+    assert_cuts_divide_evenly(cuts, finite_values(any_dir))
 
 
-def test_feature_cardinality(spark, data_dir):
-    values = finite_values(data_dir)
-    estimates = rows_of(features.approx_feature_cardinality(spark, data_dir))
+def test_feature_cardinality(spark, any_dir):
+    values = finite_values(any_dir)
+    estimates = rows_of(features.approx_feature_cardinality(spark, any_dir))
     assert sorted(feature for feature, _, _ in estimates) == sorted(FEATURES)
     for feature, n, estimate in estimates:
         own = values.get(feature, [])
@@ -61,30 +56,30 @@ def test_feature_cardinality(spark, data_dir):
         assert estimate == (exact if exact < 2 else pytest.approx(exact, rel=0.05, abs=2))
 
 
-def test_distinct_flows(spark, data_dir):
+def test_distinct_flows(spark, any_dir):
     sql = f"""
         SELECT capture_id, count(*), count(DISTINCT ({FEATURE_LIST}, raw_label))
         FROM flows WHERE {IS_USABLE} GROUP BY 1 ORDER BY 1
     """
-    overall = pytest.approx(len(clean_flows(data_dir)), rel=0.05, abs=3)
+    overall = pytest.approx(len(clean_flows(any_dir)), rel=0.05, abs=3)
     expected = [
         (capture, n, pytest.approx(distinct, rel=0.05, abs=3), overall)
-        for capture, n, distinct in ask(sql, data_dir)
+        for capture, n, distinct in ask(sql, any_dir)
     ]
-    assert sorted(rows_of(features.approx_distinct_flows(spark, data_dir))) == expected
+    assert sorted(rows_of(features.approx_distinct_flows(spark, any_dir))) == expected
 
 
-def test_roc_area(spark, data_dir):
+def test_roc_area(spark, any_dir):
     expected = [
         (name, sum(labels), sum(1 - labels), pytest.approx(pairwise_auc(labels, scores), abs=0.002))
-        for name, (labels, scores) in sorted(scores_by_detector(data_dir).items())
+        for name, (labels, scores) in sorted(scores_by_detector(any_dir).items())
     ]
-    assert sorted(rows_of(evaluation.approx_roc_auc(spark, data_dir))) == expected
+    assert sorted(rows_of(evaluation.approx_roc_auc(spark, any_dir))) == expected
 
 
-def test_roc_grid(spark, data_dir):
-    grid = rows_of(evaluation.approx_roc_grid(spark, data_dir))
-    detectors = scores_by_detector(data_dir)
+def test_roc_grid(spark, any_dir):
+    grid = rows_of(evaluation.approx_roc_grid(spark, any_dir))
+    detectors = scores_by_detector(any_dir)
     with_both_classes = {name for name, (labels, _) in detectors.items() if len(set(labels)) == 2}
     assert {name for name, _, _ in grid} == with_both_classes
     for name in with_both_classes:

@@ -3,6 +3,7 @@
 import shutil
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from flowsieve.operators import models
 from flowsieve.operators.examples import attack_examples
 from flowsieve.plans import evaluation
 from flowsieve.runtime import small_frame
+from flowsieve.session import temporary_settings
 from flowsieve.sources import captures, exports, model_store, reports
 from flowsieve.sources.keyed_table import KeyedTable
 from tests.compare import ask, assert_same_rows, plan_of, rows_of
@@ -31,7 +33,7 @@ def capture(number):
 
 
 @pytest.mark.parametrize("n_files", [5, 40])
-def test_folder_of_drifted_files_is_read_with_one_scan_per_layout(spark, tmp_path, n_files):
+def test_folder_of_drifted_files_is_read_with_few_scans(spark, tmp_path, n_files):
     folder = tmp_path / "day [1]"
     write_tables({f"capture {{{n:02}}}*": capture(n) for n in range(n_files)}, folder)
     write_tables({"older": capture(99)}, folder / "day=0")
@@ -48,7 +50,25 @@ def test_folder_of_drifted_files_is_read_with_one_scan_per_layout(spark, tmp_pat
         ("flow_id", "bigint"),
     ]
     assert_same_rows(flows.drop("flow_id"), [(n, 1, 2.0, "Syn") for n in range(n_files)])
-    assert plan_of(flows).count("FileScan") == 3
+    assert plan_of(flows).count("FileScan") == 2
+
+
+@pytest.mark.parametrize("dictionary", [True, False])
+@pytest.mark.parametrize("vectorized", ["true", "false"])
+def test_all_widths_are_read_exactly_in_one_scan(spark, tmp_path, dictionary, vectorized):
+    extremes = {"int8": -128, "uint8": 255, "int16": -32768, "uint16": 65535, "int32": 2**31 - 1}
+    wholes = {**extremes, "uint32": 2**32 - 1, "int64": 2**63 - 1}
+    reals = {**extremes, "float": float("-inf"), "double": 0.1}
+    expected = []
+    for (whole, a), (real, b) in zip(wholes.items(), reals.items()):
+        table = pa.table({"a": pa.array([a, None], whole), "b": pa.array([None, b], real)})
+        pq.write_table(table, tmp_path / f"{whole}.parquet", use_dictionary=dictionary)
+        expected += [(a, None), (None, float(b))]
+    with temporary_settings(spark, {"spark.sql.parquet.enableVectorizedReader": vectorized}):
+        flows = captures.read_flow_dir(spark, str(tmp_path)).drop("flow_id")
+        assert_same_rows(flows, expected)
+        assert flows.where("a > 3000000000").count() == 2 and flows.where("b < 0.5").count() == 4
+    assert plan_of(flows.select("a")).count("FileScan") == 1
 
 
 def test_equal_flows_without_ids_get_equal_ids_whatever_their_layout(spark, tmp_path):
@@ -70,9 +90,7 @@ def test_a_folder_without_parquet_files_is_an_error(spark, tmp_path):
         captures.read_flow_dir(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
-def test_predictions_survive_the_csv_round_trip(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_predictions_survive_the_csv_round_trip(spark, any_dir):
     sql = """
         SELECT detector, label, prediction, probability, probability[1], probability[2]
         FROM detector_scores
@@ -82,8 +100,8 @@ def test_predictions_survive_the_csv_round_trip(spark, request, folder):
         numbers = text and filter(None, text[1:-1].split(","))
         return text and [None if number == "null" else float(number) for number in numbers]
 
-    rows = rows_of(evaluation.write_predictions_csv(spark, data_dir))
-    assert_same_rows([(*row[:3], read_back(row[3]), *row[4:]) for row in rows], ask(sql, data_dir))
+    rows = rows_of(evaluation.write_predictions_csv(spark, any_dir))
+    assert_same_rows([(*row[:3], read_back(row[3]), *row[4:]) for row in rows], ask(sql, any_dir))
 
 
 def test_every_export_file_has_the_header_and_a_rerun_replaces_it(spark, tmp_path):

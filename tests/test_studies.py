@@ -14,8 +14,8 @@ from tests.made_up import at, flow, frame, verdict
 
 
 @pytest.fixture(scope="module")
-def flows(sample_dir):
-    return clean_flows(sample_dir)
+def flows(data_dir):
+    return clean_flows(data_dir)
 
 
 def one_vs_rest_sizes(data_dir, table, positive):
@@ -27,9 +27,10 @@ def one_vs_rest_sizes(data_dir, table, positive):
     return ask(sql, data_dir)[0]
 
 
-def test_four_classifiers_share_one_split(spark, sample_dir):
-    rows = detectors.compare_classifiers(spark, sample_dir).collect()
-    sizes = one_vs_rest_sizes(sample_dir, "syn_flows", "Syn")
+def test_four_classifiers_share_one_split(spark, data_dir):
+    rows = detectors.compare_classifiers(spark, data_dir).collect()
+    sizes = one_vs_rest_sizes(data_dir, "syn_flows", "Syn")
+    assert sizes[1] >= 200, "too few test rows to judge an accuracy by"
     assert [row.model for row in rows] == list(selection.standard_classifiers())
     for row in rows:
         assert (row.n_train, row.n_test, row.n_test_positive) == sizes
@@ -37,14 +38,14 @@ def test_four_classifiers_share_one_split(spark, sample_dir):
         assert row.accuracy == (row.tn + row.tp) / row.n_test > 0.93
 
 
-def test_size_sweep_fits_on_nested_samples(spark, sample_dir):
-    sweep = detectors.training_size_sweep(spark, sample_dir)
+def test_size_sweep_fits_on_nested_samples(spark, data_dir):
+    sweep = detectors.training_size_sweep(spark, data_dir)
     sql = f"""
         SELECT size_pct, count(*), count(*) FILTER (side = 'train')
         FROM (SELECT *, unnest([25, 50, 75, 100]) AS size_pct FROM {clean(ALL_CAPTURES)})
         WHERE {draw("sweep")} < size_pct / 100 GROUP BY size_pct
     """
-    assert_same_rows(sweep.select("size_pct", "n_sample", "n_train"), ask(sql, sample_dir))
+    assert_same_rows(sweep.select("size_pct", "n_sample", "n_train"), ask(sql, data_dir))
     assert all(seconds > 0 for (seconds,) in rows_of(sweep, "seconds"))
 
 
@@ -55,16 +56,16 @@ def test_sweep_ratios_of_known_timings(spark):
     assert rows_of(rounded) == [(1.0, 0.25), (0.99, 0.25), (1.07, 0.27), (1.01, 0.25)]
 
 
-def test_forest_search_marks_the_one_best_size(spark, sample_dir):
-    rows = detectors.forest_size_search(spark, sample_dir).collect()
+def test_forest_search_marks_the_one_best_size(spark, data_dir):
+    rows = detectors.forest_size_search(spark, data_dir).collect()
     rows.sort(key=lambda row: (-row.weighted_f1, row.n_trees, row.max_depth))
     assert sorted(row[:2] for row in rows) == [(5, 5), (5, 10), (20, 5), (20, 10)]
     assert [row.is_best for row in rows] == [True, False, False, False]
     assert min(row.accuracy for row in rows) > 0.93
 
 
-def test_refits_use_the_head_of_the_first_ranking(spark, sample_dir):
-    rows = detectors.top_features_refit(spark, sample_dir).collect()
+def test_refits_use_the_head_of_the_first_ranking(spark, data_dir):
+    rows = detectors.top_features_refit(spark, data_dir).collect()
     ranking = rows[0].features.split(",")
     assert sorted(ranking) == sorted(FEATURES)
     assert [row.features.split(",") for row in rows[1:]] == [ranking[:15], ranking[:10]]
@@ -77,9 +78,7 @@ def test_twenty_boosted_trees_lower_the_loss(spark, odd_dir):
     assert curve[-1].train_loss < curve[0].train_loss and curve[-1].accuracy > 0.93
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_cross_validation_holds_out_whole_captures(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_cross_validation_holds_out_whole_captures(spark, data_dir):
     kept = clean_flows(data_dir)
     rows = detectors.cross_validate_by_capture(spark, data_dir).collect()
     assert [row[:4] for row in rows] == [
@@ -94,36 +93,36 @@ def test_a_single_fold_has_nothing_to_train_on(spark):
     assert rows_of(validation.cross_validate_by_capture(examples)) == [(3, 0, 2, 2, *[None] * 5)]
 
 
-def test_family_classifier_pools_rare_families(spark, sample_dir, flows):
+def test_family_classifier_pools_rare_families(spark, data_dir, flows):
     shares = flows[flows.side == "train"].family.value_counts(normalize=True)
     family = flows.family.where(flows.family.isin(shares.index[shares >= 0.01]), "other")
     held_out = family[flows.side == "test"]
-    named = detectors.attack_family_classifier(spark, sample_dir).toPandas().set_index("flow_id")
+    named = detectors.attack_family_classifier(spark, data_dir).toPandas().set_index("flow_id")
     assert named.family.to_dict() == held_out.to_dict()
     assert set(named.predicted_family) <= set(family[flows.side == "train"])
     assert (named.family == named.predicted_family).mean() > 0.8
 
-    report = detectors.attack_family_report(spark, sample_dir).toPandas().set_index("row_name")
+    report = detectors.attack_family_report(spark, data_dir).toPandas().set_index("row_name")
     assert report.support[held_out.unique()].to_dict() == held_out.value_counts().to_dict()
     assert report.f1.accuracy > 0.8
 
 
-def test_one_detector_per_common_attack_label(spark, sample_dir):
+def test_one_detector_per_common_attack_label(spark, data_dir):
     sql = f"""
         SELECT raw_label FROM flows WHERE {IS_USABLE} GROUP BY raw_label
         QUALIFY 20 * count(*) >= sum(count(*)) OVER () AND {LABEL} = 1
     """
-    rows = detectors.one_vs_rest_detectors(spark, sample_dir).collect()
-    assert_same_rows([row[:1] for row in rows], ask(sql, sample_dir))
+    rows = detectors.one_vs_rest_detectors(spark, data_dir).collect()
+    assert_same_rows([row[:1] for row in rows], ask(sql, data_dir))
     for row in rows:
-        assert row[1:4] == one_vs_rest_sizes(sample_dir, "flows", row.raw_label)
+        assert row[1:4] == one_vs_rest_sizes(data_dir, "flows", row.raw_label)
         assert row.f1 == 2 * row.tp / (2 * row.tp + row.fp + row.fn) > 0.7
 
 
-def test_unseen_families_are_left_out_of_training(spark, sample_dir, flows):
+def test_unseen_families_are_left_out_of_training(spark, data_dir, flows):
     is_train = flows.side == "train"
     n_test_normal = (~is_train & (flows.label == 0)).sum()
-    rows = detectors.unseen_family_detection(spark, sample_dir).collect()
+    rows = detectors.unseen_family_detection(spark, data_dir).collect()
     assert [row[:4] for row in rows] == [
         (family, (is_train & (flows.family != family)).sum(), len(members), n_test_normal)
         for family, members in flows[flows.label == 1].groupby("family")
@@ -133,9 +132,7 @@ def test_unseen_families_are_left_out_of_training(spark, sample_dir, flows):
     assert max(row.false_alarm_rate for row in rows) < 0.25
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_backtest_uses_only_what_was_known_each_night(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_backtest_uses_only_what_was_known_each_night(spark, data_dir):
     arrivals = f"""
         SELECT flow_id, min(make_timestamp(epoch_us(received_at)))::DATE
         FROM flow_feed WHERE {IS_FINITE} GROUP BY flow_id
