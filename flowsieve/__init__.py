@@ -1,6 +1,6 @@
 """Clean network-flow captures, train attack detectors and evaluate them, on Spark.
 
-The package is layered, and each layer uses only those listed before it:
+The package is built in layers, from the bottom up:
 
 ``functions``   column expressions: labels, repeatable draws, fingerprints, scores
 ``operators``   DataFrame in, DataFrame (or fitted model) out
@@ -8,6 +8,7 @@ The package is layered, and each layer uses only those listed before it:
 ``jobs``        batch jobs from input paths to an output folder
 ``streaming``   the same work on files that keep arriving
 ``plans``       named queries over a folder of standard tables
+``cli``         the command line
 """
 
 __version__ = "0.1.0"
