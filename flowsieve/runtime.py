@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +24,9 @@ from flowsieve import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_PACKAGE = Path(__file__).parent
+_SHIPPING = threading.Lock()
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs without a cluster."""
@@ -64,6 +70,39 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
+
+    In contrast to :func:`materialize`, readers skip the columns and partitions that they do not
+    need, but rows keep neither their order nor their tasks.
+    """
+    spark = df.sparkSession
+    table = f"{scratch_folder(spark, 'table')}/rows"
+    df.write.partitionBy(*partition_by).parquet(table)
+    return spark.read.schema(df.schema).parquet(table)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, unless it was submitted as a zip."""
+    name = f"{_PACKAGE.name}.zip"
+    with _SHIPPING:
+        shipped = any(path.endswith(f"/{name}") for path in spark.sparkContext.listFiles)
+        if shipped or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
+        path = f"{scratch_folder(spark, 'code')}/{name}"
+        files.publish(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block; lost parts are recomputed."""
