@@ -10,10 +10,10 @@ as it needs. The first rows of its parts are then compared with each other in th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowsieve.llm.frames import constant, count_reached, text_bytes, unpack, whole_row
@@ -52,76 +52,73 @@ def _sample_splitters(rows: DataFrame, range_key: Column) -> list[str]:
     return sorted({key for _, key in firsts.collect()})
 
 
-def _runs(
-    rows: DataFrame, content: Column, row_id: Column, keep: Keep, carried: Column
+def _preferred_first(keep: Keep) -> Column:
+    return {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}[keep]("id")
+
+
+def _compare_neighbours(
+    docs: DataFrame, keep: Keep, normalise: Normaliser, key: str, text: str
 ) -> DataFrame:
-    """Sort the rows and describe each one's run of equal texts within its slice."""
-    range_key = F.concat(_place(content), F.hex(F.xxhash64(row_id)))
+    """Sort the rows into slices and say of each whether it ``is_head`` of a run of equal texts.
+
+    The head of a run that a splitter may have cut also gets its bytes as ``cut_content``.
+    """
+    rows, row_id = docs.select(whole_row()), F.col("row")[key]
+    normalised = text_bytes(normalise(F.col("row")[text]))
+    range_key = F.concat(_place(normalised), F.hex(F.xxhash64(row_id)))
     splitters = _sample_splitters(rows, range_key)
     sliced = (
         rows.withColumn("slice", count_reached(splitters, range_key, "string"))
         .repartitionById(len(splitters) + 1, "slice")
-        .withColumns({"content": content, "id": row_id})
+        .withColumns({"content": normalised, "id": row_id})
     )
     content, table = F.col("content"), constant(splitters, "string")
-    ordered = Window.partitionBy("slice").orderBy(content, _preferred_first("id", keep))
+    ordered = Window.partitionBy("slice").orderBy(content, _preferred_first(keep))
     compared = sliced.withColumns(
         {
-            "kept": ~content.eqNullSafe(F.lag(content).over(ordered)),
+            "is_head": ~content.eqNullSafe(F.lag(content).over(ordered)),
             "position": F.row_number().over(ordered),
         }
     )
     below, above = (F.get(table, F.col("slice") + side) for side in (-1, 0))
     is_cut = below.startswith(_place(content)) | above.startswith(_place(content))
-    narrow = compared.select(
-        carried.alias("row"),
-        F.when(F.col("kept") & is_cut, content).alias("cut_content"),
-        *("slice", "position", "id", "kept"),
-    )
+    return compared.withColumn("cut_content", F.when(F.col("is_head") & is_cut, content))
+
+
+def _parts_in_order(keep: Keep) -> WindowSpec:
+    """The heads of one text's cut runs, of which a slice has one at most. The first one stays."""
+    return Window.partitionBy("cut_content").orderBy(_preferred_first(keep), "slice")
+
+
+def _runs(compared: DataFrame) -> DataFrame:
+    """Give each row the ``run`` of its slice that it is in, with that run's head and size."""
+    heads = F.when(F.col("is_head"), F.struct("position", F.col("id").alias("keep_id")))
     so_far = Window.partitionBy("slice").orderBy("position")
-    heads = F.when(F.col("kept"), F.struct("position", F.col("id").alias("keep_id")))
-    in_runs = narrow.withColumn("head", F.last(heads, ignorenulls=True).over(so_far))
-    run_size = F.count("*").over(Window.partitionBy("slice", "head.position"))
+    in_runs = compared.withColumn("head", F.last(heads, ignorenulls=True).over(so_far))
     return in_runs.select(
-        *("row", "cut_content", "kept", "head.keep_id"),
+        *("row", "id", "slice", "is_head", "cut_content", "head.keep_id"),
         F.struct("slice", "head.position").alias("run"),
-        run_size.alias("group_size"),
+        F.count("*").over(Window.partitionBy("slice", "head.position")).alias("group_size"),
     )
 
 
-def _preferred_first(column: str, keep: Keep) -> Column:
-    return {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}[keep](column)
-
-
 def _join_cut_runs(runs: DataFrame, keep: Keep) -> DataFrame:
     """Unite the runs that splitters cut apart: two for each splitter, a safe size to broadcast."""
-    parts = Window.partitionBy("cut_content")
-    ordered = parts.orderBy(_preferred_first("keep_id", keep), "run")
     whole = F.struct(
-        F.first("keep_id").over(ordered).alias("keep_id"),
-        F.sum("group_size").over(parts).alias("group_size"),
-        (F.row_number().over(ordered) == 1).alias("leads"),
+        F.first("id").over(_parts_in_order(keep)).alias("keep_id"),
+        F.sum("group_size").over(Window.partitionBy("cut_content")).alias("group_size"),
+        (F.row_number().over(_parts_in_order(keep)) == 1).alias("leads"),
     )
-    cut = runs.where(F.col("cut_content").isNotNull()).select("run", whole.alias("whole"))
+    cut = runs.where(F.isnotnull("cut_content")).select("run", whole.alias("whole"))
     return runs.join(F.broadcast(cut), "run", "left").withColumns(
         {
             "keep_id": F.coalesce("whole.keep_id", "keep_id"),
             "group_size": F.coalesce("whole.group_size", "group_size"),
-            "kept": F.col("kept") & F.coalesce("whole.leads", F.lit(True)),
+            "kept": F.col("is_head") & F.coalesce("whole.leads", F.lit(True)),
         }
     )
 
 
-def _groups(
-    docs: DataFrame, key: str, text: str, keep: Keep, normalise: Normaliser, carry: Sequence[str]
-) -> DataFrame:
-    row = F.col("row")
-    content = text_bytes(normalise(row[text]))
-    carried = F.struct(*(row[name].alias(name) for name in carry))
-    runs = _runs(docs.select(whole_row()), content, row[key], keep, carried)
-    return _join_cut_runs(store(runs), keep)
-
-
 def mark_exact_copies(
     docs: DataFrame,
     keep: Keep = "smallest",
@@ -137,8 +134,9 @@ def mark_exact_copies(
     or ids tie; a null id stays only if its group has no other. Results replace columns of their
     name, and no rows give no rows. The texts are shuffled once.
     """
-    groups = _groups(docs, key, text, keep, normalise, docs.drop(text).columns)
-    return unpack(groups, "keep_id", "group_size", "kept")
+    others = F.struct(*(F.col("row")[name].alias(name) for name in docs.drop(text).columns))
+    compared = _compare_neighbours(docs, keep, normalise, key, text).withColumn("row", others)
+    return unpack(_join_cut_runs(store(_runs(compared)), keep), "keep_id", "group_size", "kept")
 
 
 def drop_exact_copies(
@@ -150,4 +148,8 @@ def drop_exact_copies(
     text: str = "text",
 ) -> DataFrame:
     """The rows that stay by :func:`mark_exact_copies`, with all their own columns unchanged."""
-    return unpack(_groups(docs, key, text, keep, normalise, docs.columns).where("kept"))
+    heads = _compare_neighbours(docs, keep, normalise, key, text).where("is_head")
+    is_cut = F.isnotnull("cut_content")
+    parts = heads.where(is_cut).withColumn("part", F.row_number().over(_parts_in_order(keep)))
+    # Both sides read one and the same shuffle, which is cheaper than storing the texts again.
+    return unpack(heads.where(~is_cut)).union(unpack(parts.where("part = 1")))

@@ -50,6 +50,14 @@ def test_a_huge_group_is_spread_and_counted_whole(spark, monkeypatch, flooded, k
     assert max(Counter(rows_of(stored[0], "run.slice")).values()) < len(flooded) / 4
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, flooded):
+    kept = drop_exact_copies(store(documents(spark, flooded)))
+    expected = [row[0] for row in by_dictionary(flooded, min) if row[3]]
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(expected)
+    final_plan = plan_of(kept).split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+
+
 def test_colliding_range_keys_merge_no_different_texts(spark, monkeypatch, flooded):
     monkeypatch.setattr(exact_dedup, "_place", lambda content: F.lit("alike "))
     marked = mark_exact_copies(documents(spark, flooded))
