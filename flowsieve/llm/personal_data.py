@@ -220,3 +220,18 @@ def find_personal_data(
     spans = F.sort_array(F.concat(by_rule, F.coalesce("learned", F.array())))
     both = scanned.join(learned.agg(F.collect_list(found).alias("learned")), "serial", "left")
     return Findings(both.select(F.col("id").alias(key), spans.alias("spans")), patterns)
+
+
+def redact(text: Column | str, spans: Column | str) -> Column:
+    """A text with each of its spans replaced by the span's kind, as in ``<email>``."""
+
+    def mask(state: Column, span: Column) -> Column:
+        between = F.substr(text, state["end"] + 1, span["start"] - state["end"])
+        masked = F.concat(state["masked"], between, F.lit("<"), span["kind"], F.lit(">"))
+        return F.struct(masked.alias("masked"), F.greatest(state["end"], span["end"]).alias("end"))
+
+    def finish(state: Column) -> Column:
+        return F.concat(state["masked"], F.substr(text, state["end"] + 1))
+
+    start = F.struct(F.lit("").alias("masked"), F.lit(0).alias("end"))
+    return F.aggregate(spans, start, mask, finish)

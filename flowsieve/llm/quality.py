@@ -191,8 +191,8 @@ def fit_quality_model(
     """Fit the model on at most ``max_train_rows`` labelled ids, chosen by their hash.
 
     In each pass, ``n_tasks`` tasks improve the parameters on their share of the rows and the
-    results are averaged. Only parameters reach the Spark driver. The model does not depend on
-    how the input is partitioned.
+    results are averaged. Only parameters are collected. The model does not depend on how the
+    input is partitioned.
 
     Labels other than 0 and 1, null ids and labels without a document are ignored. Several labels
     of one id count as their mean. Without any label there is no evidence against any document,

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from flowsieve.llm import queries
-from flowsieve.llm.personal_data import SEED_KINDS, Bootstrap, find_personal_data
+from flowsieve.llm.personal_data import SEED_KINDS, Bootstrap, find_personal_data, redact
 from flowsieve.runtime import small_frame
 from tests.compare import ask, assert_same_rows, rows_of
 from tests.llm.brute_force import seed_spans
@@ -78,6 +78,14 @@ def test_disguised_addresses_and_kinds_of_ones_own(spark):
     assert found == passports | {("email", "bo[at]example.org")}
 
 
+def test_redaction_leaves_nothing_of_overlapping_spans(spark):
+    text = "😀 a@192.0.2.1.example or +1 555 010 9999!"
+    docs = documents(spark, [(1, text), (2, "none"), (3, None)])
+    marked = docs.join(find_personal_data(docs).spans, "doc_id")
+    expected = [(1, "😀 <email><ip> or <phone>!"), (2, "none"), (3, None)]
+    assert_same_rows(marked.select("doc_id", redact("text", "spans").alias("text")), expected)
+
+
 def test_giant_runs_take_linear_time(spark):
     runs = ["a" * 500_000, "1" * 500_000, "1 " * 200_000, "a." * 200_000, "a@" * 200_000]
     texts = [f"{run}, then z@example.org" for run in [*runs, "1.1.1." + "9" * 9000]]
