@@ -24,6 +24,9 @@ _IS_FINITE = "abs({}) < double('inf')"
 # Every whole number up to this size is a double.
 _EXACT_IN_DOUBLE = 2**53
 
+# Stored fingerprints are kept under this name. It changes whenever their values do.
+FINGERPRINT_FORMAT = "fingerprints 2"
+
 
 def quote(name: str) -> str:
     """A column name as an SQL identifier, safe with spaces, dots and slashes."""
@@ -79,19 +82,35 @@ def name_of_slot(names: Sequence[str], slot: Column) -> Column:
     return F.get(F.from_json(F.lit(json.dumps(list(names))), "array<string>"), slot)
 
 
+def _fits_double(name: str) -> str:
+    return f"{quote(name)} BETWEEN -{_EXACT_IN_DOUBLE} AND {_EXACT_IN_DOUBLE}"
+
+
+def _survives_double(name: str) -> str:
+    # The largest bigint also comes back from its double, but only because the cast saturates.
+    column = quote(name)
+    return f"try_cast(double({column}) AS bigint) = {column} AND {column} < {2**63 - 1}L"
+
+
+def oversized(name: str) -> Column:
+    """A bigint column's value if it is so large that a double may round it, and otherwise null."""
+    return F.expr(f"if({_fits_double(name)}, NULL, {quote(name)})")
+
+
 def _hash_inputs(df: DataFrame, columns: Sequence[str]) -> str:
     """The columns' values in a form that does not depend on their numeric width."""
     types = dict(df.dtypes)
     numbers, others = [], []
-    for name in columns:
+    for position, name in enumerate(columns):
         column = quote(name)
         if types[name].startswith(("string", "decimal")):
             others.append(column)
         else:
             numbers.append(f"double({column})")
         if types[name] == "bigint":
-            fits = f"{column} BETWEEN -{_EXACT_IN_DOUBLE} AND {_EXACT_IN_DOUBLE}"
-            others.append(f"if({fits}, NULL, {column})")
+            fits = f"{_fits_double(name)} OR {_survives_double(name)}"
+            # The hash skips nulls, so only the position tells whose value this is.
+            others.append(f"if({fits}, NULL, array({position}L, {column}))")
     return ", ".join([f"array({', '.join(numbers)})", *others])
 
 

@@ -14,8 +14,10 @@ from flowsieve.functions.rows import feature_array, name_of_slot
 from flowsieve.schema import feature_columns
 
 _PARTIAL_DDL = (
-    "a int, b int, n bigint, mean_a double, mean_b double, aa double, bb double, ab double"
+    "a int, b int, n bigint, mean_a double, mean_b double, aa double, bb double, ab double,"
+    " power_a int, power_b int"
 )
+_SMALLEST_DOUBLE = 5e-324
 
 
 def _comoments_per_task(flows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -23,17 +25,23 @@ def _comoments_per_task(flows: DataFrame, features: Sequence[str]) -> DataFrame:
 
     One matrix product per Arrow batch does the work of some three thousand aggregates. Batches
     are merged as in Chan, Golub and LeVeque, "Algorithms for computing the sample variance", 1983.
+    A feature is counted in units of two to its ``power``, which is about its largest value, so
+    that products neither overflow nor vanish.
     """
     width = len(features)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, origin = 0, None
+        n, origin, power = 0, None, np.frexp(np.full(width, _SMALLEST_DOUBLE))[1]
         mean, comoments = np.zeros(width), np.zeros((width, width))
         for batch in batches:
             values = batch.column(0).flatten().to_numpy().reshape(-1, width)
+            largest = np.abs(values).max(axis=0, initial=_SMALLEST_DOUBLE)
+            before, power = power, np.maximum(power, np.frexp(largest)[1])
+            shrink = np.ldexp(1.0, before - power)
+            mean, comoments = mean * shrink, comoments * np.outer(shrink, shrink)
             # Measured from the first row, a constant feature is exactly 0 throughout.
             origin = values[0].copy() if origin is None else origin
-            values = values - origin
+            values = np.ldexp(values, -power) - np.ldexp(origin, -power)
             batch_mean = values.mean(axis=0)
             values -= batch_mean
             gap, share = batch_mean - mean, len(values) / (n + len(values))
@@ -42,7 +50,7 @@ def _comoments_per_task(flows: DataFrame, features: Sequence[str]) -> DataFrame:
             n += len(values)
         if n:
             a, b = (slots.astype("int32") for slots in np.triu_indices(width, k=1))
-            mean += origin
+            mean += np.ldexp(origin, -power)
             yield pa.RecordBatch.from_pydict(
                 {
                     "a": a,
@@ -53,6 +61,8 @@ def _comoments_per_task(flows: DataFrame, features: Sequence[str]) -> DataFrame:
                     "aa": comoments[a, a],
                     "bb": comoments[b, b],
                     "ab": comoments[a, b],
+                    "power_a": power[a],
+                    "power_b": power[b],
                 }
             )
 
@@ -72,6 +82,9 @@ def feature_correlations(flows: DataFrame) -> DataFrame:
 
     # A pair has one row per task. Offsets are again taken from a value that really occurs.
     pair, n = Window.partitionBy("a", "b"), F.col("n")
+    a, b = (2.0 ** (F.col(name) - F.max(name).over(pair)) for name in ("power_a", "power_b"))
+    to_one_unit = {"mean_a": a, "mean_b": b, "aa": a * a, "bb": b * b, "ab": a * b}
+    partials = partials.withColumns({name: F.col(name) * by for name, by in to_one_unit.items()})
     means = ("mean_a", "mean_b")
     shifted = partials.withColumns({name: F.col(name) - F.min(name).over(pair) for name in means})
     centred = shifted.withColumns(

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.rows import feature_array, name_of_slot, quote
+from flowsieve.functions.rows import feature_array, name_of_slot, oversized, quote
 from flowsieve.runtime import small_frame
 from flowsieve.schema import feature_columns
 
@@ -96,6 +96,21 @@ def feature_values(
     return packed.select("*", F.posexplode_outer("values").alias("slot", "value")).drop("values")
 
 
+def exact_feature_values(
+    flows: DataFrame, features: Sequence[str], keep: Sequence[Column | str] = (), pad: bool = False
+) -> DataFrame:
+    """:func:`feature_values` with ``tie_break``, which orders the bigints that share a double.
+
+    It is the stored value where a double may not hold that, and otherwise 0.
+    """
+    stored = dict(flows.dtypes)
+    bigints = {slot: name for slot, name in enumerate(features) if stored[name] == "bigint"}
+    values = feature_values(flows, features, [*keep, *map(quote, bigints.values())], pad)
+    own = (F.when(F.col("slot") == slot, oversized(name)) for slot, name in bigints.items())
+    tie_break = F.coalesce(*own, F.lit(0).cast("bigint"))
+    return values.withColumn("tie_break", tie_break).drop(*bigints.values())
+
+
 def feature_name(features: Sequence[str]) -> Column:
     """The column ``feature``: the name that belongs to a row's ``slot``."""
     return name_of_slot(features, F.col("slot")).alias("feature")

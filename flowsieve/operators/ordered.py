@@ -1,7 +1,7 @@
 """Order-dependent work on groups too large for one task.
 
 A window partitioned by detector or feature would sort that whole group in a single task. These
-operators cut the ordered rows into slices with a range partitioning, work inside each slice in
+operators cut the ordered rows into slices at sampled quantiles, work inside each slice in
 parallel, and then combine one summary row per slice.
 
 The rows of a group must differ in the ordering key, so aggregate ties first. That also shrinks a
@@ -15,17 +15,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flowsieve.runtime import materialize
+from flowsieve.runtime import materialize, shuffle_partitions
 
+_SAMPLES_PER_SLICE = 100
 
-def _cut_into_slices(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    return df.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id())
+
+def _slice_number(like: DataFrame, columns: Sequence[str], descending: bool) -> Column:
+    """A row's slice, by binary search among quantiles of the ``columns`` in a sample of ``like``.
+
+    The quantiles become constants of the plan, so every reader and every retry cuts alike.
+    """
+    n_slices, key = shuffle_partitions(like.sparkSession), F.struct(*columns)
+    share = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(like.count(), 1))
+    sample = like.sample(fraction=share, seed=42).select(key.alias("key")).distinct()
+    cut = sample.withColumn("slice", F.ntile(n_slices).over(Window.orderBy("key")))
+    firsts = cut.where("slice > 1").groupBy("slice").agg(F.min("key").alias("key"))
+    listed = firsts.agg(F.sort_array(F.collect_list("key")).alias("bounds"))
+    text = listed.select(F.to_json("bounds")).first()[0]
+    bounds = F.from_json(F.lit(text), listed.schema["bounds"].dataType)
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(bounds, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+
+    strides = F.lit([1 << bit for bit in reversed(range(n_slices.bit_length()))])
+    passed = F.aggregate(strides, F.lit(0), advance)
+    return n_slices - 1 - passed if descending else passed
 
 
 def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
     # Hashing the slice numbers instead would hand some tasks several slices and others none.
-    most_slices = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartitionById(most_slices, "slice")
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "slice")
 
 
 def _so_far(name: str, ordered: WindowSpec) -> Column:
@@ -33,7 +52,11 @@ def _so_far(name: str, ordered: WindowSpec) -> Column:
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], key: str, amounts: Sequence[str], descending: bool = False
+    df: DataFrame,
+    by: Sequence[str],
+    key: str | Sequence[str],
+    amounts: Sequence[str],
+    descending: bool = False,
 ) -> DataFrame:
     """Add running sums within each group, in order of ``key``. For each ``x`` of ``amounts``:
 
@@ -41,11 +64,10 @@ def running_totals(
     ``x_total``   its sum over the whole group
     ``x_next``    its value in the following row, null in the group's last
     """
-    order = F.desc(key) if descending else F.asc(key)
-    # Slice bounds come from a sample, so both readers below must see one and the same cut.
-    sliced = materialize(_cut_into_slices(df, by, [order]))
+    keys, stored = [key] if isinstance(key, str) else key, materialize(df)
+    sliced = stored.withColumn("slice", _slice_number(stored, [*by, *keys], descending))
 
-    ordered = Window.partitionBy("slice", *by).orderBy(order)
+    ordered = Window.partitionBy("slice", *by).orderBy(*map(F.desc if descending else F.asc, keys))
     local = {}
     for name in amounts:
         local[f"{name}_so_far"] = _so_far(name, ordered)
@@ -55,7 +77,8 @@ def running_totals(
         local[f"{name}_next"] = F.lead(name).over(ordered)
     rows = _one_task_per_slice(sliced).withColumns(local)
 
-    borders = _slice_borders(sliced, by, key, amounts, descending)
+    position = F.struct(*keys) if len(keys) > 1 else F.col(*keys)
+    borders = _slice_borders(sliced, by, position, amounts, descending)
     corrected = {}
     for name in amounts:
         before = F.coalesce(f"border.{name}_before", F.lit(0))
@@ -71,7 +94,7 @@ def running_totals(
 
 
 def _slice_borders(
-    sliced: DataFrame, by: Sequence[str], key: str, amounts: Sequence[str], descending: bool
+    sliced: DataFrame, by: Sequence[str], key: Column, amounts: Sequence[str], descending: bool
 ) -> DataFrame:
     """What each piece of a group that spans several slices must know about the other pieces.
 
@@ -99,13 +122,18 @@ def _slice_borders(
     return borders.where(F.col("n_pieces") > 1).drop("n_pieces")
 
 
-def ranking_auc(counts: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
+def ranking_auc(
+    counts: DataFrame, by: Sequence[str], values: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """The exact share of attack-normal pairs in which the attack has the larger value.
 
     ``counts`` has one row per group and distinct value of the columns ``values``, with the
     numbers of ``attacks`` and ``normals`` there. Ties count half, which makes the share the area
     under the ROC curve (Fawcett, "An introduction to ROC analysis", 2006). The result has one
     row per group: ``auc``, null without both classes, and the sum of every other column.
+
+    If the rows behind the counts are cheap to read again, pass them as ``like``. The slices are
+    then cut from a sample of them, which saves one shuffle of the counts.
     """
     amounts = [name for name in counts.columns if name not in (*by, *values)]
     sums = [F.sum(name).alias(name) for name in (*amounts, "wins")]
@@ -113,9 +141,13 @@ def ranking_auc(counts: DataFrame, by: Sequence[str], values: Sequence[str]) ->
     # Pair counts outgrow a bigint at a few billion rows.
     attacks, normals = F.col("attacks"), F.col("normals").cast("double")
 
+    if like is None:
+        sliced = counts.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id())
+    else:
+        sliced = counts.withColumn("slice", _slice_number(like, [*by, *values], descending=True))
     in_slice = Window.partitionBy("slice", *by).orderBy(*order)
     pieces = (
-        _one_task_per_slice(_cut_into_slices(counts, by, order))
+        _one_task_per_slice(sliced)
         .withColumn("wins", normals * (_so_far("attacks", in_slice) - attacks / 2))
         .groupBy("slice", *by)
         .agg(*sums)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import is_finite, total
 from flowsieve.functions.rows import name_of_slot
-from flowsieve.operators.features import feature_name, feature_values
+from flowsieve.operators.features import exact_feature_values, feature_name, feature_values
 from flowsieve.schema import feature_columns
 
 # Signed integer types from narrow to wide, with their size in bits.
@@ -24,9 +24,14 @@ def feature_quality(flows: DataFrame) -> DataFrame:
     value, kind = F.col("value"), F.col("kind")
     # A finite value's kind is its sign; null, NaN and the infinities are kinds of their own.
     kinds = (
-        feature_values(flows, features, keep=[F.lit(1).alias("n")], pad=True)
+        exact_feature_values(flows, features, keep=[F.lit(1).alias("n")], pad=True)
         .groupBy("slot", F.when(is_finite(value), F.signum(value)).otherwise(value).alias("kind"))
-        .agg(F.count("n").alias("n"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
+        .agg(
+            F.count("n").alias("n"),
+            F.min(value).alias("lowest"),
+            F.max(value).alias("highest"),
+            (F.min("tie_break") < F.max("tie_break")).alias("varies"),
+        )
     )
     lowest = F.min(F.when(is_finite(kind), F.col("lowest")))
     highest = F.max(F.when(is_finite(kind), F.col("highest")))
@@ -39,7 +44,7 @@ def feature_quality(flows: DataFrame) -> DataFrame:
         total("n", where=kind == 0).alias("n_zero"),
         lowest.alias("min_value"),
         highest.alias("max_value"),
-        F.coalesce(lowest == highest, F.lit(False)).alias("is_constant"),
+        F.coalesce((lowest == highest) & ~F.bool_or("varies"), F.lit(False)).alias("is_constant"),
     )
     return profile.select(feature_name(features), "*")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.labels import class_totals
 from flowsieve.functions.numbers import ratio_or_zero, total
 from flowsieve.functions.rows import quote
-from flowsieve.operators.features import feature_name, feature_values
+from flowsieve.operators.features import exact_feature_values, feature_name
 from flowsieve.operators.ordered import ranking_auc, running_totals
 from flowsieve.runtime import materialize
 from flowsieve.schema import feature_columns
@@ -24,11 +24,12 @@ from flowsieve.schema import feature_columns
 _BUCKET = "coalesce(int(signum(value) * ceil(50 * (ln(abs(value)) + 750))), 0) AS bucket"
 
 _ROUNDING = 1e-12
+_EXACT_VALUE = ("value", "tie_break")
 
 
-def _stored_values(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
+def _stored_values(labelled: DataFrame, features: Sequence[str], pad: bool = False) -> DataFrame:
     flows = materialize(labelled.selectExpr("label", *map(quote, features)))
-    return feature_values(flows, features, keep=["label"])
+    return exact_feature_values(flows, features, keep=["label"], pad=pad)
 
 
 def _histogram(values: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -45,9 +46,9 @@ def _walk_ranges(
     """
     ranges = F.broadcast(materialize(ranges))
     inside = values.join(ranges, list(by)).where("value BETWEEN low AND high")
-    distinct = inside.groupBy(*by, "value").agg(*counts)
+    distinct = inside.groupBy(*by, *_EXACT_VALUE).agg(*counts)
     amounts = distinct.columns[-len(counts) :]
-    return running_totals(distinct, by, "value", amounts).join(ranges, list(by))
+    return running_totals(distinct, by, _EXACT_VALUE, amounts).join(ranges, list(by))
 
 
 def _moments_and_middle(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -91,20 +92,14 @@ def feature_class_summary(labelled: DataFrame) -> DataFrame:
 def single_feature_auc(labelled: DataFrame) -> DataFrame:
     """The ROC area of each feature used as a score; ``strength`` ignores its direction."""
     features = feature_columns(labelled)
-    stored = dict(labelled.dtypes)
-    bigints = {slot: quote(name) for slot, name in enumerate(features) if stored[name] == "bigint"}
-    values = feature_values(labelled, features, keep=["label", *bigints.values()], pad=True)
-    # Different bigints can share their nearest double, so the stored value settles such ties.
-    stored_value = F.coalesce(
-        *(F.when(F.col("slot") == slot, F.col(name)) for slot, name in bigints.items()), F.lit(0)
-    )
+    values = _stored_values(labelled, features, pad=True)
     counts = (
-        values.groupBy("slot", "value", stored_value.alias("stored_value"))
+        values.groupBy("slot", *_EXACT_VALUE)
         .agg(*class_totals())
         .withColumn("n_values", F.col("value").isNotNull().cast("int"))
     )
     auc = F.col("auc")
-    return ranking_auc(counts, ["slot"], ["value", "stored_value"]).select(
+    return ranking_auc(counts, ["slot"], _EXACT_VALUE, like=values).select(
         feature_name(features), "n_values", auc, F.greatest(auc, 1 - auc).alias("strength")
     )
 

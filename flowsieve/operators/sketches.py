@@ -11,7 +11,7 @@ from flowsieve.functions.numbers import is_finite, total
 from flowsieve.functions.rows import fingerprint
 from flowsieve.operators.cleaning import drop_unusable, identity_columns
 from flowsieve.operators.curves import scored_rows
-from flowsieve.operators.features import feature_name, feature_values
+from flowsieve.operators.features import exact_feature_values, feature_name, feature_values
 from flowsieve.runtime import materialize
 from flowsieve.schema import feature_columns
 
@@ -52,9 +52,9 @@ def approx_feature_quantiles(flows: DataFrame, bins: int = 32) -> DataFrame:
 def approx_feature_cardinality(flows: DataFrame) -> DataFrame:
     """Estimate the number of distinct finite values of each feature; small numbers are exact."""
     features = feature_columns(flows)
-    hashed = F.when(is_finite(F.col("value")), F.xxhash64("value"))
+    hashed = F.when(is_finite(F.col("value")), F.xxhash64("value", "tie_break"))
     estimates = (
-        feature_values(flows, features, pad=True)
+        exact_feature_values(flows, features, pad=True)
         .select("slot", hashed.alias("hashed"))
         .groupBy("slot")
         .agg(
