@@ -38,6 +38,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "quarantine": preparation.quarantine,
     "merge": preparation.merge_captures,
     "train": training.train_detector,
+    "train-by-capture": training.train_by_capture,
     "compare": training.compare_classifiers,
     "roc": training.roc_report,
     "sweep": training.size_sweep,
@@ -46,9 +47,11 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "save-forest": training.save_forest,
     "release": training.release_forest,
     "score": scoring.score,
+    "explain": scoring.explain,
     "evaluate": evaluation.evaluate,
     "export-csv": evaluation.export_csv,
     "import-csv": evaluation.import_csv,
+    "stream-ingest": streams.ingest,
     "stream-clean": streams.clean,
     "stream-families": streams.count_families,
     "stream-scaler": streams.track_scaler,

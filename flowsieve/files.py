@@ -41,12 +41,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    """The folder's own files whose names end in ``suffix``, sorted; subfolders are not entered."""
-    file_system, location = locate(spark, folder)
-    entries = file_system.listStatus(location)
-    paths = (entry.getPath().toString() for entry in entries if entry.isFile())
-    return sorted(path for path in paths if path.endswith(suffix))
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
 
 
 def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
@@ -117,3 +115,12 @@ def publish(spark: SparkSession, path: str, content: bytes) -> None:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file as :func:`publish` does."""
     publish(spark, path, text.encode())
+
+
+def pin_format(spark: SparkSession, folder: str, name: str) -> None:
+    """Note the format of a new folder of lasting state, and refuse a folder of any other."""
+    note = f"{folder}/_format"
+    if not exists(spark, note) and not count_matches(spark, folder, "[^_]*"):
+        publish_text(spark, note, name)
+    if not exists(spark, note) or read_text(spark, note) != name:
+        raise ValueError(f"{folder} does not have the format '{name}'; use a new output folder")

@@ -5,20 +5,23 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.rows import fingerprint
+from flowsieve import files
+from flowsieve.functions.rows import FINGERPRINT_FORMAT, fingerprint
 from flowsieve.operators import cleaning, features
 from flowsieve.operators.conform import to_storage_layout
 from flowsieve.operators.examples import attack_examples
 from flowsieve.operators.sampling import sides
 from flowsieve.runtime import materialize
-from flowsieve.sources.captures import capture_files, read_captures
+from flowsieve.sources.captures import read_captures, read_file_sets
 from flowsieve.sources.keyed_table import KeyedTable
-from flowsieve.sources.reports import write_divided, write_tables
+from flowsieve.sources.listing import FileSet, table_files
+from flowsieve.sources.reports import write_divided, write_table, write_tables
 
 _log = logging.getLogger(__name__)
 
@@ -72,27 +75,64 @@ def _add_to_known(incoming: DataFrame, known: DataFrame) -> DataFrame:
     return incoming.join(old, "fingerprint", "left").withColumns(updates).drop("old")
 
 
-def merge_captures(spark: SparkSession, inputs: Sequence[str], output: str) -> DataFrame:
+def _file_records(spark: SparkSession, found: FileSet, path: str, name: str | None) -> DataFrame:
+    """How the files of a load are known again: by ``identity``, and unchanged by ``stamp``."""
+    if name is None:
+        identity, stamp = F.col("path"), F.concat_ws(" bytes of ", "size", "modified")
+    else:
+        below = F.replace("path", F.lit(files.full_path(spark, path)))
+        identity, stamp = F.concat(F.lit(f"load {name}"), below), F.concat("size", F.lit(" bytes"))
+    return found.listing.withColumns({"identity": identity, "stamp": stamp})
+
+
+def _not_yet_applied(records: DataFrame, ledger: str, version: int) -> DataFrame:
+    """The files that no version so far has taken. One that has changed since is an error."""
+    if version < 0:
+        return records
+    applied = records.sparkSession.read.parquet(ledger).where(F.col("version") <= version)
+    known = applied.select("identity", F.col("stamp").alias("applied"))
+    compared = materialize(records.join(known, "identity", "left"))
+    if changed := compared.where("stamp <> applied").first():
+        raise ValueError(
+            f"{changed.path} has changed since it was merged; give it a new path or load name"
+        )
+    return compared.where("applied IS NULL").drop("applied")
+
+
+def merge_captures(
+    spark: SparkSession, inputs: Sequence[str], output: str, load_names: Sequence[str] = ()
+) -> DataFrame:
     """Add newly arrived captures to the stored table ``clean_flows``, one load for each input.
 
     New flows are inserted. Known ones get their ``n_copies`` raised and keep their smallest id and
-    their ``first_source``, the name of the input that first had them. Only those rows are written,
-    and the stored features are not read. Each file is applied once, however often it is named, so
-    the job can be pointed at the same growing folder every time.
+    their ``first_source``, the name of the load that first had them. Only those rows are written,
+    the stored features are not read, and no stored row is shuffled.
+
+    Each file is applied once and recorded in ``loads``, so the job can be pointed at the same
+    growing folder every time. A recorded file whose size or time has changed stops the job. With
+    ``load_names``, one for each input, a file is known by that name, its path below the input and
+    its size, so a load is also recognised after it has been moved or copied.
     """
+    if load_names and len(load_names) != len(inputs):
+        raise ValueError("there must be one load name for each input")
+    files.pin_format(spark, f"{output}/clean_flows", FINGERPRINT_FORMAT)
     table = KeyedTable(spark, f"{output}/clean_flows", key=["fingerprint"])
-    for capture in inputs:
-        new_files = sorted(set(capture_files(spark, capture)) - set(table.notes()))
-        _log.info("%s has %d new files", capture, len(new_files))
-        if not new_files:
+    for capture, name in zip_longest(inputs, load_names):
+        found, version = table_files(spark, capture), table.version() + 1
+        records = _file_records(spark, found, capture, name)
+        new_files = _not_yet_applied(records, f"{output}/loads", version - 1)
+        n_new = new_files.count()
+        _log.info("%s has %d new files", capture, n_new)
+        if not n_new:
             continue
-        load = posixpath.basename(capture.rstrip("/")).removesuffix(".parquet")
-        flows = cleaning.clean_flows(to_storage_layout(read_captures(spark, new_files)))
+        load = name or posixpath.basename(capture.rstrip("/")).removesuffix(".parquet")
+        flows = cleaning.clean_flows(to_storage_layout(read_file_sets([found.only(new_files)])))
         identity = fingerprint(flows, cleaning.identity_columns(flows))
         incoming = flows.withColumns({"fingerprint": identity, "first_source": F.lit(load)})
-        version = table.version() + 1
         if version > 0:
             incoming = materialize(incoming)
             incoming = _add_to_known(incoming, table.lookup(incoming))
-        table.upsert(incoming, version, notes=new_files)
+        # A record counts only once the table has reached its version.
+        write_table(new_files.drop("place"), f"{output}/loads/version={version}")
+        table.upsert(incoming, version)
     return table.read().drop("fingerprint")

@@ -1,4 +1,4 @@
-"""The job that applies a saved detector to new flows."""
+"""The jobs that apply a saved detector to new flows."""
 
 from __future__ import annotations
 
@@ -8,23 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.rows import bad_column_names
+from flowsieve.operators.explain import explain_scores
 from flowsieve.operators.feed import DELIVERY_ORDER, latest_deliveries
 from flowsieve.operators.models import model_features, score_flows
+from flowsieve.runtime import small_frame
 from flowsieve.sources.captures import read_captures
 from flowsieve.sources.model_store import load_model
-from flowsieve.sources.reports import write_divided
+from flowsieve.sources.reports import write_divided, write_tables
 
 
 def score(
-    spark: SparkSession, inputs: Sequence[str], model: str, output: str, keep_features: bool = False
+    spark: SparkSession,
+    inputs: Sequence[str],
+    model: str,
+    output: str,
+    keep_features: bool = False,
+    allow_untrained: bool = False,
 ) -> DataFrame:
     """Score new flows with the detector saved at ``model``, setting aside those it cannot score.
 
     Of a feed that delivers a flow several times, the latest delivery counts. Writes
     ``scores/outcome=scored`` and, with the ``bad_columns`` at fault, ``scores/outcome=unscorable``.
     ``keep_features`` stores the flows whole, which is the way to recognise those without ids.
+    A detector that was fitted on no rows is refused, unless ``allow_untrained``.
     """
-    detector = load_model(spark, model)
+    detector = load_model(spark, model, allow_untrained)
     flows = read_captures(spark, inputs)
     features = model_features(detector)
     scorable = F.col("scorable")
@@ -41,3 +49,21 @@ def score(
     judged = scores.withColumn("outcome", F.when(scorable, "scored").otherwise("unscorable"))
     stored = write_divided(judged, f"{output}/scores", "outcome", ["scored", "unscorable"])
     return stored.drop("outcome")
+
+
+def explain(
+    spark: SparkSession,
+    inputs: Sequence[str],
+    model: str,
+    output: str,
+    allow_untrained: bool = False,
+) -> DataFrame:
+    """Divide the saved forest's score of every scorable flow among the flow's features.
+
+    Writes ``explanations``, and to ``features`` the name of each slot of ``contributions``. An
+    untrained forest is refused; with ``allow_untrained`` it explains no flow.
+    """
+    detector = load_model(spark, model, allow_untrained)
+    slots = small_frame(spark, enumerate(model_features(detector)), "slot int, feature string")
+    explanations = explain_scores(detector, read_captures(spark, inputs))
+    return write_tables({"explanations": explanations, "features": slots}, output)["explanations"]

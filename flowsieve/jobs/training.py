@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve import files
+from flowsieve.functions.numbers import total
 from flowsieve.operators import curves, explain, metrics, models, selection
 from flowsieve.operators.cleaning import drop_unusable
 from flowsieve.operators.examples import attack_examples, to_examples
@@ -17,7 +17,7 @@ from flowsieve.operators.sampling import cap_rows, side_sizes, sides
 from flowsieve.runtime import map_concurrently, materialize, small_frame
 from flowsieve.sources.captures import read_captures
 from flowsieve.sources.exports import write_predictions
-from flowsieve.sources.model_store import load_model, save_model
+from flowsieve.sources.model_store import holds_trained_model, load_model, save_model
 from flowsieve.sources.reports import write_table, write_tables
 
 
@@ -28,9 +28,9 @@ def _at_most(examples: DataFrame, n: int | None) -> DataFrame:
 
 
 def _model_folder(output: str, train: DataFrame) -> str:
-    """Where a job saves its detector. One that learnt nothing never replaces an earlier one."""
+    """Where a job saves its detector. One that learnt nothing never replaces a trained one."""
     folder = f"{output}/model"
-    if files.exists(train.sparkSession, folder) and train.isEmpty():
+    if holds_trained_model(train.sparkSession, folder) and train.isEmpty():
         raise ValueError(f"no usable flows to train on; the detector in {folder} is left as it is")
     return folder
 
@@ -41,27 +41,27 @@ def train_detector(
     output: str,
     trees: int = 5,
     max_train_rows: int | None = None,
-    max_test_rows: int | None = None,
 ) -> DataFrame:
     """The main job: clean, label and split the captures, train a forest and evaluate it.
 
     Writes the detector to ``model``, its test predictions as CSV to ``predictions``, and the
     tables ``summary``, ``class_counts``, ``class_report``, ``roc_points``, ``top_features`` and
-    ``fit_time``. The row caps are for quick trials; by default every row is used.
+    ``fit_time``. ``max_train_rows`` bounds the fit of a quick trial; every test row always counts.
     """
     flows = read_captures(spark, inputs)
     examples = attack_examples(flows)
-    n_train, n_test = side_sizes(examples)
     train, test = sides(examples)
-    train, test = _at_most(train, max_train_rows), _at_most(test, max_test_rows)
+    n_train, n_test = side_sizes(examples)
+    train = _at_most(train, max_train_rows)
     model_folder = _model_folder(output, train)
 
     model, seconds = selection.timed_fit(models.random_forest(numTrees=trees), train, scale=True)
     predictions = materialize(
         models.score_examples(model, test).select("label", "prediction", "probability", "score")
     )
+    roc_points, areas = curves.roc_curve_and_auc(predictions)
 
-    summary = curves.evaluate(predictions).select(
+    summary = metrics.with_metrics(metrics.outcome_counts(predictions)).select(
         flows.agg(F.count("*")).scalar().alias("n_loaded"),
         F.lit(n_train + n_test).cast("bigint").alias("n_clean"),
         F.least(F.lit(n_train), F.lit(max_train_rows)).cast("bigint").alias("n_train"),
@@ -69,13 +69,13 @@ def train_detector(
         F.col("n_attack").alias("n_test_attack"),
         *metrics.OUTCOMES,
         *metrics.HEADLINE_METRICS,
-        "auc",
+        areas.select("auc").scalar().alias("auc"),
     )
     reports = {
         "summary": summary.fillna(0.0, metrics.HEADLINE_METRICS),
         "class_counts": class_balance(examples),
         "class_report": metrics.classification_report(predictions),
-        "roc_points": curves.roc_curve(predictions),
+        "roc_points": roc_points,
         "top_features": explain.top_features(explain.feature_importance(spark, model)),
         "fit_time": small_frame(spark, [(seconds,)], "seconds double"),
     }
@@ -88,6 +88,39 @@ def train_detector(
     return stored["summary"]
 
 
+def train_by_capture(spark: SparkSession, inputs: Sequence[str], output: str) -> DataFrame:
+    """Train, test and save the 20-tree forest, and account for the rows of every capture.
+
+    Writes ``model``, every test flow's score to ``test_predictions``, and to ``captures`` the rows
+    loaded, trained on and tested per capture, with the test outcomes. If nothing trains, no model
+    is saved, and scores and outcomes are null.
+    """
+    flows = read_captures(spark, inputs)
+    train, test = sides(attack_examples(flows))
+    model_folder = _model_folder(output, train)
+    model = models.train_random_forest(train)
+    if models.is_trained(model):
+        save_model(model, model_folder)
+
+    def if_trained(name: str) -> Column:
+        return F.when(F.lit(models.is_trained(model)), F.col(name)).alias(name)
+
+    scored = models.score_examples(model, test).select(
+        "flow_id", "capture_id", "label", if_trained("score"), if_trained("prediction")
+    )
+    predictions = write_table(scored, f"{output}/test_predictions")
+    n_rows, n_attack = F.count("*"), F.count_if(F.col("label") == 1)
+    loaded = flows.groupBy("capture_id").agg(n_rows.alias("n_loaded"))
+    trained = train.groupBy("capture_id").agg(n_rows.alias("n_train"))
+    tested = predictions.groupBy("capture_id").agg(
+        n_rows.alias("n_test"), n_attack.alias("n_test_attack"), *metrics.outcome_totals()
+    )
+    parts = loaded.unionByName(trained, True).unionByName(tested, True)
+    report = parts.groupBy("capture_id").agg(*(total(n).alias(n) for n in parts.columns[1:]))
+    outcomes = {name: if_trained(name) for name in metrics.OUTCOMES}
+    return write_table(report.withColumns(outcomes), f"{output}/captures")
+
+
 def compare_classifiers(
     spark: SparkSession, inputs: Sequence[str], output: str, positive: str = "Syn"
 ) -> DataFrame:
@@ -123,7 +156,7 @@ def size_sweep(
     spark: SparkSession, inputs: Sequence[str], output: str, cores: int = 4
 ) -> DataFrame:
     """Time the main job's forest on 25, 50, 75 and 100 percent of the flows. Writes ``sweep``."""
-    sweep = selection.training_size_sweep(attack_examples(read_captures(spark, inputs)))
+    sweep = selection.training_size_sweep(read_captures(spark, inputs))
     return write_table(selection.sweep_ratios(sweep, cores), f"{output}/sweep")
 
 
@@ -136,7 +169,8 @@ def save_forest(spark: SparkSession, inputs: Sequence[str], output: str) -> Data
     model_folder = _model_folder(output, train)
     model = models.train_random_forest(train, scale=True)
     save_model(model, model_folder)
-    reloaded = models.score_examples(load_model(spark, model_folder), test).select(
+    loaded = load_model(spark, model_folder, allow_untrained=True)
+    reloaded = models.score_examples(loaded, test).select(
         *test.columns, F.col("score").alias("reloaded_score")
     )
     scores = models.score_examples(model, reloaded).select(

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsieve.functions.rows import content_hash, quote
@@ -21,16 +22,19 @@ class SchemaMismatchError(ValueError):
     """Tables that were to be united do not have the same columns."""
 
 
+def standard_name(heading: str, data_type: str) -> str:
+    """The name that :func:`standardize_names` gives a column."""
+    name = re.sub(r"\W+", "_", re.sub(r"/s\b", " per s", heading.lower())).strip("_")
+    return "raw_label" if (name, data_type) == ("label", "string") else name
+
+
 def standardize_names(flows: DataFrame) -> DataFrame:
     """Rename flow-meter headings such as ``Flow Bytes/s`` to names like ``flow_bytes_per_s``.
 
     A text column called ``Label`` becomes ``raw_label``. Spark's names ignore case, so it would
     otherwise be replaced by the binary ``label`` and the attack family would be lost.
     """
-    names = []
-    for heading, data_type in flows.dtypes:
-        name = re.sub(r"\W+", "_", re.sub(r"/s\b", " per s", heading.lower())).strip("_")
-        names.append("raw_label" if (name, data_type) == ("label", "string") else name)
+    names = [standard_name(heading, data_type) for heading, data_type in flows.dtypes]
     clashes = [heading for heading, name in zip(flows.columns, names) if names.count(name) > 1]
     if clashes:
         raise SchemaMismatchError(f"columns {clashes} would get the same name")
@@ -47,11 +51,34 @@ def ensure_flow_id(flows: DataFrame) -> DataFrame:
     return flows.withColumn("flow_id", content_hash(flows, sorted(feature_columns(flows)), seed=0))
 
 
+def can_mix(one: str, other: str) -> bool:
+    """Whether two types are the same or both numbers."""
+    return one == other or (one.startswith(_NUMBER_TYPES) and other.startswith(_NUMBER_TYPES))
+
+
+def _only_widens(source: str, target: str) -> bool:
+    return can_mix(source, target) and common_type("", {source, target}) == target
+
+
+def unfitting_columns(flows: DataFrame, types: Mapping[str, str], by: str) -> dict[str, list[str]]:
+    """For each value of ``by`` that has any, the columns that :func:`cast_columns` would refuse."""
+    stored = dict(flows.dtypes)
+    narrowed = [name for name in types if not _only_widens(stored[name], types[name])]
+    if not narrowed:
+        return {}
+    tests = ", ".join(
+        f"if(try_cast({quote(name)} AS {types[name]}) <=> {quote(name)}, NULL, {name!r})"
+        for name in narrowed
+    )
+    faults = flows.selectExpr(quote(by), f"explode(array_compact(array({tests}))) AS name")
+    return dict(faults.groupBy(by).agg(F.sort_array(F.collect_set("name"))).collect())
+
+
 def _cast_sql(name: str, source: str, target: str) -> str:
     column = quote(name)
     if source == target:
         return column
-    if source.startswith(_NUMBER_TYPES) and common_type(name, {source, target}) == target:
+    if _only_widens(source, target):
         return f"CAST({column} AS {target}) AS {column}"
     narrowed = f"try_cast({column} AS {target})"
     complaint = f"concat({column}, {f' in column {name} does not fit {target}'!r})"
@@ -75,13 +102,14 @@ def to_storage_layout(flows: DataFrame) -> DataFrame:
 
     Standard columns come first, as declared. Other features follow by name, as doubles.
     """
-    declared = _types_of(FLOW_SCHEMA)
+    declared = types_of(FLOW_SCHEMA)
     standard = {name: declared[name] for name in declared if name in flows.columns}
     others = sorted(set(feature_columns(flows)) - set(standard))
     return _conform(flows, {**standard, **dict.fromkeys(others, "double")})
 
 
-def _types_of(schema: StructType) -> dict[str, str]:
+def types_of(schema: StructType) -> dict[str, str]:
+    """The name of each column's type."""
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
@@ -126,7 +154,7 @@ def union_flows(
                 f"missing columns {sorted(missing)}, extra columns {sorted(extra)}"
             )
     if schema:
-        types = _types_of(schema)
+        types = types_of(schema)
     else:
         stored = [dict(table.dtypes) for table in tables.values()]
         types = {name: common_type(name, {layout[name] for layout in stored}) for name in names}

@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 
 from flowsieve.operators.cleaning import clean_flows
 from flowsieve.operators.features import assemble_features
 from flowsieve.operators.labels import label_attacks
 from flowsieve.operators.sampling import assign_side
-from flowsieve.runtime import materialize
+from flowsieve.runtime import store
+
+
+def _store_examples(labelled: DataFrame, partitions: Mapping[str, Column]) -> DataFrame:
+    examples = assign_side(assemble_features(labelled)).withColumns(dict(partitions))
+    folders = ["side", *partitions]
+    # Bagging draws by position, and a shuffle delivers rows in no fixed order.
+    order = [name for name in ("flow_id", "raw_label") if name in examples.columns]
+    return store(examples.sortWithinPartitions(*folders, *order), folders)
 
 
 def to_examples(labelled: DataFrame) -> DataFrame:
     """Give usable, labelled flows a ``side`` and a ``features`` vector, and store them once.
 
     A fit reads its input several times and an experiment makes several fits. None of them
-    repeats the loading, cleaning or assembling.
+    repeats the loading, cleaning or assembling. The table is Parquet with a folder per side, so
+    a count reads no vectors and a fit no test rows. Rows are spread by id, so the fits are as
+    parallel as the size of the data allows, however few files it came in.
     """
-    return materialize(assign_side(assemble_features(labelled)))
+    return _store_examples(labelled.hint("rebalance", "flow_id"), {})
 
 
-def attack_examples(flows: DataFrame) -> DataFrame:
-    """Clean raw flows, label them normal or attack, and turn them into examples."""
-    # Bagging draws by position, and a shuffle delivers rows in no fixed order.
-    clean = clean_flows(flows).sortWithinPartitions("flow_id", "raw_label")
-    return to_examples(label_attacks(clean))
+def attack_examples(flows: DataFrame, **partitions: Column) -> DataFrame:
+    """Clean raw flows, label them normal or attack, and store them as :func:`to_examples` does.
+
+    ``partitions`` are further columns by which readers are to skip folders.
+    """
+    return _store_examples(label_attacks(clean_flows(flows)), partitions)

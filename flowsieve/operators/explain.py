@@ -1,18 +1,28 @@
-"""Look inside fitted detectors: importances, rules, weights and learning curves."""
+"""Look inside fitted detectors: importances, rules, weights, learning curves and single scores."""
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import softplus
+from flowsieve.functions.rows import all_finite, name_of_slot
 from flowsieve.operators.features import blank_examples
-from flowsieve.operators.models import classify_examples, model_features
+from flowsieve.operators.models import (
+    classify_examples,
+    is_trained,
+    model_features,
+    required_features,
+    score_flows,
+)
 from flowsieve.runtime import scratch_folder, small_frame
 
 
@@ -41,14 +51,24 @@ def top_features(importances: DataFrame, k: int = 15) -> DataFrame:
     return importances.orderBy(F.desc("importance"), "feature").limit(k)
 
 
-def _tree_splits(spark: SparkSession, model: PipelineModel) -> dict[int, tuple]:
-    """Each node's ``(feature, threshold)`` by node number, in preorder; leaves have two Nones."""
-    # PySpark has no accessor for tree nodes, but a saved tree lists them as a Parquet table.
+def _saved_nodes(spark: SparkSession, model: PipelineModel) -> list[Row]:
+    """PySpark has no accessor for tree nodes, but a saved model lists them as a Parquet table."""
     folder = f"{scratch_folder(spark, 'tree')}/model"
     model.stages[-1].save(folder)
+    return spark.read.parquet(f"{folder}/data").collect()
+
+
+def _with_leaves(model: PipelineModel) -> PipelineModel:
+    """The same detector, also giving the ``leaf`` that a row reaches in each tree, in preorder."""
+    *preparation, trees = model.stages
+    return PipelineModel([*preparation, trees.copy({trees.leafCol: "leaf"})])
+
+
+def _tree_splits(spark: SparkSession, model: PipelineModel) -> dict[int, tuple]:
+    """Each node's ``(feature, threshold)`` by node number, in preorder; leaves have two Nones."""
     features, units = model_features(model), _units(model)
     numbers, splits = {0: 1}, {}
-    for node in sorted(spark.read.parquet(f"{folder}/data").collect(), key=lambda node: node.id):
+    for node in sorted(_saved_nodes(spark, model), key=lambda node: node.id):
         number = numbers[node.id]
         splits[number] = None, None
         if node.leftChild >= 0:
@@ -67,9 +87,7 @@ def tree_rules(model: PipelineModel, examples: DataFrame) -> DataFrame:
     spark = examples.sparkSession
     splits = _tree_splits(spark, model)
     leaves = [number for number, (feature, _) in splits.items() if feature is None]
-    *preparation, tree = model.stages
-    with_leaves = PipelineModel([*preparation, tree.copy({tree.leafCol: "leaf"})])
-    arrivals = classify_examples(with_leaves, examples).groupBy("leaf", "label").count()
+    arrivals = classify_examples(_with_leaves(model), examples).groupBy("leaf", "label").count()
 
     n, n_attack = Counter(), Counter()
     for leaf, label, count in arrivals.collect():
@@ -83,6 +101,58 @@ def tree_rules(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return small_frame(spark, rows, ddl)
 
 
+def _attack_share(node: Row) -> float:
+    return node.impurityStats[1] / (sum(node.impurityStats) or 1)
+
+
+def _leaf_contributions(nodes: Mapping[int, Row], n_features: int) -> np.ndarray:
+    """For each leaf of a tree: how the splits on each feature moved the attack share on its way."""
+    moved = {0: np.zeros(n_features)}
+    for number, node in sorted(nodes.items()):
+        if node.leftChild >= 0:
+            so_far = moved.pop(number)
+            for child in (node.leftChild, node.rightChild):
+                moved[child] = so_far.copy()
+                step = _attack_share(nodes[child]) - _attack_share(node)
+                moved[child][node.split.featureIndex] += step
+    return np.array([moved[leaf] for leaf in sorted(moved)])
+
+
+def explain_scores(model: PipelineModel, flows: DataFrame) -> DataFrame:
+    """Say why a forest scores each scorable flow as it does, without a shuffle.
+
+    The features give way to ``score``, ``baseline``, ``contributions`` by slot, and the
+    ``top_feature``, which pushes most towards attack. The baseline is the trees' mean attack share
+    at the root. Each split on the flow's path changes that share, and the change is credited to
+    the split's feature, so baseline and contributions add up to the score. An untrained forest
+    has nothing to say and gives no rows.
+    """
+    features, forest = model_features(model), defaultdict(dict)
+    for tree, node in _saved_nodes(flows.sparkSession, model):
+        forest[tree][node.id] = node
+    # Bagging can leave a tree of a tiny table without rows, and such a tree has no vote.
+    n_voting = sum(any(nodes[0].impurityStats) for nodes in forest.values()) or 1
+    baseline = sum(_attack_share(nodes[0]) for nodes in forest.values()) / n_voting
+    tables = [_leaf_contributions(forest[tree], len(features)) for tree in sorted(forest)]
+
+    @F.arrow_udf("array<double>")
+    def contributions(leaves: pa.Array) -> pa.Array:
+        reached = leaves.flatten().to_numpy().astype(int).reshape(-1, len(tables))
+        mean = sum(table[leaf] for table, leaf in zip(tables, reached.T)) / n_voting
+        offsets = np.arange(len(mean) + 1, dtype=np.int32) * mean.shape[1]
+        return pa.ListArray.from_arrays(offsets, mean.ravel())
+
+    scorable = flows.where(all_finite(flows, required_features(model, flows)) & is_trained(model))
+    explained = score_flows(_with_leaves(model), scorable).select(
+        *(name for name in flows.columns if name not in features),
+        "score",
+        F.lit(baseline).alias("baseline"),
+        contributions(vector_to_array(F.col("leaf"))).alias("contributions"),
+    )
+    top_slot = F.array_position("contributions", F.array_max("contributions")).cast("int") - 1
+    return explained.withColumn("top_feature", name_of_slot(features, top_slot))
+
+
 def _log_loss(log_odds: Column) -> Column:
     return softplus(F.when(F.col("label") == 1, -log_odds).otherwise(log_odds))
 

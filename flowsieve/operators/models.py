@@ -7,7 +7,6 @@ one was asked for, and the classifier. It therefore scores raw feature columns o
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
@@ -38,10 +37,8 @@ _log = logging.getLogger(__name__)
 _TREE_SETTINGS = {"maxDepth": 5, "maxBins": 32, "seed": DEFAULT_SEED}
 _MODEL_OUTPUTS = ("rawPrediction", "probability", "score", "prediction")
 
-# A fit makes up to a hundred passes, and a tree node's histograms from all tasks of a pass meet in
-# one task. More tasks than this, or smaller ones for a gradient, cost more than they gain.
-_MAX_TASKS_PER_PASS = 10_000
-_MIN_ROWS_PER_GRADIENT_TASK = 100_000
+# The id of a detector that was fitted on no rows. It is saved and loaded with the detector.
+_UNTRAINED = "UntrainedDetector"
 
 
 def random_forest(**params) -> RandomForestClassifier:
@@ -70,11 +67,9 @@ def logistic(**params) -> LogisticRegression:
 
 
 def _as_input_of(classifier: Estimator, train: DataFrame, n_classes: int) -> DataFrame:
-    if train.rdd.getNumPartitions() > _MAX_TASKS_PER_PASS:
-        train = train.coalesce(_MAX_TASKS_PER_PASS)
     if isinstance(classifier, LogisticRegression):
         # Its classes stay undeclared: told of two and shown one, it takes that one for attacks.
-        return train.coalesce(math.ceil(train.count() / _MIN_ROWS_PER_GRADIENT_TASK))
+        return train
     # Declaring the classes saves a scan, and keeps a slot for a class that no row happens to have.
     return train.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
 
@@ -88,16 +83,16 @@ def fit_detector(
 ) -> PipelineModel:
     """Fit a classifier on rows with a ``label`` and feature columns or a ``features`` vector.
 
-    The rows are read several times, so pass materialised examples where they are costly to make.
+    The rows are read several times, so pass stored examples where they are costly to make.
     With ``scale``, features are divided by their deviations over these rows alone. Without any
-    rows the detector is undecided: it scores every flow 0.5 and flags none.
+    rows the detector scores every flow 0.5, flags none and fails :func:`is_trained`.
     """
     if "features" not in train.columns:
         train = assemble_features(train, feature_cols)
     elif feature_cols:
         train = keep_features(train, feature_cols)
-    overrides = {}
-    if train.isEmpty():
+    overrides, has_no_rows = {}, train.isEmpty()
+    if has_no_rows:
         _log.warning("there are no rows to train on; the detector will flag nothing")
         train = blank_examples(train, n_classes)
         if classifier.hasParam("bootstrap"):
@@ -114,7 +109,15 @@ def fit_detector(
         train = scaler.transform(train)
         overrides[classifier.featuresCol] = scaler.getOutputCol()
     _log.info("fitting a %s", type(classifier).__name__)
-    return PipelineModel([*stages, classifier.fit(train, overrides)])
+    model = PipelineModel([*stages, classifier.fit(train, overrides)])
+    if has_no_rows:
+        model.uid = _UNTRAINED
+    return model
+
+
+def is_trained(model: PipelineModel) -> bool:
+    """Whether a detector had any rows to learn from."""
+    return model.uid != _UNTRAINED
 
 
 def train_random_forest(
@@ -150,6 +153,15 @@ def model_features(model: PipelineModel) -> list[str]:
     return model.stages[0].getInputCols()
 
 
+def required_features(model: PipelineModel, flows: DataFrame) -> list[str]:
+    """:func:`model_features`, after making sure that the flows have them all."""
+    features = model_features(model)
+    missing = [name for name in features if name not in flows.columns]
+    if missing:
+        raise ValueError(f"the flows lack features that the model needs: {missing}")
+    return features
+
+
 def classify_examples(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Apply a model of any number of classes to rows that already have a ``features`` vector."""
     if slot_names(examples) != model_features(model):
@@ -173,11 +185,7 @@ def score_flows(model: PipelineModel, flows: DataFrame) -> DataFrame:
     Adds ``scorable``, which is false if a feature is null, NaN or infinite, and then
     ``rawPrediction``, ``probability``, ``score`` and ``prediction``, which are null for such rows.
     """
-    features = model_features(model)
-    missing = [name for name in features if name not in flows.columns]
-    if missing:
-        raise ValueError(f"the flows lack features that the model needs: {missing}")
-    marked = flows.withColumn("scorable", all_finite(flows, features))
+    marked = flows.withColumn("scorable", all_finite(flows, required_features(model, flows)))
     scored = _with_decision(model.transform(marked)).drop("features", "scaled_features")
     return scored.withColumns(
         {name: F.when(F.col("scorable"), F.col(name)) for name in _MODEL_OUTPUTS}

@@ -1,7 +1,7 @@
 """Choose a model: compare kinds of classifier, forest sizes, feature sets and amounts of data.
 
-Each study takes materialised examples, fits its models on the cluster and brings back only a row
-of counts per model.
+Each study works on stored examples, fits its models on the cluster and brings back only a row of
+counts per model.
 """
 
 from __future__ import annotations
@@ -14,11 +14,13 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from flowsieve.functions.draws import keyed_draw
 from flowsieve.operators import models
+from flowsieve.operators.examples import attack_examples
 from flowsieve.operators.explain import ranked_features
 from flowsieve.operators.features import fit_scaler, scale_features
 from flowsieve.operators.metrics import OUTCOMES, outcome_counts, with_metrics
-from flowsieve.operators.sampling import sample_flows, side_sizes, sides
+from flowsieve.operators.sampling import side_sizes, sides
 from flowsieve.runtime import cached, map_concurrently, small_frame
 
 OUTCOMES_DDL = ", ".join(f"{name} bigint" for name in OUTCOMES)
@@ -121,25 +123,31 @@ def top_features_refit(examples: DataFrame, sizes: Sequence[int] = (15, 10)) ->
 
 
 def training_size_sweep(
-    examples: DataFrame,
+    flows: DataFrame,
     classifier: Callable[[], Estimator] = models.quick_forest,
     sizes_pct: Sequence[int] = (25, 50, 75, 100),
 ) -> DataFrame:
-    """Time a fit on nested samples of the examples: ``(size_pct, n_sample, n_train, seconds)``.
+    """Time a fit on nested samples of the clean flows: ``(size_pct, n_sample, n_train, seconds)``.
 
-    Each sample is scaled and cached before its clock starts, and the fits run one at a time, so
+    Examples are stored by the smallest sample that has them, so a fit reads only its own rows.
+    Those are scaled and cached before its clock starts, and the fits run one at a time, so
     ``seconds`` is the fit alone.
     """
-    scaler = fit_scaler(sides(examples)[0])
+    draw = keyed_draw(F.col("flow_id"), "sweep")
+    first_size = F.coalesce(*(F.when(draw < size / 100, size) for size in sorted(sizes_pct)))
+    examples = attack_examples(flows, first_size=first_size).where("first_size IS NOT NULL")
+    counts = examples.groupBy("first_size").count().collect()
+    train, _ = sides(examples)
+    scaler = fit_scaler(train)
     rows = []
     for size_pct in sizes_pct:
-        drawn = sample_flows(examples, size_pct / 100, purpose="sweep")
-        with cached(scale_features(drawn.select("side", "label", "features"), scaler)) as sample:
-            n_train, n_test = side_sizes(sample)
-            _, seconds = timed_fit(classifier(), sides(sample)[0])
-        rows.append((size_pct, n_train + n_test, n_train, seconds))
+        drawn = train.where(F.col("first_size") <= size_pct).select("label", "features")
+        with cached(scale_features(drawn, scaler)) as sample:
+            n_train = sample.count()
+            _, seconds = timed_fit(classifier(), sample)
+        rows.append((size_pct, sum(n for size, n in counts if size <= size_pct), n_train, seconds))
     ddl = "size_pct int, n_sample bigint, n_train bigint, seconds double"
-    return small_frame(examples.sparkSession, rows, ddl)
+    return small_frame(flows.sparkSession, rows, ddl)
 
 
 def timed_fit(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.labels import attack_label
@@ -15,7 +15,7 @@ from flowsieve.operators.curves import evaluate
 from flowsieve.operators.features import assemble_features
 from flowsieve.operators.metrics import OUTCOMES, with_metrics
 from flowsieve.operators.selection import OUTCOMES_DDL, held_out_outcomes
-from flowsieve.runtime import map_concurrently, materialize, small_frame
+from flowsieve.runtime import map_concurrently, small_frame, store
 
 
 def _test_set_sizes(examples: DataFrame, column: str) -> list[Row]:
@@ -92,6 +92,30 @@ def _known_before(history: DataFrame, day: date) -> DataFrame:
     return history.where((F.col("day") < day) & (F.col("decided_day") < day) & still_stood)
 
 
+def _sizes_by_day(history: DataFrame) -> list[Row]:
+    """For each day that has test rows: how many, and how many could train before it, by class.
+
+    A row joins the training set on the day after both flow and verdict are in, and leaves it on
+    the day after its revision. One aggregate counts these events, and their running sum the set.
+    """
+    joins = F.date_add(F.greatest("day", "decided_day"), 1)
+    leaves = F.greatest(joins, F.date_add("revised_day", 1))
+
+    def event(day: Column, train: int, test: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(train).alias("train"), F.lit(test).alias("test"))
+
+    last = F.when(F.col("revised_day").isNull(), event(F.col("day"), 0, 1))
+    events = F.array(event(joins, 1, 0), last.otherwise(event(leaves, -1, 0)))
+    so_far, label = Window.orderBy("day"), F.col("label")
+    days = history.select(label, F.inline(events)).groupBy("day").agg(
+        F.sum(F.sum("train")).over(so_far).alias("n_train"),
+        F.sum(F.sum(label * F.col("train"))).over(so_far).alias("n_train_attack"),
+        F.sum("test").alias("n_test"),
+        F.sum(label * F.col("test")).alias("n_test_attack"),
+    )
+    return sorted(days.where("n_test > 0").collect())
+
+
 def daily_retrain_backtest(feed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Replay nightly retraining and give each next UTC day's accuracy.
 
@@ -99,19 +123,18 @@ def daily_retrain_backtest(feed: DataFrame, verdicts: DataFrame) -> DataFrame:
     are marked by their final verdicts. Accuracy is null until training has both classes.
     """
     spark = feed.sparkSession
-    history = materialize(label_history(feed, verdicts))
+    history = label_history(feed, verdicts).sortWithinPartitions("day", "flow_id", "decided_day")
+    history = store(history, partition_by=["day"])
     final = history.where(F.col("revised_day").isNull())
 
-    def trial(test_set: Row) -> tuple:
-        train = _known_before(history, test_set.day)
-        n_train, n_attack = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    def trial(sizes: Row) -> tuple:
         accuracy = None
-        if 0 < n_attack < n_train:
-            model = models.fit_detector(models.quick_forest(), train)
-            outcomes = held_out_outcomes(model, final.where(F.col("day") == test_set.day))
-            accuracy = (outcomes.tn + outcomes.tp) / test_set.n
-        return test_set.day, n_train, test_set.n, test_set.n_attack, accuracy
+        if 0 < sizes.n_train_attack < sizes.n_train:
+            model = models.fit_detector(models.quick_forest(), _known_before(history, sizes.day))
+            outcomes = held_out_outcomes(model, final.where(F.col("day") == sizes.day))
+            accuracy = (outcomes.tn + outcomes.tp) / sizes.n_test
+        return sizes.day, sizes.n_train, sizes.n_test, sizes.n_test_attack, accuracy
 
-    rows = map_concurrently(spark, trial, _test_set_sizes(final, "day"))
+    rows = map_concurrently(spark, trial, _sizes_by_day(history))
     ddl = "day date, n_train bigint, n_test bigint, n_test_attack bigint, accuracy double"
     return small_frame(spark, rows, ddl)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,10 +56,17 @@ def train_and_save_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.save_forest(spark, inputs, scratch_folder(spark, "forest"))
 
 
-def _scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_feed(spark: SparkSession, data_dir: str, job: Callable = scoring.score) -> DataFrame:
     data, output = DataFolder(spark, data_dir), scratch_folder(spark, "scoring")
     training.release_forest(spark, data.paths("flows"), output)
-    return scoring.score(spark, data.paths("flow_feed"), f"{output}/model", output)
+    # A report covers the feed even if no flow was fit to train on; the fit warns of that.
+    return job(spark, data.paths("flow_feed"), f"{output}/model", output, allow_untrained=True)
+
+
+def explain_flow_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the saved forest scored each usable delivery as it did: the score, feature by feature."""
+    columns = ("delivery_id", "flow_id", "score", "baseline", "contributions", "top_feature")
+    return _scored_feed(spark, data_dir, scoring.explain).select(*columns)
 
 
 def score_new_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.schema import FLOW_SCHEMA
-from flowsieve.session import tune_for_wide_rows
 from flowsieve.sources.captures import read_captures
 
 CAPTURE_TABLES = ("flows", "flows_narrow", "syn_flows")
 
 
 class DataFolder:
-    """A folder of the standard tables. Opening it tunes the session for their wide rows."""
+    """A folder of the standard tables."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = tune_for_wide_rows(spark), folder
+        self._spark, self._folder = spark, folder
 
     def path(self, name: str) -> str:
         """Where a table is stored."""

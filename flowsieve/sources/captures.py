@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-import math
-import posixpath
-import re
-import urllib.parse
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from hashlib import sha256
+from itertools import groupby
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyarrow.parquet import read_schema
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,70 +16,30 @@ from flowsieve.operators.conform import (
     cast_columns,
     common_type,
     ensure_flow_id,
+    standard_name,
     standardize_names,
+    types_of,
     union_flows,
 )
-from flowsieve.runtime import map_concurrently, small_frame
+from flowsieve.runtime import map_concurrently
+from flowsieve.schema import FEED_SCHEMA, FLOW_SCHEMA
+from flowsieve.sources import listing
+from flowsieve.sources.listing import FileSet
 
 # The two counters whose width exporters are known to vary, and the types they always get.
 PINNED_TYPES = {"fwd_header_length": "bigint", "fwd_act_data_packets": "int"}
 
+_STANDARD_TYPES = types_of(FLOW_SCHEMA) | types_of(FEED_SCHEMA)
+
 # Spark reads these as any wider number type. A bigint needs a cast to become a double.
 _WIDENED_ON_READ = ("tinyint", "smallint", "int", "float")
 
-# Up to this many files are opened one by one, which is quicker than starting Python workers.
-_FEW_FILES = 16
-_FOOTERS_PER_TASK = 200
-
 
 def read_flows(spark: SparkSession, path: str) -> DataFrame:
     """Read one Parquet table of flows with its own types, under standard names and with ids."""
     return ensure_flow_id(standardize_names(spark.read.parquet(path)))
 
 
-def capture_files(spark: SparkSession, path: str) -> list[str]:
-    """The file at ``path``, or the Parquet files directly in that folder.
-
-    As everywhere in Spark, names that start with a dot or an underscore are hidden.
-    """
-    if not files.is_folder(spark, path):
-        return [files.full_path(spark, path)]
-    listed = files.list_files(spark, path, ".parquet")
-    visible = [name for name in listed if not posixpath.basename(name).startswith((".", "_"))]
-    if not visible:
-        raise FileNotFoundError(f"{path} holds no Parquet files")
-    return visible
-
-
-def _layout_digests(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """A digest of each file's schema. The executors read the footers, and nothing more."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folders = {}
-
-        def layout(path: str) -> str:
-            folder, name = posixpath.split(path)
-            try:
-                if folder not in folders:
-                    uri = urllib.parse.quote(re.sub(r"^s3[an]:", "s3:", folder), safe="/:@")
-                    folders[folder] = FileSystem.from_uri(uri)
-                file_system, inner = folders[folder]
-                schema = read_schema(f"{inner}/{name}", filesystem=file_system)
-            except (OSError, pa.ArrowException):
-                # A digest of its own leaves the file to Spark, which reports a real fault.
-                return path
-            return sha256(schema.remove_metadata().serialize()).hexdigest()
-
-        for batch in batches:
-            layouts = [layout(path) for path in batch.column("path").to_pylist()]
-            yield batch.append_column("layout", pa.array(layouts, pa.string()))
-
-    listing = small_frame(spark, ((path,) for path in paths), "path string")
-    spread = listing.repartition(math.ceil(len(paths) / _FOOTERS_PER_TASK))
-    layout_of = dict(spread.mapInArrow(describe, "path string, layout string").collect())
-    return [layout_of[path] for path in paths]
-
-
 def _widened(layouts: Sequence[Mapping[str, str]]) -> list[str]:
     """The schema to read each layout with, as alike as the Parquet reader can make them."""
     stored = defaultdict(set)
@@ -104,22 +57,45 @@ def _widened(layouts: Sequence[Mapping[str, str]]) -> list[str]:
     ]
 
 
-def _fewest_scans(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
-    """One scan for all the files that one schema can read, under the name of the first."""
+def _fewest_scans(found: FileSet, with_source: bool) -> Iterator[tuple[str, DataFrame]]:
+    """One scan for all the files that one schema can read, with the name of the first."""
+    spark, described = found.listing.sparkSession, listing.with_layouts(found.listing)
+    samples = listing.layout_samples(described)
+    if not samples:
+        raise FileNotFoundError(f"{found.whole or 'the folder'} holds no Parquet files")
+    named = {heading: standard_name(heading, kind) for heading, kind in found.partitions.items()}
+    added = {key: _STANDARD_TYPES[name] for key, name in named.items() if name in _STANDARD_TYPES}
 
     def layout_of(path: str) -> dict[str, str]:
-        return dict(spark.read.parquet(files.escape_glob(path)).dtypes)
+        return listing.stored_types(spark, path) | added
 
-    digests = paths if len(paths) <= _FEW_FILES else _layout_digests(spark, paths)
-    samples = dict(zip(digests, paths))
     schemas = dict(zip(samples, _widened(map_concurrently(spark, layout_of, samples.values()))))
-    groups = defaultdict(list)
-    for path, digest in zip(paths, digests):
-        groups[schemas[digest]].append(path)
-    return {
-        group[0]: spark.read.schema(schema).parquet(*map(files.escape_glob, group))
-        for schema, group in groups.items()
-    }
+    if found.whole and len(set(schemas.values())) == 1:
+        groups = dict.fromkeys(schemas.values())
+    else:
+        groups = defaultdict(list)
+        for _, path, layout in described.collect():
+            groups[schemas[layout]].append(path)
+    for schema, paths in groups.items():
+        scan = found.scan(schema, paths)
+        if with_source:
+            scan = scan.withColumn("source_file", F.col("_metadata.file_path"))
+        yield paths[0] if paths else found.whole, scan.drop(*(named.keys() - added.keys()))
+
+
+def read_file_sets(
+    sets: Sequence[FileSet], schema: StructType | None = None, with_source: bool = False
+) -> DataFrame:
+    """Read sets of capture files as one table; see :func:`read_captures`."""
+    if with_source:
+        schema = schema and StructType(list(schema)).add("source_file", "string")
+    scans = {}
+    for number, found in enumerate(sets, start=1):
+        for name, scan in _fewest_scans(found, with_source):
+            scans[f"{name} of input {number}" if name in scans else name] = standardize_names(scan)
+    united = union_flows(scans, schema)
+    pinned = {name: kind for name, kind in PINNED_TYPES.items() if name in united.columns}
+    return ensure_flow_id(cast_columns(united, pinned))
 
 
 def read_captures(
@@ -128,25 +104,26 @@ def read_captures(
     schema: StructType | None = None,
     with_source: bool = False,
 ) -> DataFrame:
-    """Read capture files, and flat folders of them, as one table.
+    """Read Parquet files, patterns and whole tables, flat or partitioned, as one table.
 
     Columns match by standardised name and take their widest type, or that in ``schema``. A file
     with other columns than the rest is an error that names it. Files that differ only in order and
     width mostly share one scan. ``with_source`` adds each row's ``source_file``.
+
+    Folders such as ``capture_id=7`` add their column. Those that name no standard column, such as
+    ``hour=7``, only describe the storage, so they are read but can never become a feature.
     """
-    found = [name for path in paths for name in capture_files(spark, path)]
-    scans = _fewest_scans(spark, found)
-    if with_source:
-        source = F.col("_metadata.file_path")
-        scans = {name: scan.withColumn("source_file", source) for name, scan in scans.items()}
-        schema = schema and StructType(list(schema)).add("source_file", "string")
-    united = union_flows({name: standardize_names(scan) for name, scan in scans.items()}, schema)
-    pinned = {name: kind for name, kind in PINNED_TYPES.items() if name in united.columns}
-    return ensure_flow_id(cast_columns(united, pinned))
+    sets = []
+    for are_files, group in groupby(paths, lambda path: files.is_file(spark, path)):
+        if are_files:
+            sets.append(listing.named_files(spark, [files.full_path(spark, at) for at in group]))
+        else:
+            sets.extend(listing.table_files(spark, path) for path in group)
+    return read_file_sets(sets, schema, with_source)
 
 
 def read_flow_dir(
     spark: SparkSession, folder: str, schema: StructType | None = None, with_source: bool = False
 ) -> DataFrame:
-    """Read the Parquet files directly in one folder; see :func:`read_captures`."""
-    return read_captures(spark, [folder], schema, with_source)
+    """Read just the ``*.parquet`` files directly in an untidy folder; see :func:`read_captures`."""
+    return read_file_sets([listing.folder_files(spark, folder)], schema, with_source)

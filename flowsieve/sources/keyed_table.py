@@ -3,20 +3,25 @@
 A change writes only its own rows, to a new folder, and then publishes a small manifest of the
 folders that make up the table. One that is stopped midway has no manifest, so readers never see
 it. Nothing is ever deleted, so a reader is never cut off either.
+
+All folders are bucketed alike by the key. Old and new rows of a key therefore meet in one task,
+and neither a read nor a lookup shuffles any stored row.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowsieve import files
-from flowsieve.operators.joins import broadcast_if_small
+from flowsieve.functions.rows import pack, quote
+from flowsieve.runtime import is_single_machine, shuffle_partitions
 
 # After every 8th change the last 8 folders are folded into one, after every 64th the last 8 of
 # those, and so on. The number of folders and the rewrites of a row both grow logarithmically.
@@ -26,37 +31,34 @@ _FOLD = 8
 class KeyedTable:
     """A table with one row per key, changed by one writer in numbered versions from 0.
 
-    A key's current row is its last by the columns ``order``, and then by version.
+    A key's current row is its last by the columns ``order``, and then by version. Keys have no
+    nulls. The first change fixes the number of buckets: one per shuffle partition of a cluster,
+    or one per core of a single machine.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[str] = ()
     ) -> None:
-        self._spark, self._path, self._key, self._order = spark, path, list(key), list(order)
+        self._spark, self._key, self._order = spark, list(key), list(order)
+        self._path = files.full_path(spark, path)
 
     def version(self) -> int:
         """The newest version; -1 before the first change."""
         return files.count_numbered(self._spark, self._manifest_path) - 1
 
-    def notes(self) -> list[str]:
-        """The notes that were left with changes, oldest first."""
-        return self._manifest()["notes"]
-
     def read(self, changed_after: int = -1) -> DataFrame:
         """The current rows, or those that the changes after the given version amount to."""
         manifest = self._manifest()
         folders = [entry for entry in manifest["folders"] if entry["version"] > changed_after]
-        rows = self._scan(manifest, folders).where(F.col("_version") > changed_after)
+        rows = self._scan(manifest, folders or manifest["folders"][-1:])
+        rows = rows.where(F.col("_version") > changed_after)
         return (self._current(rows) if len(folders) > 1 else rows).drop("_version")
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        """The current rows for the keys of ``rows``. Few keys shuffle none of the table."""
-        manifest = self._manifest()
-        keys = broadcast_if_small(rows.select(self._key), rows.count())
-        found = self._scan(manifest, manifest["folders"]).join(keys, self._key, "left_semi")
-        return self._current(found).drop("_version")
+        """The current rows for the keys of ``rows``, which alone are sent to the buckets."""
+        return self.read().join(rows.select(self._key).hint("shuffle_hash"), self._key, "left_semi")
 
-    def upsert(self, rows: DataFrame, version: int, notes: Sequence[str] = ()) -> bool:
+    def upsert(self, rows: DataFrame, version: int) -> bool:
         """Insert or replace rows with distinct keys, and say whether that made a new version.
 
         Repeating the newest version does nothing. Pass a stream's batch id, and a batch that is
@@ -69,46 +71,73 @@ class KeyedTable:
             raise ValueError(f"{self._path} is at version {newest} and cannot take {version}")
 
         rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        manifest = {"schema": rows.schema.jsonValue(), **self._manifest()}
+        manifest = self._manifest() if version else self._first_manifest(rows)
         declared = StructType.fromJson(manifest["schema"])
         differing = set(rows.dtypes) ^ {(f.name, f.dataType.simpleString()) for f in declared}
         if differing:
             raise ValueError(f"the rows differ from {self._path} in columns {sorted(differing)}")
 
         folders = manifest["folders"]
-        folders.append(self._write(rows, version))
+        folders.append(self._write(manifest, rows, version))
         n_changes = version + 1
         while n_changes % _FOLD == 0:
             folded = self._current(self._scan(manifest, folders[-_FOLD:]))
-            folders[-_FOLD:] = [self._write(folded, version)]
+            folders[-_FOLD:] = [self._write(manifest, folded, version)]
             n_changes //= _FOLD
 
-        manifest["notes"].extend(notes)
         files.publish_text(self._spark, self._manifest_path(version), json.dumps(manifest))
         return True
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        # A key has at most one row per folder, so these windows are tiny.
-        last_first = Window.partitionBy(self._key).orderBy(*map(F.desc, [*self._order, "_version"]))
-        aged = rows.withColumn("_age", F.row_number().over(last_first))
-        return aged.where(F.col("_age") == 1).drop("_age")
+        """Find the replaced rows from the narrow columns, so that no whole row is sorted."""
+        winner = F.max(pack([*self._order, "_version"]))["_version"].alias("_winner")
+        contests = rows.groupBy(self._key).agg(winner, F.count("*").alias("_n")).where("_n > 1")
+        judged = rows.join(contests.hint("shuffle_hash"), self._key, "left")
+        current = judged.where("_winner IS NULL OR _winner = _version")
+        return current.selectExpr(*map(quote, rows.columns))
 
     def _manifest_path(self, version: int) -> str:
         return f"{self._path}/versions/{version}.json"
 
+    def _first_manifest(self, rows: DataFrame) -> dict:
+        spark = self._spark
+        on_one_machine = is_single_machine(spark) and spark.sparkContext.defaultParallelism
+        buckets = on_one_machine or shuffle_partitions(spark)
+        return {"schema": rows.schema.jsonValue(), "buckets": buckets, "folders": []}
+
     def _manifest(self) -> dict:
         version = self.version()
         if version < 0:
-            return {"folders": [], "notes": []}
-        return json.loads(files.read_text(self._spark, self._manifest_path(version)))
-
-    def _scan(self, manifest: dict, folders: Sequence[dict]) -> DataFrame:
-        if not manifest["folders"]:
             raise FileNotFoundError(f"nothing has been written to {self._path} yet")
-        reader = self._spark.read.schema(StructType.fromJson(manifest["schema"]))
-        return reader.parquet(*(f"{self._path}/{entry['name']}" for entry in folders))
+        manifest = json.loads(files.read_text(self._spark, self._manifest_path(version)))
+        if "buckets" not in manifest:
+            raise ValueError(f"{self._path} has no buckets; rebuild it in a new output folder")
+        return manifest
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """Spark buckets only named tables. Dropping the name of an external one keeps its files."""
+        name = f"flowsieve_{uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def _write(self, rows: DataFrame, version: int) -> dict:
-        name = f"data/{version}-{uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{name}")
-        return {"name": name, "version": version}
+    def _scan(self, manifest: dict, folders: Sequence[dict]) -> DataFrame:
+        declared = StructType.fromJson(manifest["schema"])
+        columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in declared)
+        choices = ",".join(entry["name"] for entry in folders)
+        location = f"{self._path}/data/{{{choices}}}"
+        with self._catalog_entry() as name:
+            self._spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location!r} CLUSTERED BY"
+                f" ({', '.join(map(quote, self._key))}) INTO {manifest['buckets']} BUCKETS"
+            )
+            return self._spark.table(name)
+
+    def _write(self, manifest: dict, rows: DataFrame, version: int) -> dict:
+        folder, buckets = f"{version}-{uuid4().hex}", manifest["buckets"]
+        writer = rows.repartition(buckets, *self._key).write.bucketBy(buckets, *self._key)
+        with self._catalog_entry() as name:
+            writer.saveAsTable(name, "parquet", path=f"{self._path}/data/{folder}")
+        return {"name": folder, "version": version}

@@ -6,26 +6,46 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from flowsieve import files
+from flowsieve.operators.models import is_trained
 
 
 class IncompleteModelError(ValueError):
     """A folder does not hold everything that a detector needs to score."""
 
 
+class UntrainedModelError(ValueError):
+    """A detector was fitted on no rows, so it would call every flow normal."""
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Save a detector in place of any earlier one."""
     files.claim_output(SparkSession.active(), path)
     model.write().overwrite().save(path)
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load a detector from its folder alone. Metadata without the fitted values is refused."""
+def load_model(spark: SparkSession, path: str, allow_untrained: bool = False) -> PipelineModel:
+    """Load a detector from its folder alone.
+
+    Metadata without the fitted values is refused, and by default a detector that learnt nothing.
+    """
     stages = files.count_matches(spark, path, "stages/*/metadata")
     fitted = files.count_matches(spark, path, "stages/*/data")
     # The assembler is the only stage that consists of metadata.
     if stages < 2 or fitted != stages - 1:
         raise IncompleteModelError(f"{path} does not hold a whole detector: fitted data is missing")
-    return PipelineModel.load(path)
+    model = PipelineModel.load(path)
+    if not (allow_untrained or is_trained(model)):
+        raise UntrainedModelError(f"the detector in {path} was fitted on no rows")
+    return model
+
+
+def holds_trained_model(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a whole detector that is fit for service."""
+    try:
+        load_model(spark, path)
+    except (IncompleteModelError, UntrainedModelError):
+        return False
+    return True
 
 
 class ModelVersions:
@@ -43,8 +63,8 @@ class ModelVersions:
         return files.read_text(self._spark, self._note_path(version))
 
     def load(self, version: int) -> PipelineModel:
-        """The detector of a published version."""
-        return load_model(self._spark, f"{self._path}/{version}")
+        """The detector of a published version. Its publisher answers for its training."""
+        return load_model(self._spark, f"{self._path}/{version}", allow_untrained=True)
 
     def publish(self, model: PipelineModel, note: str) -> int:
         """Save the next version. Readers see it only once it is whole."""

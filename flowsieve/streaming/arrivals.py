@@ -7,12 +7,14 @@ from collections.abc import Callable, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from flowsieve.functions.rows import quote
 from flowsieve.runtime import is_single_machine
 from flowsieve.session import left_open, temporary_settings
 from flowsieve.sources.keyed_table import KeyedTable
+from flowsieve.sources.listing import file_path
 
 # State that grows with the number of flows must not live on the executors' heap.
 _STATE_ON_DISK = {
@@ -23,16 +25,56 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# What a column of each type reads as in a file that lacks it. No sensor reports these values.
+_ABSENT = {
+    "int": "-2147480123",
+    "bigint": "-9223372036854770123L",
+    "double": "-1.2345678901234E-300D",
+    "string": "'<no such column in this file>'",
+    "timestamp": "TIMESTAMP'1902-03-04 05:06:07.890123Z'",
+    "array<double>": "array(-1.2345678901234E-300D)",
+}
 
-def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that appear in ``folder``, oldest first."""
+
+def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default, Spark ignores a file that was written a week before the newest one.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.options(maxFileAge="36500d", pathGlobFilter="*.parquet")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, pathGlobFilter="*.parquet")
+    return reader
+
+
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the rows of the ``*.parquet`` files that appear in ``folder``, oldest first.
+
+    A file that lacks a column of ``schema``, or has it under another heading, stops the stream
+    with its name; put a mended file in its place and resume. Spark would read the column as
+    nulls, and cleaning would drop the whole file unnoticed. So each column is given a default
+    for files without it, and the first row of every file is searched for those defaults.
+    """
+    absent = {field.name: _ABSENT[field.dataType.simpleString()] for field in schema}
+    marked = StructType()
+    for field in schema:
+        marked.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent[field.name]})
+    rows = _file_stream(spark, files_per_batch).schema(marked).parquet(folder)
+
+    tests = (f"if({quote(name)} <=> {value}, {name!r}, NULL)" for name, value in absent.items())
+    lacking = F.expr(f"concat_ws(', ', {', '.join(tests)})")
+    # input_file_name is not deterministic, so Spark moves no other filter ahead of this one.
+    complaint = F.concat(F.input_file_name(), F.lit(" lacks the columns "), lacking)
+    is_whole = (F.col("_metadata.row_index") > 0) | (lacking == "")
+    return rows.where(F.when(is_whole, True).otherwise(F.raise_error(complaint))).to(schema)
+
+
+def read_arriving_names(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the ``path`` of each ``*.parquet`` file that appears in ``folder``, unopened."""
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    reader = _file_stream(spark, files_per_batch).format("binaryFile").schema(columns)
+    return reader.load(folder).select(file_path())
 
 
 def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsieve.functions.rows import fingerprint, quote
+from flowsieve import files
+from flowsieve.functions.rows import FINGERPRINT_FORMAT, fingerprint, quote
 from flowsieve.operators import cleaning
 from flowsieve.operators.features import feature_name, feature_values
 from flowsieve.operators.feed import scorable_deliveries
@@ -36,9 +37,9 @@ def start_cleaning(flows: DataFrame, output: str, drain: bool = False) -> Stream
     usable = cleaning.drop_unusable(flows).selectExpr(*map(quote, identity))
     marked = usable.withColumn("fingerprint", fingerprint(usable, identity))
     unseen = label_attacks(drop_repeats(marked, ["fingerprint"]).drop("fingerprint"))
-    return append_to_table(
-        unseen, f"{output}/training_flows", f"{output}/progress/training_flows", drain
-    )
+    progress = f"{output}/progress/training_flows"
+    files.pin_format(flows.sparkSession, progress, FINGERPRINT_FORMAT)
+    return append_to_table(unseen, f"{output}/training_flows", progress, drain)
 
 
 def read_clean_flows(spark: SparkSession, output: str) -> DataFrame:

@@ -12,8 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.schema import FEED_SCHEMA, FLOW_SCHEMA, PREDICTION_LOG_SCHEMA, VERDICT_SCHEMA
 from flowsieve.sources.captures import read_captures
-from flowsieve.streaming import captures, labelling, monitoring, retraining, scoring
-from flowsieve.streaming.arrivals import await_all, read_arrivals
+from flowsieve.streaming import captures, ingestion, labelling, monitoring, retraining, scoring
+from flowsieve.streaming.arrivals import await_all, read_arrivals, read_arriving_names
+
+
+def ingest(
+    spark: SparkSession,
+    flows: str,
+    output: str,
+    files_per_batch: int | None = 10_000,
+    drain: bool = False,
+) -> DataFrame:
+    """Append arriving captures of any layout to ``flows``; list all, also unfit, in ``files``."""
+    arrivals = read_arriving_names(spark, flows, files_per_batch)
+    await_all(ingestion.start_ingestion(arrivals, output, drain))
+    return ingestion.read_file_ledger(spark, output)
 
 
 def clean(

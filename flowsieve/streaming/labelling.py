@@ -2,6 +2,7 @@
 
 Flows and verdicts are kept in separate tables and meet when they are read. Either may therefore
 come first, neither waits in memory for the other, and a revised verdict rewrites no features.
+Both tables are bucketed by flow, so they meet without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from flowsieve.sources.keyed_table import KeyedTable
 from flowsieve.streaming.arrivals import for_each_batch
 
 
-def _delivery_table(spark: SparkSession, output: str) -> KeyedTable:
+def delivery_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table of each flow's latest delivery."""
     return KeyedTable(spark, f"{output}/deliveries", ["flow_id"], order=feeds.DELIVERY_ORDER)
 
 
@@ -25,21 +27,27 @@ def verdict_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/verdicts", ["flow_id"], order=feeds.VERDICT_ORDER)
 
 
+def keep_deliveries(feed: DataFrame, output: str, drain: bool = False) -> StreamingQuery:
+    """Keep each flow's latest delivery, with its features."""
+    deliveries = delivery_table(feed.sparkSession, output)
+
+    def on_deliveries(batch: DataFrame, batch_id: int) -> None:
+        deliveries.upsert(feeds.latest_deliveries(batch), batch_id)
+
+    return for_each_batch(feed, on_deliveries, f"{output}/progress/deliveries", drain)
+
+
 def start_labelling(
     feed: DataFrame, verdicts: DataFrame, output: str, drain: bool = False
 ) -> list[StreamingQuery]:
     """Keep each flow's latest delivery, with its features, and each flow's latest verdict."""
-    deliveries = _delivery_table(feed.sparkSession, output)
     judgements = verdict_table(feed.sparkSession, output)
 
-    def on_deliveries(batch: DataFrame, batch_id: int) -> None:
-        deliveries.upsert(feeds.latest_deliveries(batch), batch_id)
-
     def on_verdicts(batch: DataFrame, batch_id: int) -> None:
         judgements.upsert(feeds.latest_verdicts(batch), batch_id)
 
     return [
-        for_each_batch(feed, on_deliveries, f"{output}/progress/deliveries", drain),
+        keep_deliveries(feed, output, drain),
         for_each_batch(verdicts, on_verdicts, f"{output}/progress/verdicts", drain),
     ]
 
@@ -49,4 +57,4 @@ def read_labelled_feed(spark: SparkSession, output: str) -> DataFrame:
     judgements = verdict_table(spark, output)
     none_yet = judgements.version() < 0
     verdicts = small_frame(spark, [], VERDICT_SCHEMA.toDDL()) if none_yet else judgements.read()
-    return feeds.attach_verdicts(_delivery_table(spark, output).read(), verdicts)
+    return feeds.attach_verdicts(delivery_table(spark, output).read(), verdicts)

@@ -28,7 +28,12 @@ def _target_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def start_target_counts(
-    feed: DataFrame, model: str, output: str, window_minutes: int = 5, drain: bool = False
+    feed: DataFrame,
+    model: str,
+    output: str,
+    window_minutes: int = 5,
+    drain: bool = False,
+    allow_untrained: bool = False,
 ) -> StreamingQuery:
     """Count the scorable flows per target and window of ``ended_at``, and those flagged.
 
@@ -36,7 +41,8 @@ def start_target_counts(
     was first counted. Being seen and being flagged are therefore separate events.
     """
     placed = feed.where(F.col("target_addr").isNotNull() & F.col("ended_at").isNotNull())
-    scored = score_flows(load_model(feed.sparkSession, model), placed).where("scorable")
+    detector = load_model(feed.sparkSession, model, allow_untrained)
+    scored = score_flows(detector, placed).where("scorable")
     kinds = F.when(F.col("prediction") == 1, F.lit(["seen", "flagged"])).otherwise(F.lit(["seen"]))
     events = scored.select(
         "target_addr",

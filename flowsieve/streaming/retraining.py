@@ -7,6 +7,7 @@ never holds up scoring, and the two may run in different applications.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,11 @@ from flowsieve.operators import feed as feeds
 from flowsieve.operators.examples import attack_examples
 from flowsieve.operators.features import assemble_features, slot_names
 from flowsieve.operators.models import score_flows, train_random_forest
-from flowsieve.runtime import cached
 from flowsieve.schema import FEED_SCHEMA
-from flowsieve.sources.model_store import ModelVersions
+from flowsieve.sources.model_store import ModelVersions, UntrainedModelError
 from flowsieve.sources.reports import write_table
-from flowsieve.streaming.arrivals import for_each_batch
-from flowsieve.streaming.labelling import verdict_table
+from flowsieve.streaming import labelling
+from flowsieve.streaming.arrivals import await_all, for_each_batch, read_arrivals
 from flowsieve.streaming.scoring import SCORE_COLUMNS
 
 MIN_NEW_VERDICTS = 10_000
@@ -39,36 +39,43 @@ def start_retraining(
     output: str,
     min_new_verdicts: int = MIN_NEW_VERDICTS,
     drain: bool = False,
+    allow_untrained: bool = False,
 ) -> StreamingQuery:
     """Publish a forest of the labelled captures ``flows``, then a new one as verdicts add up.
 
     Whenever ``min_new_verdicts`` more flows have received a verdict, the next forest learns from
-    the captures together with all judged flows that have arrived in ``feed_folder``.
+    the captures together with all judged flows that have arrived in ``feed_folder``. The captures
+    are cleaned on the first start only, and each feed file is prepared once and then stored.
+    Captures without a usable flow are an error, unless ``allow_untrained``.
     """
-    spark = flows.sparkSession
-    versions = _model_versions(spark, output)
-    judgements = verdict_table(spark, f"{output}/trainer")
-    captured = attack_examples(flows).select("label", "features")
+    spark, stored = flows.sparkSession, f"{output}/trainer"
+    versions, judgements = _model_versions(spark, output), labelling.verdict_table(spark, stored)
 
     def publish(examples: DataFrame, batch_id: int) -> None:
         versions.publish(train_random_forest(examples), json.dumps({"last_batch": batch_id}))
 
-    def judged_examples() -> DataFrame:
-        feed = spark.read.schema(FEED_SCHEMA).parquet(feed_folder, pathGlobFilter="*.parquet")
-        deliveries = feeds.latest_deliveries(feeds.scorable_deliveries(feed))
-        judged = feeds.attach_verdicts(deliveries, judgements.read()).where("label IS NOT NULL")
-        return assemble_features(judged, slot_names(captured)).select("label", "features")
+    def judged_examples(features: Sequence[str]) -> DataFrame | None:
+        arrivals = feeds.scorable_deliveries(read_arrivals(spark, feed_folder, FEED_SCHEMA))
+        await_all(labelling.keep_deliveries(arrivals, stored, drain=True))
+        if labelling.delivery_table(spark, stored).version() < 0:
+            return None
+        judged = labelling.read_labelled_feed(spark, stored).where("label IS NOT NULL")
+        examples = assemble_features(judged, features).select("label", "features")
+        return None if judged.isEmpty() else examples
 
     def retrain_if_due(batch: DataFrame, batch_id: int) -> None:
         judgements.upsert(feeds.latest_verdicts(batch), batch_id)
         learnt = json.loads(versions.note(versions.latest()))["last_batch"]
         if batch_id > learnt and judgements.read(changed_after=learnt).count() >= min_new_verdicts:
-            with cached(judged_examples()) as judged:
-                if not judged.isEmpty():
-                    publish(captured.union(judged), batch_id)
+            captured = spark.read.parquet(f"{stored}/captured")
+            if (judged := judged_examples(slot_names(captured))) is not None:
+                publish(captured.union(judged), batch_id)
 
     if versions.latest() < 0:
-        publish(captured, batch_id=-1)
+        examples = attack_examples(flows).select("label", "features")
+        if not allow_untrained and examples.isEmpty():
+            raise UntrainedModelError("the captures have no usable flows to train on")
+        publish(write_table(examples, f"{stored}/captured"), batch_id=-1)
     return for_each_batch(verdicts, retrain_if_due, f"{output}/progress/trainer", drain)
 
 

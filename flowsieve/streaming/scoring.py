@@ -12,12 +12,15 @@ from flowsieve.streaming.arrivals import append_to_table
 SCORE_COLUMNS = ("delivery_id", "flow_id", "scorable", "score", "prediction")
 
 
-def start_scoring(feed: DataFrame, model: str, output: str, drain: bool = False) -> StreamingQuery:
+def start_scoring(
+    feed: DataFrame, model: str, output: str, drain: bool = False, allow_untrained: bool = False
+) -> StreamingQuery:
     """Append a score for every delivery, from the detector saved at ``model``.
 
     There is no shuffle and no state. An unscorable delivery gets a row without a score.
     """
-    scores = score_flows(load_model(feed.sparkSession, model), feed).select(*SCORE_COLUMNS)
+    detector = load_model(feed.sparkSession, model, allow_untrained)
+    scores = score_flows(detector, feed).select(*SCORE_COLUMNS)
     return append_to_table(
         scores, f"{output}/delivery_scores", f"{output}/progress/delivery_scores", drain
     )

@@ -113,10 +113,11 @@ def test_a_quick_trial_reruns_after_a_stop_and_bad_input_spares_its_model(spark,
     # A process that is killed does not even get to clear up.
     leftover = tmp_path / "predictions/_temporary/0"
     leftover.mkdir(parents=True, exist_ok=True)
-    caps = ("--max-train-rows", 100, "--max-test-rows", 20)
-    run("train", "--inputs", *captures(odd_dir), "--output", tmp_path, *caps)
+    run("train", "--inputs", *captures(odd_dir), "--output", tmp_path, "--max-train-rows", 100)
     summary = pd.read_parquet(tmp_path / "summary").iloc[0]
-    assert (summary.n_train, summary.n_test) == (100, 20) and not leftover.exists()
+    n_test = sum(clean_flows(odd_dir, ALL_CAPTURES).side == "test")
+    assert (summary.n_train, summary.n_test) == (100, n_test) and not leftover.exists()
+    assert sum(len(pd.read_csv(part)) for part in tmp_path.glob("predictions/*.csv")) == n_test
 
     model_files = sorted((tmp_path / "model").rglob("*"))
     unusable = made_up.table([made_up.flow(1, protocol=None)])

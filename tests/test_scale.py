@@ -7,8 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsieve import runtime
-from flowsieve.operators import curves
-from flowsieve.plans import captures, evaluation
+from flowsieve.operators import curves, models
+from flowsieve.operators.cleaning import drop_unusable
+from flowsieve.operators.examples import attack_examples, to_examples
+from flowsieve.operators.labels import label_one_vs_rest
+from flowsieve.operators.sampling import sides
+from flowsieve.plans import captures, detectors, evaluation, features
+from flowsieve.session import temporary_settings
+from flowsieve.sources.keyed_table import KeyedTable
 from tests.compare import plan_of
 
 
@@ -70,6 +76,72 @@ def test_the_curve_of_one_detector_is_spread_evenly_over_all_tasks(spark):
     assert sum(sizes) == 40_001 and max(sizes) < 0.2 * sum(sizes)
 
 
+def test_exact_curves_shuffle_their_values_twice_at_most(spark, odd_dir):
+    def n_shuffles(query, value):
+        exchanges = re.findall(r"\- Exchange (.*)", plan_of(query(spark, odd_dir)))
+        assert not any("rangepartitioning" in exchange for exchange in exchanges)
+        return sum(value in exchange or "passthrough" in exchange for exchange in exchanges)
+
+    assert n_shuffles(features.single_feature_auc, "value") == 2
+    # The curve's first shuffle, which counts the ties, lies before its checkpoint.
+    assert n_shuffles(evaluation.roc_curve, "score") == 1
+
+
+def test_examples_are_read_by_side_and_counted_without_their_vectors(spark, odd_dir):
+    examples = attack_examples(spark.read.parquet(f"{odd_dir}/flows.parquet"))
+    assert "ReadSchema: struct<label:int>" in plan_of(examples.groupBy("side", "label").count())
+    for name, side in zip(("train", "test"), sides(examples)):
+        assert re.search(rf"PartitionFilters: \[.*side#\d+ = {name}", plan_of(side))
+
+
+@pytest.mark.parametrize(
+    "study, folder",
+    [(detectors.training_size_sweep, "first_size"), (detectors.daily_retrain_backtest, "day")],
+)
+def test_each_fit_of_a_study_skips_the_other_folders(spark, sample_dir, monkeypatch, study, folder):
+    plans, fit = [], models.fit_detector
+
+    def recording(classifier, train, **options):
+        plans.append(train._jdf.queryExecution().executedPlan().toString())
+        return fit(classifier, train, **options)
+
+    monkeypatch.setattr(models, "fit_detector", recording)
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        study(spark, sample_dir)
+    assert plans and all(re.search(rf"PartitionFilters: [^]]*{folder}#\d+ <", p) for p in plans)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_single_file_is_fitted_in_many_tasks_and_repeatably(spark, odd_dir):
+    def fitted():
+        flows = drop_unusable(spark.read.parquet(f"{odd_dir}/syn_flows.parquet"))
+        train, _ = sides(to_examples(label_one_vs_rest(flows)))
+        assert train.rdd.getNumPartitions() > 1
+        return models.train_random_forest(train).stages[-1].featureImportances
+
+    assert fitted() == fitted()
+
+
+def test_a_keyed_table_is_read_and_searched_without_shuffling_it(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/Zoë's table", ["id"])
+    for version in range(3):
+        table.upsert(spark.range(version * 50, 200).withColumn("v", F.lit(version)), version)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in plan_of(table.read())
+        assert plan_of(table.lookup(spark.range(10))).count("Exchange") == 1
+        assert dict(table.read().collect()) == {n: min(n // 50, 2) for n in range(200)}
+    assert spark.catalog.listTables() == []
+
+
+def test_named_queries_leave_the_session_alone(spark, odd_dir):
+    setting = "spark.sql.codegen.maxFields"
+    with temporary_settings(spark, {setting: "100"}):
+        spark.conf.unset(setting)
+        before = spark.conf.getAll
+        captures.class_balance(spark, odd_dir).collect()
+        assert spark.conf.getAll == before
+
+
 def test_working_files_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in runtime.scratch_folder(spark, "test")
 

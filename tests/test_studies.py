@@ -36,6 +36,9 @@ def test_four_classifiers_share_one_split(spark, data_dir):
         assert (row.n_train, row.n_test, row.n_test_positive) == sizes
         assert (row.tn + row.fp, row.fn + row.tp) == (sizes[1] - sizes[2], sizes[2])
         assert row.accuracy == (row.tn + row.tp) / row.n_test > 0.93
+        normal, attack = (2 * hits / (2 * hits + row.fp + row.fn) for hits in (row.tn, row.tp))
+        weighted = normal * (row.tn + row.fp) + attack * (row.tp + row.fn)
+        assert row.weighted_f1 == pytest.approx(weighted / row.n_test)
 
 
 def test_size_sweep_fits_on_nested_samples(spark, data_dir):
