@@ -9,6 +9,8 @@ The package is built in layers, from the bottom up:
 ``streaming``   the same work on files that keep arriving
 ``plans``       named queries over a folder of standard tables
 ``cli``         the command line
+
+``llm``, if present, stands apart from these and prepares text corpora for language models.
 """
 
 __version__ = "0.1.0"
