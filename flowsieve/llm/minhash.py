@@ -241,8 +241,8 @@ def _classes(rows: DataFrame, settings: MinHash) -> DataFrame:
     )
     suspects = _suspects(classes, settings)
 
-    wanted = suspects.select(F.struct(F.col("first_id").alias("id"), "digest").alias("key"), "node")
-    fetched = look_up(rows.withColumn("key", F.struct("id", "digest")), wanted, "key", "id")
+    wanted = suspects.select("digest", "first_id", "node")
+    fetched = look_up(rows, wanted, "digest", "id", sizes=classes).where("id <=> first_id")
     texts = store(fetched.select("node", "text").dropDuplicates(["node"]))
 
     settled = connected_components(_link(_stars(suspects, settings), suspects, texts, settings))
@@ -287,10 +287,13 @@ def drop_near_copies(
     words are components of their own, so they all stay.
     """
     rows = _keyed(docs, key, text)
-    has_copies = F.col("n_rows") > 1
-    losing_rows = (F.col("n_shingles") > 0) & (has_copies | ~F.col("leads"))
-    affected = _classes(rows, settings).where(losing_rows).select("digest", "first_id", "leads")
-    judged = look_up(rows, affected, "digest", "id", "left")
-    firsts = judged.where(F.col("leads") & F.col("id").eqNullSafe(F.col("first_id")))
-    untouched = judged.where(F.col("leads").isNull())
-    return unpack(untouched.unionByName(firsts.dropDuplicates(["digest"])))
+    classes = _classes(rows, settings)
+    losing_rows = classes.where("n_shingles > 0 AND (n_rows > 1 OR NOT leads)")
+    affected = losing_rows.select("digest", "first_id", "leads")
+    judged = look_up(rows, affected, "digest", "id", "left", sizes=classes)
+    kept = judged.where("leads IS NULL")
+    # After an exact dedup no leading text has copies, and the texts need no second pass.
+    if not affected.where("leads").isEmpty():
+        firsts = judged.where("leads AND id <=> first_id").dropDuplicates(["digest"])
+        kept = kept.unionByName(firsts)
+    return unpack(kept)

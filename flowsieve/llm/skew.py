@@ -32,15 +32,24 @@ def salted_join(
     return left.drop("n_salts").join(right.drop("n_salts"), [key, "salt"], how).drop("salt")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how="inner") -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` with a narrow ``table`` of one row per key, whatever its size and the skew.
 
-    The table is counted and broadcast if it is small. Otherwise this is a :func:`salted_join`.
+    The table is counted and broadcast if it is small. Otherwise this is a :func:`salted_join`,
+    for which the rows are read once more unless their ``sizes`` are known.
     """
     table = materialize(table)
     if table.count() <= joins.MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
-    sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("n_rows")))
+    if sizes is None:
+        sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("n_rows")))
     return salted_join(rows, table, key, spread_by, sizes, how)
 
 
