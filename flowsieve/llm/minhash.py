@@ -203,21 +203,27 @@ def _stars(suspects: DataFrame, settings: MinHash) -> DataFrame:
 
 
 def _open_lists(suspects: DataFrame, components: DataFrame, settings: MinHash) -> DataFrame:
-    """The prefix lists that still span several components. The largest one's texts are guests."""
+    """The prefix lists that still span several components. The largest one's texts are guests.
+
+    Of lists with the same members only the rarest is needed, since all their pairs meet there.
+    """
     labelled = suspects.join(components, "node", "left")
     postings = _prefix_postings(labelled, settings).select(
         "group", "node", "n_shingles", "n_rarer", F.coalesce("component", "node").alias("component")
     )
+    halves = {f"members_{seed}": F.xxhash64(F.lit(seed), "node") for seed in (1, 2)}
+    totals = [F.sum(name).alias(name) for name in ("n_rows", "n_rarer")]
+    totals += [F.bit_xor(name).alias(name) for name in halves]
+    is_open = F.count("*") > 1
     lists = materialize(
-        postings.groupBy("group", "component")
-        .agg(F.count("*").alias("n_rows"))
+        postings.withColumns({**halves, "n_rows": F.lit(1)})
+        .groupBy("group", "component")
+        .agg(*totals)
         .groupBy("group")
-        .agg(
-            F.max_by("component", "n_rows").alias("largest"),
-            F.sum("n_rows").alias("n_rows"),
-            F.count("*").alias("n_components"),
-        )
-        .where(F.col("n_components") > 1)
+        .agg(*totals, F.max_by("component", "n_rows").alias("largest"), is_open.alias("is_open"))
+        .where("is_open")
+        .groupBy(*halves, "n_rows")
+        .agg(*(F.min_by(name, "n_rarer").alias(name) for name in ("group", "largest")))
     )
     guest = F.col("component") == F.col("largest")
     members = salted_join(postings, lists, "group", "node", lists)
