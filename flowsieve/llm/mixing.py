@@ -8,7 +8,8 @@
 4. The blocks are joined to the slots by index.
 
 Tokens are words, the runs between ASCII white space. The plan moves only counts and ids; texts
-are shuffled only when the mixed blocks or passages are asked for.
+are shuffled only when the mixed blocks or passages are asked for. No task holds a whole source,
+and the only table that passes through one task has one row per source.
 """
 
 from __future__ import annotations
@@ -175,6 +176,19 @@ def _slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def _cut_up(words: Column) -> Column:
+    """A row for each of a document's ``cuts``, with its ``part`` of the document's words."""
+
+    def parts_of(all_words: Column) -> Column:
+        def with_part(cut: Column) -> Column:
+            return cut.withField("part", F.slice(all_words, cut["first_word"] + 1, cut["n_words"]))
+
+        return F.transform("cuts", with_part)
+
+    # Passed through a list of one, the text is split once and not again for every cut.
+    return F.inline_outer(F.transform(F.array(words), parts_of)[0])
+
+
 @dataclass(frozen=True)
 class Mix:
     """A planned mix; see :func:`plan_mix`.
@@ -196,7 +210,7 @@ class Mix:
         taken = self.segments.groupBy("serial").agg(F.sum("n_words").alias("taken"))
         rows = look_up(self.sized, self.sources, "source", "serial").join(taken, "serial", "left")
         return rows.select(
-            F.col("identity.id").alias(self.key),
+            F.col("id").alias(self.key),
             *("size", "source_size", "target"),
             F.coalesce("taken", F.lit(0)).alias("taken"),
             F.col("source.name").alias("source"),
@@ -213,11 +227,10 @@ class Mix:
     def blocks(self) -> DataFrame:
         """The mix as it is trained on: ``shard``, ``slot``, ``source`` and ``words``."""
         words = F.regexp_extract_all(F.col("row")[self.text], F.lit(_WORD), 0)
-        split = self._with_rows(self.segments).select("cuts", words.alias("words"))
-        part = F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("part")
-        in_order = F.sort_array(F.collect_list(F.struct("offset", part)))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "part")))
         return (
-            split.select("words", F.inline("cuts"))
+            self._with_rows(self.segments)
+            .select(_cut_up(words))
             .groupBy("shard", "slot", F.col("source.name").alias("source"))
             .agg(F.flatten(in_order["part"]).alias("words"))
         )
@@ -230,17 +243,18 @@ class Mix:
         """
         in_text = Window.partitionBy("serial", "epoch").orderBy("first_word")
         left_out = F.col("first_word") + F.col("n_words") - F.sum("n_words").over(in_text)
+        n_words = F.sum("n_words").cast("int")
         stretches = (
             self.segments.withColumn("left_out", left_out)
             .groupBy("serial", "epoch", "left_out", "size")
-            .agg(F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"))
+            .agg(F.min("first_word").alias("first_word"), n_words.alias("n_words"))
         )
-        text, n_words = F.col("row")[self.text], F.col("n_words").cast("int")
+        text = F.col("row")[self.text]
         spaced = F.regexp_extract_all(text, F.lit(rf"{_WORD}[\x20\x09-\x0D]*"), 0)
-        excerpt = F.array_join(F.slice(spaced, F.col("first_word") + 1, n_words), "")
-        passage = F.when(n_words == F.col("size"), text).otherwise(excerpt)
-        cut = self._with_rows(stretches).select("row", F.inline("cuts"))
-        return unpack(cut.select(F.col("row").withField(self.text, passage).alias("row")))
+        is_cut = F.exists("cuts", lambda cut: cut["n_words"] < cut["size"])
+        parts = self._with_rows(stretches).select("row", _cut_up(F.when(is_cut, spaced)))
+        passage = F.when(F.col("n_words") < F.col("size"), F.array_join("part", "")).otherwise(text)
+        return unpack(parts.select(F.col("row").withField(self.text, passage).alias("row")))
 
 
 def plan_mix(
@@ -259,9 +273,10 @@ def plan_mix(
     agree in id, source and text stand in for each other. No rows give an empty mix.
     """
     content = F.coalesce(text, F.lit(""))
-    identity = F.struct(F.col(key).alias("id"), F.xxhash64(source, content).alias("hash"))
+    identity = F.concat_ws(":", F.col(key).cast("string"), F.hex(F.xxhash64(source, content)))
     rows = docs.select(
         whole_row(),
+        F.col(key).alias("id"),
         identity.alias("identity"),
         # In a struct, a null name joins like any other.
         F.struct(F.col(source).alias("name")).alias("source"),

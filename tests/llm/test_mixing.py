@@ -80,6 +80,12 @@ def test_blocks_and_passages_hold_just_the_words_taken(mix, rows):
     assert all(text in rows[n][1] and source == rows[n][2] for n, text, source in passages)
 
 
+def test_texts_are_shuffled_once_to_meet_their_cuts(mix):
+    with temporary_settings(mix.rows.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        exchanges = [line for line in plan_of(mix.passages()).splitlines() if "Exchange" in line]
+    assert sum("identity" in line for line in exchanges) == len(["texts", "cuts"])
+
+
 def test_shards_vary_like_multinomial_draws_and_epochs_come_in_order(mix):
     counts = [n for (n,) in rows_of(mix.shard_counts.where("source.name = 'big'"), "n_slots")]
     share = statistics.mean(counts) / 40
