@@ -91,7 +91,8 @@ def _not_yet_applied(records: DataFrame, ledger: str, version: int) -> DataFrame
         return records
     applied = records.sparkSession.read.parquet(ledger).where(F.col("version") <= version)
     known = applied.select("identity", F.col("stamp").alias("applied"))
-    compared = materialize(records.join(known, "identity", "left"))
+    elsewhere = records.join(applied, ["path", "size", "modified"], "anti")
+    compared = materialize(elsewhere.join(known, "identity", "left"))
     if changed := compared.where("stamp <> applied").first():
         raise ValueError(
             f"{changed.path} has changed since it was merged; give it a new path or load name"

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve import files
 from flowsieve.functions.numbers import total
 from flowsieve.operators import curves, explain, metrics, models, selection
 from flowsieve.operators.cleaning import drop_unusable
@@ -29,8 +30,8 @@ def _at_most(examples: DataFrame, n: int | None) -> DataFrame:
 
 def _model_folder(output: str, train: DataFrame) -> str:
     """Where a job saves its detector. One that learnt nothing never replaces a trained one."""
-    folder = f"{output}/model"
-    if holds_trained_model(train.sparkSession, folder) and train.isEmpty():
+    spark, folder = train.sparkSession, f"{output}/model"
+    if files.exists(spark, folder) and train.isEmpty() and holds_trained_model(spark, folder):
         raise ValueError(f"no usable flows to train on; the detector in {folder} is left as it is")
     return folder
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numbers import sigmoid, softplus
@@ -45,17 +45,18 @@ def fit_calibration(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame
     group = F.struct(F.lit(0).alias("all"), *by).alias("group")
     counts = materialize(score_counts(predictions, by).select(group, "score", "attacks", "normals"))
     fits, finished = materialize(_starting_points(counts)), []
+    n_unfinished = fits.where(~F.col("done")).count()
     for _ in range(_MAX_PASSES):
         finished.append(fits.where(F.col("done")))
-        unfinished = fits.where(~F.col("done"))
-        n_unfinished = unfinished.count()
         if n_unfinished == 0:
             groups = [F.col("group")[name].alias(name) for name in by]
             intercept = (F.col("level") - F.col("slope") * F.col("centre")).alias("intercept")
             curves = reduce(DataFrame.unionByName, finished)
             return curves.select(*groups, "n", intercept, "slope", "log_loss")
-        points = attach_group_values(counts, unfinished, ["group"], n_unfinished)
-        fits = materialize(_newton_step(points))
+        points = attach_group_values(counts, fits.where(~F.col("done")), ["group"], n_unfinished)
+        step = Observation()
+        fits = materialize(_newton_step(points).observe(step, F.count_if(~F.col("done"))))
+        [n_unfinished] = step.get.values()
     raise RuntimeError(f"calibration did not converge in {_MAX_PASSES} passes")
 
 

@@ -147,5 +147,7 @@ def test_merge_stops_at_a_replaced_file_and_knows_a_moved_load(spark, tmp_path):
         merge([3, 4], "in")
     expected = [(1, 1), (2, 2), (3, 1)]
     assert merge([2, 3], "in", "tuesday") == merge([2, 3], "archive", "tuesday") == expected
+    unnamed = preparation.merge_captures(spark, [f"{tmp_path}/in"], f"{tmp_path}/output")
+    assert_same_rows(unnamed.select("flow_id", "n_copies"), expected)
     with pytest.raises(ValueError, match="has changed"):
         merge(range(50), "archive", "tuesday")
