@@ -147,7 +147,7 @@ def _link(
     """Confirmed links between the components of members of one group, unless both are guests."""
     # Short texts still take room for their signatures and partners.
     weight = F.greatest("n_shingles", F.lit(4 * settings.n_coordinates))
-    tiles = into_tiles(members, weight, settings.block_shingles)
+    tiles = into_tiles(materialize(members), weight, settings.block_shingles)
     kept = tiles.select("tile", "node", "component").schema
     candidates = StructType([*kept, StructField("partners", ArrayType(LongType()))])
     return (

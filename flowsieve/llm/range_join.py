@@ -5,6 +5,10 @@ other. Each vector lives in the cell of its nearest pivot, and is a guest in ano
 the triangle inequality leaves room for a neighbour there. Cells are joined independently, large
 ones in tiles. A tile reports link counts and a spanning forest, never its pairs.
 
+Where the sample shows a crowd, the vectors within half that distance of its centre form a core,
+a cell apart. By the same inequality they all link with each other and only with vectors near the
+centre, so a flood of near copies is counted instead of compared.
+
 Pivots decide only the cost. Pruning is strong where vectors cluster; vectors spread evenly over
 many dimensions are close to most borders, and the work then nears that of comparing all of them.
 """
@@ -12,9 +16,9 @@ many dimensions are close to most borders, and the work then nears that of compa
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,8 @@ from flowsieve.runtime import materialize, ship_package, store
 # Rounding may add a guest to a cell, but must never keep one out.
 _ROUNDING_ROOM = 1e-6
 _ROWS_AT_ONCE = 512
+# A crowd is this many vectors of the sample that link with one of them.
+_CROWD = 8
 
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -55,19 +61,59 @@ def cells_of(units: np.ndarray, pivots: np.ndarray, min_cosine: float) -> tuple[
     return row, cell, cell != home[row]
 
 
+class _Landmarks(NamedTuple):
+    """The pivots of one dimension in random order, and the centres of its cores."""
+
+    pivots: np.ndarray
+    centres: np.ndarray
+
+
+def _core_centres(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The means of the sample's crowds, largest first, so far apart that no two cores link."""
+    parts = np.array_split(sample, math.ceil(len(sample) / _ROWS_AT_ONCE))
+    linked = np.vstack([part @ sample.T >= min_cosine for part in parts])
+    sizes, centres = linked.sum(axis=1), sample[:0]
+
+    def has_room(point: np.ndarray) -> bool:
+        return (_distance(centres @ point) > 2 * _distance(min_cosine)).all()
+
+    for row in np.argsort(-sizes)[: np.count_nonzero(sizes >= _CROWD)]:
+        if has_room(sample[row]) and (total := sample[linked[row]].sum(axis=0)).any():
+            centre = total / np.linalg.norm(total)
+            centres = np.vstack([centres, centre]) if has_room(centre) else centres
+    return centres
+
+
+def _memberships(
+    rows: pa.RecordBatch, landmarks: _Landmarks, min_cosine: float
+) -> Iterator[pa.RecordBatch]:
+    """Core ``k`` is cell ``-1 - k``. Its fringe hosts it, so its own vectors never meet."""
+    units, radius = _unit_vectors(rows["vector"]), _distance(min_cosine)
+    to_centre = _distance(units @ landmarks.centres.T)
+    inside = to_centre <= radius / 2 - _ROUNDING_ROOM
+
+    def entries(row: np.ndarray, cell: np.ndarray, guest: np.ndarray) -> pa.RecordBatch:
+        entered = {name: rows[name].take(row) for name in ("node", "scope", "n_rows")}
+        return pa.record_batch({**entered, "cell": cell, "guest": guest})
+
+    row, core = np.nonzero(to_centre <= 1.5 * radius + _ROUNDING_ROOM)
+    yield entries(row, -1 - core, inside[row, core])
+    outside = np.flatnonzero(~inside.any(axis=1))
+    row, cell, guest = cells_of(units[outside], landmarks.pivots, min_cosine)
+    yield entries(outside[row], cell, guest)
+
+
 def _enter_cells(
-    batches: Iterator[pa.RecordBatch], pivots: dict[int, np.ndarray], min_cosine: float
+    batches: Iterator[pa.RecordBatch], landmarks: dict[int, _Landmarks], min_cosine: float
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kinds = np.column_stack([batch["vector"].value_lengths(), batch["n_cells"]])
         for dimension, n_cells in np.unique(kinds, axis=0):
             alike = batch.filter((kinds == (dimension, n_cells)).all(axis=1))
-            chosen = pivots.get(dimension, np.eye(1, dimension))[:n_cells]
+            pivots, centres = landmarks.get(dimension, (np.eye(1, dimension), np.eye(0, dimension)))
             for first in range(0, len(alike), _ROWS_AT_ONCE):
                 rows = alike.slice(first, _ROWS_AT_ONCE)
-                row, cell, guest = cells_of(_unit_vectors(rows["vector"]), chosen, min_cosine)
-                entered = {name: rows[name].take(row) for name in ("node", "scope")}
-                yield pa.record_batch({**entered, "cell": cell, "guest": guest})
+                yield from _memberships(rows, _Landmarks(pivots[:n_cells], centres), min_cosine)
 
 
 def _join_tile(rows: pa.Table, min_cosine: float) -> pa.Table:
@@ -79,6 +125,8 @@ def _join_tile(rows: pa.Table, min_cosine: float) -> pa.Table:
         probes = units[first : min(first + _ROWS_AT_ONCE, tile.n_probes)]
         start = max(first, tile.first_target)
         close = np.triu(probes @ units[start:].T >= min_cosine, first - start + 1)
+        # Two vectors of a core's fringe meet in their ordinary cells.
+        close &= ~tile["in_fringe"][start:]
         left, right = (np.argwhere(close) + (first, start)).T
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
@@ -87,40 +135,52 @@ def _join_tile(rows: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[root], "n_links": n_links}).filter(n_links > 0)
 
 
-def _sample_pivots(points: DataFrame, n_pivots: int, n_points: int) -> dict[int, np.ndarray]:
-    """At most ``n_pivots`` of the vectors in random order, by dimension."""
-    drawn = points.sample(fraction=min(1.0, 4 * n_pivots / max(n_points, 1)), seed=42)
-    by_dimension = defaultdict(list)
-    for (vector,) in drawn.orderBy("digest").select("vector").limit(n_pivots).collect():
-        by_dimension[len(vector)].append(vector)
-    return {size: _unit_vectors(pa.array(vectors)) for size, vectors in by_dimension.items()}
+def _sample_landmarks(points: DataFrame, size: int, min_cosine: float) -> dict[int, _Landmarks]:
+    """The landmarks of each dimension, from a sample of at most ``size`` vectors."""
+    drawn = points.sample(fraction=min(1.0, 2 * size / max(points.count(), 1)), seed=42)
+    sample = drawn.orderBy("digest").select("vector").limit(size).toArrow()["vector"]
+    sample, landmarks = sample.combine_chunks(), {}
+    dimensions = sample.value_lengths().to_numpy()
+    for dimension in np.unique(dimensions).tolist():
+        units = _unit_vectors(sample.filter(dimensions == dimension))
+        landmarks[dimension] = _Landmarks(units, _core_centres(units, min_cosine))
+    return landmarks
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """What a tile would report for the pairs within each core, from one count."""
+    in_cores = members.where(F.col("guest") & (F.col("group.cell") < 0))
+    cores = in_cores.groupBy("group").agg(F.min("node").alias("root"), F.sum("n_rows").alias("n"))
+    n_links = (F.col("n") - F.col("n_rows")).alias("n_links")
+    return look_up(in_cores, cores, "group", "node").select("node", "root", n_links)
 
 
-def _tile_results(
-    points: DataFrame, min_cosine: float, cell_rows: int, max_pivots: int
+def _find_links(
+    points: DataFrame, min_cosine: float, cell_rows: int, sample_size: int
 ) -> DataFrame:
     """Join the distinct vectors of each scope. A scope uses as many pivots as its size needs."""
-    n_points = points.count()
-    pivots = _sample_pivots(points, min(max_pivots, math.ceil(n_points / cell_rows)), n_points)
+    landmarks = _sample_landmarks(points, sample_size, min_cosine)
     scopes = points.groupBy("comparable").agg(
         F.min("node").alias("scope"), F.ceil(F.count("*") / cell_rows).alias("n_cells")
     )
-    members = (
+    in_fringe = (~F.col("guest") & (F.col("cell") < 0)).alias("in_fringe")
+    members = materialize(
         look_up(points, scopes, "comparable", "node")
-        .select("node", "scope", "n_cells", "vector")
+        .select("node", "scope", "n_rows", "n_cells", "vector")
         .mapInArrow(
-            partial(_enter_cells, pivots=pivots, min_cosine=min_cosine),
-            "node long, scope long, cell long, guest boolean",
+            partial(_enter_cells, landmarks=landmarks, min_cosine=min_cosine),
+            "node long, scope long, n_rows long, cell long, guest boolean",
         )
-        .select(F.struct("scope", "cell").alias("group"), "node", "guest")
+        .select(F.struct("scope", "cell").alias("group"), "node", "n_rows", "guest", in_fringe)
     )
     return materialize(
         into_tiles(members, F.lit(1), 2 * cell_rows)
-        .join(points.select("node", "n_rows", "vector"), "node")
+        .join(points.select("node", "vector"), "node")
         .groupBy("tile")
         .applyInArrow(
             lambda rows: _join_tile(rows, min_cosine), "node long, root long, n_links long"
         )
+        .unionByName(_core_links(members))
     )
 
 
@@ -137,14 +197,14 @@ def mark_near_vectors(
     key: str = "vec_id",
     vector: str = "embedding",
     cell_rows: int = 1024,
-    max_pivots: int = 4096,
+    sample_size: int = 4096,
 ) -> DataFrame:
     """For every row: its id, ``n_links``, ``component_id`` and ``kept``.
 
     Rows link if they agree in the columns ``within`` and their cosine, in double precision, is
     ``min_cosine`` or more. ``n_links`` counts the other rows linked directly, ``component_id`` is
-    the smallest id that links reach, and ``kept`` says whether it is the row's own. There is a
-    pivot for every ``cell_rows`` vectors, up to a sample of ``max_pivots``.
+    the smallest id that links reach, and ``kept`` says whether it is the row's own. A sample of
+    ``sample_size`` vectors gives the cores, and a pivot for every ``cell_rows`` vectors.
 
     A row links with nothing if a ``within`` column is null, or if its vector is null, empty, zero
     or has a null or non-finite component. Vectors of different dimensions never link. Repeated
@@ -174,7 +234,7 @@ def mark_near_vectors(
         )
         .withColumns({"node": F.monotonically_increasing_id(), "usable": F.isnotnull("vector")})
     )
-    found = _tile_results(classes.where("usable"), min_cosine, cell_rows, max_pivots)
+    found = _find_links(classes.where("usable"), min_cosine, cell_rows, sample_size)
     links = found.select(F.col("node").alias("left"), F.col("root").alias("right")).distinct()
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     named = name_components(classes.drop("comparable", "vector"), links)

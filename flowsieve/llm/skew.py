@@ -56,12 +56,11 @@ def look_up(
 def into_tiles(members: DataFrame, weight: Column, block_weight: int) -> DataFrame:
     """Divide the comparisons within groups of any size into tiles of bounded size.
 
-    ``members`` has ``group``, ``node`` and ``guest``. Any two members of a group must meet,
-    unless both are guests. A group heavier than ``block_weight`` is hashed into blocks of about
-    that weight, and a tile is a pair of blocks. The result has a row for each member and
+    ``members`` is a stored table of ``group``, ``node`` and ``guest``. Any two members of a group
+    must meet, unless both are guests. A group heavier than ``block_weight`` is hashed into blocks
+    of about that weight, and a tile is a pair of blocks. The result has a row for each member and
     ``tile``; :class:`Tile` tells a task which of its rows meet. Every due pair meets once.
     """
-    members = materialize(members)
     guest = F.col("guest")
 
     def blocks_of(chosen: Column) -> Column:

@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from flowsieve.llm import queries, queries_sql
+from flowsieve.llm import queries, queries_sql, range_join
 from flowsieve.llm.range_join import cells_of, mark_near_vectors
+from flowsieve.llm.skew import into_tiles
 from flowsieve.runtime import small_frame
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm import brute_force
@@ -41,16 +42,31 @@ def test_many_cells_and_tiles_lose_and_double_no_link(spark, request, dimension,
     expected = [(n, int(linked[n].sum()) - 1, root, n == root) for n, root in roots.items()]
 
     table = vectors_of(spark, zip(range(len(points)), points.tolist(), labels.tolist()))
-    found = mark_near_vectors(table, cosine, ["label"], cell_rows=25, max_pivots=20)
+    found = mark_near_vectors(table, cosine, ["label"], cell_rows=25, sample_size=200)
     assert_same_rows(found, expected)
 
 
 def test_one_large_tile_counts_each_pair_once(spark):
     rows = [(n, [1.0, n * 1e-5], None) for n in range(1300)]
-    found = mark_near_vectors(vectors_of(spark, rows), 0.93, cell_rows=2000)
+    found = mark_near_vectors(vectors_of(spark, rows), 0.93, cell_rows=2000, sample_size=1)
     assert_same_rows(found, [(n, 1299, 0, n == 0) for n in range(1300)])
 
 
+def test_a_flood_of_near_copies_is_counted_instead_of_compared(spark, monkeypatch):
+    n_tiled = []
+
+    def counting(*arguments):
+        tiles = into_tiles(*arguments)
+        n_tiled.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(range_join, "into_tiles", counting)
+    flood = spark.range(60_000).selectExpr("id AS vec_id", "array(1D, id * 1e-6) AS embedding")
+    found = mark_near_vectors(flood, 0.93, cell_rows=100).drop("vec_id", "kept")
+    assert_same_rows(found.groupBy(found.columns).count(), [(59_999, 0, 60_000)])
+    assert n_tiled[0] <= 60_000
+
+
 def test_vectors_far_from_a_border_are_not_copied():
     pivots = np.eye(8)
     near_pivots = units(np.random.default_rng(7).normal(np.repeat(pivots, 50, axis=0), 0.03))
