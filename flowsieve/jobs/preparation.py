@@ -134,6 +134,6 @@ def merge_captures(
             incoming = materialize(incoming)
             incoming = _add_to_known(incoming, table.lookup(incoming))
         # A record counts only once the table has reached its version.
-        write_table(new_files.drop("place"), f"{output}/loads/version={version}")
+        write_table(new_files, f"{output}/loads/version={version}")
         table.upsert(incoming, version)
     return table.read().drop("fingerprint")

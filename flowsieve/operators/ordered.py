@@ -27,8 +27,8 @@ def _slice_number(like: DataFrame, columns: Sequence[str], descending: bool) ->
     """
     n_slices, key = shuffle_partitions(like.sparkSession), F.struct(*columns)
     share = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(like.count(), 1))
-    sample = like.sample(fraction=share, seed=42).select(key.alias("key")).distinct()
-    cut = sample.withColumn("slice", F.ntile(n_slices).over(Window.orderBy("key")))
+    sample = like.sample(fraction=share, seed=42).select(key.alias("key")).repartition(1)
+    cut = sample.distinct().withColumn("slice", F.ntile(n_slices).over(Window.orderBy("key")))
     firsts = cut.where("slice > 1").groupBy("slice").agg(F.min("key").alias("key"))
     listed = firsts.agg(F.sort_array(F.collect_list("key")).alias("bounds"))
     text = listed.select(F.to_json("bounds")).first()[0]

@@ -59,8 +59,8 @@ def _widened(layouts: Sequence[Mapping[str, str]]) -> list[str]:
 
 def _fewest_scans(found: FileSet, with_source: bool) -> Iterator[tuple[str, DataFrame]]:
     """One scan for all the files that one schema can read, with the name of the first."""
-    spark, described = found.listing.sparkSession, listing.with_layouts(found.listing)
-    samples = listing.layout_samples(described)
+    spark, layouts = found.listing.sparkSession, listing.Layouts(found)
+    samples = layouts.samples
     if not samples:
         raise FileNotFoundError(f"{found.whole or 'the folder'} holds no Parquet files")
     named = {heading: standard_name(heading, kind) for heading, kind in found.partitions.items()}
@@ -69,13 +69,13 @@ def _fewest_scans(found: FileSet, with_source: bool) -> Iterator[tuple[str, Data
     def layout_of(path: str) -> dict[str, str]:
         return listing.stored_types(spark, path) | added
 
-    schemas = dict(zip(samples, _widened(map_concurrently(spark, layout_of, samples.values()))))
+    schemas = dict(zip(samples, _widened(map_concurrently(spark, layout_of, samples))))
     if found.whole and len(set(schemas.values())) == 1:
         groups = dict.fromkeys(schemas.values())
     else:
         groups = defaultdict(list)
-        for _, path, layout in described.collect():
-            groups[schemas[layout]].append(path)
+        for sample, paths in layouts.members().items():
+            groups[schemas[sample]].extend(paths)
     for schema, paths in groups.items():
         scan = found.scan(schema, paths)
         if with_source:

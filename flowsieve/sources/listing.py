@@ -1,7 +1,7 @@
 """Find the Parquet files of a table or folder, and tell their layouts apart.
 
-Spark does the listing, inside the JVM, and the result is a table. So no step here makes a call or
-collects a row for each file.
+Spark does the listing, inside the JVM, and the result is a table. A table whose files one
+schema can read is then scanned by its path, with no call and no collected row per file.
 """
 
 from __future__ import annotations
@@ -39,16 +39,18 @@ def file_path() -> Column:
 
 @dataclass(frozen=True)
 class FileSet:
-    """Parquet files: a ``listing``, ordered by ``place`` and ``path``, and how to read them.
+    """Parquet files: a ``listing`` with the ``path`` of each, and how to read them.
 
     ``partitions`` are the columns, with their types, that folder names add. ``whole`` is a path
-    that stands for all the files under the reader's ``options``, if there is one.
+    that stands for all the files under the reader's ``options``, if there is one. ``in_order`` says
+    that the listing's order is the caller's; otherwise files count in order of name.
     """
 
     listing: DataFrame
     whole: str | None = None
     options: dict[str, str] = field(default_factory=dict)
     partitions: dict[str, str] = field(default_factory=dict)
+    in_order: bool = False
 
     def only(self, listing: DataFrame) -> FileSet:
         """Some of the files, still with the columns that their folders add."""
@@ -64,14 +66,14 @@ def _discover(spark: SparkSession, pattern: str, **options: str) -> FileSet:
     found = spark.read.format("binaryFile").options(**options).load(pattern)
     size = F.col("length").alias("size")
     modified = F.unix_millis("modificationTime").alias("modified")
-    listing = found.select(F.lit(0).alias("place"), file_path(), size, modified)
+    listing = found.select(file_path(), size, modified)
     added = found.drop("path", "modificationTime", "length", "content")
     return FileSet(listing, pattern, options, dict(added.dtypes))
 
 
 def named_files(spark: SparkSession, paths: Sequence[str]) -> FileSet:
     """Single files by their full paths, in the order given."""
-    return FileSet(small_frame(spark, enumerate(paths), "place int, path string"))
+    return FileSet(small_frame(spark, zip(paths), "path string"), in_order=True)
 
 
 def folder_files(spark: SparkSession, folder: str) -> FileSet:
@@ -98,8 +100,8 @@ def table_files(spark: SparkSession, path: str) -> FileSet:
     return partitioned
 
 
-def with_layouts(listing: DataFrame) -> DataFrame:
-    """``place``, ``path`` and ``layout``, which files share only if their schemas are equal.
+def _with_layouts(listing: DataFrame) -> DataFrame:
+    """``path`` and ``layout``, which files share only if their schemas are equal.
 
     The executors read the footers, and nothing more.
     """
@@ -123,20 +125,35 @@ def with_layouts(listing: DataFrame) -> DataFrame:
             layouts = [layout(path) for path in batch.column("path").to_pylist()]
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
-    listing, n_files = listing.select("place", "path"), listing.count()
-    if n_files <= _FEW_FILES:
-        return listing.withColumn("layout", F.col("path"))
-    spread = listing.repartition(math.ceil(n_files / _FOOTERS_PER_TASK))
-    described = materialize(spread.mapInArrow(describe, "place int, path string, layout string"))
+    spread = listing.repartition(math.ceil(listing.count() / _FOOTERS_PER_TASK))
+    described = materialize(spread.mapInArrow(describe, "path string, layout string"))
     if n_unread := described.where("layout IS NULL").count():
         _log.warning("Arrow cannot open %d files, so Spark reads each footer in a job", n_unread)
     return described.withColumn("layout", F.coalesce("layout", "path"))
 
 
-def layout_samples(described: DataFrame) -> dict[str, str]:
-    """For each layout of :func:`with_layouts`, the first of its files, in order of those."""
-    firsts = described.groupBy("layout").agg(F.min(F.struct("place", "path"))).collect()
-    return {layout: first.path for layout, first in sorted(firsts, key=lambda row: row[1])}
+class Layouts:
+    """The different schemas in a set of files. ``samples`` has one file of each."""
+
+    def __init__(self, found: FileSet) -> None:
+        paths = found.listing.select("path")
+        self.samples, self._described = [path for (path,) in paths.take(_FEW_FILES + 1)], None
+        if len(self.samples) > _FEW_FILES:
+            self._described = _with_layouts(paths)
+            self._sample_of = dict(self._described.groupBy("layout").agg(F.min("path")).collect())
+            self.samples = sorted(self._sample_of.values())
+        elif not found.in_order:
+            self.samples.sort()
+
+    def members(self) -> dict[str, list[str]]:
+        """For each sample, all files with its schema. This alone collects a row per file."""
+        pairs = zip(self.samples, self.samples)
+        if self._described is not None:
+            pairs = ((path, self._sample_of[layout]) for path, layout in self._described.collect())
+        alike = {sample: [] for sample in self.samples}
+        for path, sample in sorted(pairs):
+            alike[sample].append(path)
+        return alike
 
 
 def stored_types(spark: SparkSession, path: str) -> dict[str, str]:

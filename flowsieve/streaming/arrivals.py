@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from flowsieve.functions.rows import quote
+from flowsieve.operators.conform import types_of
 from flowsieve.runtime import is_single_machine
 from flowsieve.session import left_open, temporary_settings
 from flowsieve.sources.keyed_table import KeyedTable
@@ -25,7 +26,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# What a column of each type reads as in a file that lacks it. No sensor reports these values.
+# What each type of the standard layouts reads as where a file lacks it. No sensor reports these.
 _ABSENT = {
     "int": "-2147480123",
     "bigint": "-9223372036854770123L",
@@ -54,7 +55,8 @@ def read_arrivals(
     nulls, and cleaning would drop the whole file unnoticed. So each column is given a default
     for files without it, and the first row of every file is searched for those defaults.
     """
-    absent = {field.name: _ABSENT[field.dataType.simpleString()] for field in schema}
+    types = types_of(schema)
+    absent = {name: _ABSENT[kind] for name, kind in types.items()}
     marked = StructType()
     for field in schema:
         marked.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent[field.name]})
@@ -65,7 +67,9 @@ def read_arrivals(
     # input_file_name is not deterministic, so Spark moves no other filter ahead of this one.
     complaint = F.concat(F.input_file_name(), F.lit(" lacks the columns "), lacking)
     is_whole = (F.col("_metadata.row_index") > 0) | (lacking == "")
-    return rows.where(F.when(is_whole, True).otherwise(F.raise_error(complaint))).to(schema)
+    checked = rows.where(F.when(is_whole, True).otherwise(F.raise_error(complaint)))
+    # The casts change nothing but keep the defaults out of the tables that are written.
+    return checked.selectExpr(*(f"CAST({quote(n)} AS {types[n]}) AS {quote(n)}" for n in types))
 
 
 def read_arriving_names(

@@ -136,8 +136,7 @@ def start_ingestion(arrivals: DataFrame, output: str, drain: bool = False) -> St
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         arrived = listing.named_files(spark, [path for (path,) in batch.collect()])
-        alike = listing.with_layouts(arrived.listing).groupBy("layout").agg(F.collect_list("path"))
-        groups = [paths for _, paths in alike.collect()]
+        groups = listing.Layouts(arrived).members().values()
         sorted_out = map_concurrently(spark, lambda paths: list(_sort_out(arrived, paths)), groups)
         lots = [lot for group in sorted_out for lot in group]
 
