@@ -6,8 +6,8 @@
    in the prefix of each one's rarest tokens, so the longest lists, those of boilerplate, are
    never merged, only probed for pairs met elsewhere (Li, Lu and Lu, "Efficient merging and
    filtering algorithms for approximate string searches", 2008).
-3. Each text is first compared with the most typical text of its lists alone. That settles a
-   family of near copies of any size in linear time.
+3. Each text is first compared with just one or two hubs of its lists. That settles a family of
+   near copies of any size in linear time.
 4. The prefix lists are then merged in full, skipping the pairs that are connected already or
    that meet in a rarer list. Long lists are cut into tiles; none is capped.
 
@@ -23,7 +23,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -43,6 +43,8 @@ from flowsieve.runtime import materialize, store
 
 # A token's lowest byte is its coordinate.
 _MAX_COORDINATES = 256
+# In a longer list, a second hub costs less than the risk that the first one is an outsider.
+_SHORT_LIST = 50
 
 
 @dataclass(frozen=True)
@@ -160,39 +162,59 @@ def _link(
     )
 
 
+def _prefix(by_rarity: Column, settings: MinHash) -> Column:
+    return F.slice(by_rarity, 1, F.size(by_rarity) - settings.min_matches + 1)
+
+
 def _suspects(classes: DataFrame, settings: MinHash) -> DataFrame:
     """The classes that share enough tokens with any others to have a candidate.
 
-    ``tokens`` are the shared ones, rarest first, and ``pull`` sums the lengths of their lists.
+    ``tokens`` are the shared ones, rarest first. ``pull`` sums the list lengths of the prefix, so
+    it is highest for the most typical text of a family, and boilerplate adds nothing to it.
     """
     postings = classes.select("node", F.explode("tokens").alias("token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("n_rows"))
     shared = store(lists.where(F.col("n_rows") > 1))
-    by_rarity = F.sort_array(F.collect_list(F.struct("n_rows", "token")))["token"]
+    lengths = _prefix(F.col("by_rarity.n_rows"), settings)
+    pull = F.aggregate(lengths, F.lit(0).cast("long"), lambda so_far, length: so_far + length)
     return store(
         salted_join(postings, shared, "token", "node", shared)
         .groupBy("node")
-        .agg(by_rarity.alias("tokens"), F.sum("n_rows").alias("pull"))
-        .where(F.size("tokens") >= settings.min_matches)
+        .agg(F.sort_array(F.collect_list(F.struct("n_rows", "token"))).alias("by_rarity"))
+        .where(F.size("by_rarity") >= settings.min_matches)
+        .select("node", F.col("by_rarity.token").alias("tokens"), pull.alias("pull"))
         .join(classes.select("node", "n_shingles", "digest", "first_id"), "node")
     )
 
 
 def _prefix_postings(suspects: DataFrame, settings: MinHash) -> DataFrame:
     """A row for each token of a prefix, as ``group``, with the number of rarer tokens."""
-    prefix = F.slice("tokens", 1, F.size("tokens") - settings.min_matches + 1)
+    prefix = _prefix(F.col("tokens"), settings)
     return suspects.select("*", F.posexplode(prefix).alias("n_rarer", "group"))
 
 
 def _stars(suspects: DataFrame, settings: MinHash) -> DataFrame:
-    """Groups of one host, each visited by the texts whose prefix lists have no stronger pull."""
+    """Groups of a hub and its guests.
+
+    A text visits the member of its prefix lists with the strongest pull, and the member of its
+    long ones with the highest hash.
+    """
+
+    def highest(rank: Column) -> Column:
+        return F.max(F.struct(rank.alias("rank"), "node", "n_shingles"))
+
     postings = _prefix_postings(suspects, settings)
-    strongest = F.max(F.struct("pull", "node", "n_shingles")).alias("hub")
-    hubs = materialize(postings.groupBy("group").agg(strongest, F.count("*").alias("n_rows")))
+    hubs = materialize(
+        postings.groupBy("group").agg(
+            highest(F.col("pull")).alias("typical"),
+            F.when(F.count("*") > _SHORT_LIST, highest(F.xxhash64("digest"))).alias("drawn"),
+            F.count("*").alias("n_rows"),
+        )
+    )
     visits = (
         salted_join(postings, hubs, "group", "node", hubs)
         .groupBy("node", "n_shingles")
-        .agg(F.max("hub").alias("hub"))
+        .agg(F.explode(F.array(F.max("typical"), F.max("drawn"))).alias("hub"))
         .where(F.col("node") != F.col("hub.node"))
     )
     both = F.array(F.struct("node", "n_shingles"), F.struct("hub.node", "hub.n_shingles"))

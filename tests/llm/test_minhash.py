@@ -59,19 +59,24 @@ def test_small_tiles_and_salted_joins_keep_the_same_rows(spark, rows, no_broadca
     assert_same_rows(kept.select("doc_id"), expected)
 
 
-def test_a_huge_family_takes_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize("with_outsider", [False, True])
+def test_a_huge_family_takes_linear_work(spark, monkeypatch, with_outsider):
     rng, n_tiled = random.Random(10), []
 
     def counting(*arguments):
         tiles = into_tiles(*arguments)
-        n_tiled.append(tiles.count())
+        n_tiled.append((tiles.count(), tiles.where("probe").select("node").distinct().count()))
         return tiles
 
     monkeypatch.setattr(minhash, "into_tiles", counting)
-    original = prose(rng, 150)
-    family = numbered(rng, [edited(rng, original, 1) for _ in range(3000)])
-    assert drop_near_copies(documents(spark, family)).count() == 1
-    assert sum(n_tiled) < 2 * len(family)
+    original, boilerplate = prose(rng, 150), prose(rng, 70)
+    family = [edited(rng, original, 1) for _ in range(3000)]
+    others = [original + boilerplate] + [boilerplate + prose(rng, 200) for _ in range(4000)]
+    texts = family + others * with_outsider
+    kept = drop_near_copies(documents(spark, numbered(rng, texts)))
+    assert kept.count() == len(texts) - len(family) + 1
+    n_rows, n_probing = map(sum, zip(*n_tiled))
+    assert n_probing < 20 and (with_outsider or n_rows <= 2 * len(family) + 20)
 
 
 def test_odd_rows(odd_docs):
