@@ -16,13 +16,20 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flowsieve.llm.frames import constant, count_reached, text_bytes, unpack, whole_row
-from flowsieve.runtime import shuffle_partitions, store
+from flowsieve.llm.frames import (
+    constant,
+    count_reached,
+    sample_splitters,
+    scatter,
+    text_bytes,
+    unpack,
+    whole_row,
+)
+from flowsieve.runtime import store
 
 Keep = Literal["smallest", "largest"]
 Normaliser = Callable[[Column], Column]
 
-_SAMPLES_PER_SLICE = 40
 _SPLITTER_BYTES = 16
 
 
@@ -42,16 +49,6 @@ def _place(content: Column) -> Column:
     return F.concat(F.hex(start), F.lit(" "), F.hex(F.xxhash64(content)), F.lit(" "))
 
 
-def _sample_splitters(rows: DataFrame, range_key: Column) -> list[str]:
-    """Keys that cut the rows into one slice per shuffle partition. They affect only balance."""
-    n_slices = shuffle_partitions(rows.sparkSession)
-    share = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(rows.count(), 1))
-    sample = rows.sample(fraction=share, seed=42).select(range_key.alias("key"))
-    sliced = sample.withColumn("slice", F.ntile(n_slices).over(Window.orderBy("key")))
-    firsts = sliced.where(F.col("slice") > 1).groupBy("slice").agg(F.min("key"))
-    return sorted({key for _, key in firsts.collect()})
-
-
 def _preferred_first(keep: Keep) -> Column:
     return {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}[keep]("id")
 
@@ -65,8 +62,8 @@ def _compare_neighbours(
     """
     rows, row_id = docs.select(whole_row()), F.col("row")[key]
     normalised = text_bytes(normalise(F.col("row")[text]))
-    range_key = F.concat(_place(normalised), F.hex(F.xxhash64(row_id)))
-    splitters = _sample_splitters(rows, range_key)
+    range_key = F.concat(_place(normalised), F.hex(scatter(row_id)))
+    splitters = sample_splitters(rows, range_key)
     sliced = (
         rows.withColumn("slice", count_reached(splitters, range_key, "string"))
         .repartitionById(len(splitters) + 1, "slice")

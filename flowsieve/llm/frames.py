@@ -8,6 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.runtime import shuffle_partitions
+
+_SAMPLES_PER_SLICE = 40
+
 
 def text_bytes(text: Column | str) -> Column:
     """A text's UTF-8 bytes; null counts as empty."""
@@ -25,11 +29,29 @@ def unpack(df: DataFrame, *results: str) -> DataFrame:
     return df.select(*(F.col("row")[name].alias(name) for name in own), *results)
 
 
+def scatter(column: Column | str) -> Column:
+    """A hash that spreads the rows of a hot group, even if they all agree in ``column``.
+
+    Such rows still differ in the task that reads them, which a retry does not change.
+    """
+    return F.xxhash64(column, F.spark_partition_id())
+
+
 def constant(values: Sequence, element_type: str) -> Column:
     """A list as one array literal. ``lit`` would make a call to the JVM for every element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def sample_splitters(rows: DataFrame, range_key: Column) -> list:
+    """Keys that cut the rows into one slice per shuffle partition. They affect only balance."""
+    n_slices = shuffle_partitions(rows.sparkSession)
+    share = min(1.0, _SAMPLES_PER_SLICE * n_slices / max(rows.count(), 1))
+    sample = rows.sample(fraction=share, seed=42).select(range_key.alias("key"))
+    sliced = sample.withColumn("slice", F.ntile(n_slices).over(Window.orderBy("key")))
+    firsts = sliced.where(F.col("slice") > 1).groupBy("slice").agg(F.min("key"))
+    return sorted({key for _, key in firsts.collect()})
+
+
 def count_reached(bounds: Sequence, value: Column, element_type: str) -> Column:
     """How many of the ascending ``bounds`` are at most ``value``, by binary search."""
     table = constant(bounds, element_type)

@@ -105,7 +105,9 @@ def assign_shards(
     arc = count_reached([node.position for node in ring], F.col("position"), "long")
     numbered = materialize(
         df.select(whole_row(), F.xxhash64(group or key).alias("position"), F.col(key).alias("key"))
-        .repartitionByRange("position", "key")
+        # The task of origin lets a range end among rows that tie in group and key.
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange("position", "key", "origin")
         .sortWithinPartitions("position", "key")
         .select(
             "row",

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.llm.frames import scatter
 from flowsieve.operators import joins
 from flowsieve.runtime import materialize, shuffle_partitions
 
@@ -19,14 +20,15 @@ def salted_join(
     """Join ``rows`` with a ``table`` of one row per key, splitting the keys that overfill a task.
 
     ``sizes`` is a stored table of ``key`` and ``n_rows``. Only a key with more than one task's
-    share is salted, by the column ``spread_by``, and only its row of ``table`` is copied. There
-    are fewer such keys than shuffle partitions, which bounds the broadcast.
+    share is salted, by the column ``spread_by`` and the task of origin, and only its row of
+    ``table`` is copied. There are fewer such keys than shuffle partitions, which bounds the
+    broadcast.
     """
     total = sizes.agg(F.sum("n_rows")).first()[0] or 1
     n_salts = F.ceil(F.col("n_rows") / total * shuffle_partitions(rows.sparkSession))
     hot = F.broadcast(sizes.select(key, n_salts.alias("n_salts")).where(F.col("n_salts") > 1))
     n_salts = F.coalesce("n_salts", F.lit(1))
-    left = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), n_salts))
+    left = rows.join(hot, key, "left").withColumn("salt", F.pmod(scatter(spread_by), n_salts))
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     right = table.join(hot, key, "left").withColumn("salt", every_salt)
     return left.drop("n_salts").join(right.drop("n_salts"), [key, "salt"], how).drop("salt")
