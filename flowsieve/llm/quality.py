@@ -161,16 +161,19 @@ def _train_share(batches: Iterator[pa.RecordBatch], start: np.ndarray) -> Iterat
 def _training_rows(
     inputs: DataFrame, labels: DataFrame, max_rows: int, n_tasks: int, seed: int
 ) -> DataFrame:
-    """Features and labels of the ids with the lowest hashes, in a repeatable order."""
+    """One row of features and label for each id of lowest hash, in a repeatable order."""
     known = labels.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.avg("label").alias("label"))
     draw = F.xxhash64("id", F.lit(seed))
-    chosen = known.join(inputs, "id", "semi").orderBy(draw, "id").limit(max_rows)
+    present = known.join(inputs.select("id").distinct(), "id")
+    chosen = present.orderBy(draw, "id").limit(max_rows)
     features = text_function(inputs.sparkSession, _features, "index array<int>, value array<float>")
     return materialize(
         inputs.join(broadcast_if_small(chosen, max_rows), "id")
         .select(draw.alias("draw"), "label", features("text", "metadata").alias("features"))
+        .groupBy("draw", "label")
+        .agg(F.min("features").alias("features"))
         .repartitionById(n_tasks, F.pmod("draw", F.lit(n_tasks)).cast("int"))
-        .sortWithinPartitions("draw", "features")
+        .sortWithinPartitions("draw", "label")
     )
 
 
@@ -188,15 +191,16 @@ def fit_quality_model(
     n_tasks: int = 4,
     seed: int = 42,
 ) -> QualityModel:
-    """Fit the model on at most ``max_train_rows`` labelled ids, chosen by their hash.
+    """Fit the model on at most ``max_train_rows`` labelled rows, chosen by their id's hash.
 
     In each pass, ``n_tasks`` tasks improve the parameters on their share of the rows and the
     results are averaged. Only parameters are collected. The model does not depend on how the
     input is partitioned.
 
     Labels other than 0 and 1, null ids and labels without a document are ignored. Several labels
-    of one id count as their mean. Without any label there is no evidence against any document,
-    so the model then scores all of them 1, and a warning is logged.
+    of one id count as their mean, and of its several documents just one trains, always the same.
+    Without any label there is no evidence against any document, so the model then scores all of
+    them 1, and a warning is logged.
     """
     inputs = docs.select(
         F.col(key).alias("id"),
