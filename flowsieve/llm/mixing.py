@@ -17,11 +17,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from flowsieve.llm.frames import unpack, whole_row, with_sum_before
-from flowsieve.llm.skew import look_up
+from flowsieve.llm.frames import count_reached, sample_splitters, unpack, whole_row, with_sum_before
+from flowsieve.llm.skew import look_up, salted_join
 from flowsieve.runtime import materialize, shuffle_partitions, store
 
 # Gives the weight for the name of a source, in a table of one row per source.
@@ -29,6 +29,8 @@ Weights = Callable[[Column], Column]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SHUFFLE_ROUNDS = 40
+# Rows of one identity are interchangeable, so their serial numbers only break the tie.
+_PACKING_ORDER = ("turn", "identity", "serial")
 
 
 def by_name(weights: Mapping[str | None, float], otherwise: float = 0.0) -> Weights:
@@ -122,12 +124,11 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     return materialize(drawing.withColumn("first_ticket", first_ticket))
 
 
-def _pack(sized: DataFrame, recipe: Recipe) -> DataFrame:
+def _pack(sized: DataFrame, splitters: list[Row], recipe: Recipe) -> DataFrame:
     """A row for each document and ``block`` that it reaches; ``start`` is relative to the block."""
-    band_bits = shuffle_partitions(sized.sparkSession).bit_length() + 1
-    drawn = sized.where("size > 0").withColumn("turn", F.xxhash64("identity", F.lit(recipe.seed)))
-    order, band = ["turn", "identity", "serial"], F.shiftright("turn", 64 - band_bits)
-    laid = with_sum_before(drawn, "start", "size", "source", order, band)
+    bounds, place = [splitter.asDict() for splitter in splitters], F.struct(*_PACKING_ORDER)
+    band = count_reached(bounds, place, sized.select(*_PACKING_ORDER).schema.simpleString())
+    laid = with_sum_before(sized.where("size > 0"), "start", "size", "source", _PACKING_ORDER, band)
 
     start, length = F.col("start"), recipe.block_words
     reached = F.sequence(_div(start, length), _div(start + F.col("size") - 1, length))
@@ -195,6 +196,7 @@ class Mix:
 
     ``segments`` says for each ``shard`` and ``slot`` which words of which row lie at which
     ``offset`` of the block, and ``shard_counts`` how many slots of a shard each source fills.
+    ``is_flooded`` says whether the repeats of some row overfill a task.
     """
 
     rows: DataFrame
@@ -202,6 +204,7 @@ class Mix:
     sources: DataFrame
     shard_counts: DataFrame
     segments: DataFrame
+    is_flooded: bool
     key: str
     text: str
 
@@ -219,10 +222,14 @@ class Mix:
     def _with_rows(self, cuts: DataFrame) -> DataFrame:
         """Each row that is used, once, with the list of its ``cuts``."""
         cut = F.struct(*cuts.drop("serial").columns)
-        named = cuts.join(self.sized.select("serial", "identity"), "serial")
-        wanted = named.groupBy("identity").agg(F.collect_list(cut).alias("cuts"))
+        listed = cuts.groupBy("serial").agg(F.collect_list(cut).alias("cuts"))
+        wanted = listed.join(self.sized.select("serial", "identity"), "serial")
         distinct = self.rows.select("identity", "row").dropDuplicates(["identity"])
-        return distinct.join(wanted, "identity")
+        # Salting shuffles the texts a second time, which only a flood is worth.
+        if not self.is_flooded:
+            return distinct.join(wanted, "identity")
+        repeats = store(self.sized.groupBy("identity").agg(F.count("*").alias("n_rows")))
+        return salted_join(wanted, distinct, "identity", "serial", repeats)
 
     def blocks(self) -> DataFrame:
         """The mix as it is trained on: ``shard``, ``slot``, ``source`` and ``words``."""
@@ -278,6 +285,7 @@ def plan_mix(
         whole_row(),
         F.col(key).alias("id"),
         identity.alias("identity"),
+        F.xxhash64(identity, F.lit(recipe.seed)).alias("turn"),
         # In a struct, a null name joins like any other.
         F.struct(F.col(source).alias("name")).alias("source"),
         F.regexp_count(content, F.lit(_WORD)).cast("long").alias("size"),
@@ -285,13 +293,15 @@ def plan_mix(
     sized = store(rows.drop("row").withColumn("serial", F.monotonically_increasing_id()))
     sources = _targets(sized, recipe)
     counts = _shard_counts(sources, recipe)
+    splitters = sample_splitters(sized.where("size > 0"), F.struct(*_PACKING_ORDER))
+    is_flooded = len({splitter.identity for splitter in splitters}) < len(splitters)
 
     start, offset = F.col("start"), F.greatest("start", F.lit(0))
-    segments = _slots(counts, sources, recipe).join(_pack(sized, recipe), ["source", "block"])
-    segments = segments.select(
+    slots, pieces = _slots(counts, sources, recipe), _pack(sized, splitters, recipe)
+    segments = slots.join(pieces, ["source", "block"]).select(
         *("shard", "slot", "source", "epoch", "block", "serial", "size"),
         offset.alias("offset"),
         (offset - start).cast("int").alias("first_word"),
         (F.least(start + F.col("size"), "used") - offset).cast("int").alias("n_words"),
     )
-    return Mix(rows, sized, sources, counts, segments.where("n_words > 0"), key, text)
+    return Mix(rows, sized, sources, counts, segments.where("n_words > 0"), is_flooded, key, text)
