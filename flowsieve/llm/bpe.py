@@ -6,8 +6,8 @@ the tokens that end at a byte, just one fits after the last token of the prefix
 of that last token for every prefix holds the encodings of all prefixes. It takes linear time to
 fill, an append only extends it, and an edit changes it only nearby.
 
-The ids are those that tiktoken gives for the same ranks and pattern, without special tokens. What
-is a letter or digit follows the Unicode version of the ``regex`` package, which may be newer.
+The ids are those that tiktoken gives for the same ranks and pattern, without special tokens. As
+there, only the characters of Unicode 16 count as letters or digits.
 Nothing here shuffles. A null text counts as empty, invalid UTF-8 as U+FFFD, and repeated rows
 encode alike. A result column replaces an input column of its name. No rows give no rows.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -35,6 +36,20 @@ from flowsieve.llm.texts import Ragged, text_function
 # The pieces of the GPT-2 family of vocabularies. No token reaches across two pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and digits that the ``regex`` package knows beyond Unicode 16.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CODE_POINTS)
+# Searching for one wide range first spares most characters the test against all the narrow ones.
+_NEWER_CHARACTER = re.compile(f"[{_NEWER[0]}-{_NEWER[-1]}](?<=[{_NEWER}])")
+_UNASSIGNED = "\uffff"
+
 # Each Python worker remembers this many prefixes and as many token pairs, in under 100 MB.
 _MEMO_SIZE = 340_000
 _LONGEST_SHARED_PREFIX = 48
@@ -82,7 +97,7 @@ class PrefixEncoder:
     """Finds the last token of each prefix of a piece, and reads encodings off them."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
+        self._pattern = regex.compile(vocabulary.pattern)
         self._tokens = vocabulary.tokens
         self._longest = max(map(len, self._tokens))
         self._ranks: dict[bytes, int] = {}
@@ -98,6 +113,13 @@ class PrefixEncoder:
         self._fits = _Memo(lambda pair: self._stay_apart(*divmod(pair, 1 << 32)))
         self._encodings = _Memo(self._encode_prefix, keeps=_is_short)
 
+    def _split(self, text: str) -> list[str]:
+        """The matches of the pattern, to which newer characters look unassigned."""
+        masked, n_newer = _NEWER_CHARACTER.subn(_UNASSIGNED, text)
+        if n_newer:
+            return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+        return self._pattern.findall(text, concurrent=False)
+
     def _last_merge(self, token: bytes) -> tuple[int, int]:
         """The two tokens into which the ranks known so far merge the bytes of the next one."""
         for cut in range(1, len(token)):

@@ -3,7 +3,6 @@
 import hashlib
 import math
 import os
-import unicodedata
 from collections import Counter
 
 import pytest
@@ -30,8 +29,9 @@ def test_any_text_encodes_as_tiktoken_does(encoder, expected_ids, text):
     assert encoder.encode(text).tolist() == expected_ids(text)
 
 
-def test_every_assigned_character_is_split_as_tiktoken_does(encoder, expected_ids):
-    points = [at for at in range(0x34000) if unicodedata.category(chr(at)) not in ("Cn", "Cs")]
+def test_every_character_is_split_as_tiktoken_does(encoder, expected_ids):
+    # All of the four planes that hold letters and digits, less the surrogates.
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
     for first in range(0, len(points), 4096):
         text = "".join(f"{chr(point)}'s " for point in points[first : first + 4096])
         assert encoder.encode(text).tolist() == expected_ids(text), hex(points[first])
