@@ -11,6 +11,7 @@
 ``mixing``        mix sources to target weights in blocks of fixed length
 ``sharding``      deal rows into equally full shards on a consistent-hash ring
 ``queries``       each operator applied to a folder of the standard tables
+``cli``           those queries as commands
 
 ``frames``, ``skew``, ``components`` and ``texts`` hold what the operators share.
 """
