@@ -45,16 +45,17 @@ def fit_calibration(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame
     group = F.struct(F.lit(0).alias("all"), *by).alias("group")
     counts = materialize(score_counts(predictions, by).select(group, "score", "attacks", "normals"))
     fits, finished = materialize(_starting_points(counts)), []
+    # Groups only ever drop out, so one count bounds the broadcasts of all steps.
+    n_groups = fits.where(~F.col("done")).count()
     for _ in range(_MAX_PASSES):
         finished.append(fits.where(F.col("done")))
         unfinished = fits.where(~F.col("done"))
-        n_unfinished = unfinished.count()
-        if n_unfinished == 0:
+        if unfinished.isEmpty():
             groups = [F.col("group")[name].alias(name) for name in by]
             intercept = (F.col("level") - F.col("slope") * F.col("centre")).alias("intercept")
             curves = reduce(DataFrame.unionByName, finished)
             return curves.select(*groups, "n", intercept, "slope", "log_loss")
-        points = attach_group_values(counts, unfinished, ["group"], n_unfinished)
+        points = attach_group_values(counts, unfinished, ["group"], n_groups)
         fits = materialize(_newton_step(points))
     raise RuntimeError(f"calibration did not converge in {_MAX_PASSES} passes")
 
