@@ -4,10 +4,10 @@ A sequence of tokens is the BPE encoding of its bytes exactly if every two neigh
 stay apart on their own (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). So of
 the tokens that end at a byte, just one fits after the last token of the prefix before it. A table
 of that last token for every prefix holds the encodings of all prefixes. It takes linear time to
-fill, an append only extends it, and an edit changes it only nearby.
+fill, an append only extends it, and an edit changes it only nearby. A task fills the tables of the
+distinct pieces of a few megabytes side by side, one byte position at a time.
 
-The ids are those that tiktoken gives for the same ranks and pattern, without special tokens. As
-there, only the characters of Unicode 16 count as letters or digits.
+The ids are those that tiktoken gives for the same ranks and pattern, without special tokens.
 Nothing here shuffles. A null text counts as empty, invalid UTF-8 as U+FFFD, and repeated rows
 encode alike. A result column replaces an input column of its name. No rows give no rows.
 """
@@ -16,43 +16,27 @@ from __future__ import annotations
 
 import base64
 import math
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from os.path import commonprefix
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.frames import constant, text_bytes
+from flowsieve.llm.pieces import SPLIT_PATTERN, split_text, split_texts
 from flowsieve.llm.texts import Ragged, text_function
 
-# The pieces of the GPT-2 family of vocabularies. No token reaches across two pieces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The code points of the letters and digits that the ``regex`` package knows beyond Unicode 16.
-_NEWER_CODE_POINTS = """
-    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
-    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
-    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
-    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
-    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
-    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-"""
-_NEWER = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CODE_POINTS)
-# Searching for one wide range first spares most characters the test against all the narrow ones.
-_NEWER_CHARACTER = re.compile(f"[{_NEWER[0]}-{_NEWER[-1]}](?<=[{_NEWER}])")
-_UNASSIGNED = "\uffff"
-
-# Each Python worker remembers this many prefixes and as many token pairs, in under 100 MB.
-_MEMO_SIZE = 340_000
-_LONGEST_SHARED_PREFIX = 48
+# The more text is encoded at once, the smaller is the share of its pieces that are distinct.
+_BYTES_AT_ONCE = 1 << 21
+# A step for all pieces at once costs about as much as this many steps for single pieces.
+_FEWEST_SIDE_BY_SIDE = 32
+_MEMO_BITS, _SINGLE_STEPS_KEPT = 20, 1 << 14
 
 
 @dataclass(frozen=True)
@@ -74,51 +58,61 @@ class Vocabulary:
         return cls(tuple(by_rank[rank] for rank in range(len(by_rank))), pattern)
 
 
-class _Memo(dict):
-    """Remembers a function's results for the keys that it ``keeps``, and starts anew when full."""
+class _Memo:
+    """Remembers recent results of a function of two numbers, in a table of 12 MB."""
 
-    def __init__(self, compute: Callable, keeps: Callable = lambda key: True) -> None:
-        self._compute, self._keeps = compute, keeps
+    def __init__(self, compute: Callable[[int, int], int]) -> None:
+        self.of_one = lru_cache(_SINGLE_STEPS_KEPT)(compute)
+        self._keys = np.full(1 << _MEMO_BITS, -1, np.int64)
+        self._results = np.zeros(1 << _MEMO_BITS, np.int32)
 
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) >= _MEMO_SIZE:
-            self.clear()
-        if self._keeps(key):
-            self[key] = value
-        return value
+    def of_many(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """The result for each pair. A new pair takes over the slot that it hashes to."""
+        keys = firsts.astype(np.int64) << 32 | seconds
+        slots = (keys * 0x5851F42D4C957F2D >> 64 - _MEMO_BITS) & (len(self._keys) - 1)
+        results, missed = self._results[slots], np.flatnonzero(self._keys[slots] != keys)
+        if len(missed):
+            _, first, position = np.unique(keys[missed], return_index=True, return_inverse=True)
+            pairs = firsts[missed[first]].tolist(), seconds[missed[first]].tolist()
+            results[missed] = np.fromiter(map(self.of_one, *pairs), np.int32)[position]
+            self._keys[slots[missed]] = keys[missed]
+            winners = missed[self._keys[slots[missed]] == keys[missed]]
+            self._results[slots[winners]] = results[winners]
+        return results
 
 
-def _is_short(piece: bytes) -> bool:
-    return len(piece) <= _LONGEST_SHARED_PREFIX
+def _longest_ending(text: bytes, numbers: Mapping[bytes, int]) -> int:
+    """The number of the longest key that ``text`` ends with, or -1."""
+    while text and text not in numbers:
+        text = text[1:]
+    return numbers.get(text, -1)
 
 
 class PrefixEncoder:
-    """Finds the last token of each prefix of a piece, and reads encodings off them."""
+    """Finds the last token of each prefix of a piece, and reads encodings off them.
+
+    The candidates come from an Aho-Corasick automaton, whose state is the longest start of a token
+    that the prefix ends with. They are tried from the longest down.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._pattern = regex.compile(vocabulary.pattern)
-        self._tokens = vocabulary.tokens
-        self._longest = max(map(len, self._tokens))
+        self._pattern, self._tokens = vocabulary.pattern, vocabulary.tokens
+        self._sizes = np.array(list(map(len, self._tokens)))
+        self._max_size = int(self._sizes.max())
         self._ranks: dict[bytes, int] = {}
         self._halves: dict[int, tuple[int, int]] = {}
-        self._reversed_tokens = ahocorasick.Automaton()
+        self._states = {b"": 0}
         for rank, token in enumerate(self._tokens):
             if len(token) > 1:
                 self._halves[rank] = self._last_merge(token)
             self._ranks[token] = rank
-            self._reversed_tokens.add_word(token[::-1].decode("latin-1"), rank)
+            for size in range(1, len(token) + 1):
+                self._states.setdefault(token[:size], len(self._states))
 
-        self._endings = _Memo(self._tokens_ending)
-        self._fits = _Memo(lambda pair: self._stay_apart(*divmod(pair, 1 << 32)))
-        self._encodings = _Memo(self._encode_prefix, keeps=_is_short)
-
-    def _split(self, text: str) -> list[str]:
-        """The matches of the pattern, to which newer characters look unassigned."""
-        masked, n_newer = _NEWER_CHARACTER.subn(_UNASSIGNED, text)
-        if n_newer:
-            return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
-        return self._pattern.findall(text, concurrent=False)
+        self._tails = list(self._states)
+        self._longest = np.array([_longest_ending(tail, self._ranks) for tail in self._tails])
+        self._shorter = np.array([_longest_ending(each[1:], self._ranks) for each in self._tokens])
+        self._steps, self._fits = _Memo(self._next_state), _Memo(self._stay_apart)
 
     def _last_merge(self, token: bytes) -> tuple[int, int]:
         """The two tokens into which the ranks known so far merge the bytes of the next one."""
@@ -141,35 +135,58 @@ class PrefixEncoder:
                 next_merge, right = right + 1, self._halves[right][0]
         return False
 
-    def _tokens_ending(self, tail: bytes) -> tuple[tuple[int, int], ...]:
-        ends = (tail[start:] for start in range(len(tail)))
-        return tuple((self._ranks[end], len(end)) for end in ends if end in self._ranks)
-
-    def _candidates(self, prefix: bytes) -> tuple[tuple[int, int], ...]:
-        """The tokens that a prefix ends with and their sizes, longest first."""
-        reach = self._reversed_tokens.longest_prefix(prefix[::-1].decode("latin-1"))
-        return self._endings[prefix[-reach:]]
+    def _next_state(self, state: int, byte: int) -> int:
+        return _longest_ending(self._tails[state] + bytes([byte]), self._states)
 
     def _complete(self, table: list[int], piece: bytes) -> list[int]:
         """Extend the table of the piece's first bytes to all its bytes."""
-        for end in range(len(table) + 1, len(piece) + 1):
-            for token, size in self._candidates(piece[max(0, end - self._longest) : end]):
-                if size == end or self._fits[table[-size] << 32 | token]:
-                    table.append(token)
+        state = 0
+        for place in range(max(0, len(table) - self._max_size), len(piece)):
+            state = self._steps.of_one(state, piece[place])
+            if place < len(table):
+                continue
+            token = self._longest.item(state)
+            while (size := self._sizes.item(token)) <= place:
+                if self._fits.of_one(table[-size], token):
                     break
+                token = self._shorter.item(token)
+            table.append(token)
         return table
 
-    def _encode_prefix(self, prefix: bytes) -> str:
-        """The same recurrence from the top down, so that all short pieces share their prefixes.
+    def _fill_side_by_side(self, pieces: Ragged) -> np.ndarray:
+        """The tables that :meth:`_complete` would give, end to end. Long pieces must come first."""
+        table, states = np.empty(len(pieces.values), np.int64), np.zeros_like(pieces.sizes)
+        n_longer = len(states) - np.cumsum(np.bincount(pieces.sizes))[:-1]
+        for place, n_pieces in enumerate(n_longer):
+            cells = pieces.offsets[:n_pieces] + place
+            states = self._steps.of_many(states[:n_pieces], pieces.values[cells])
+            table[cells] = self._longest[states]
+            cells = cells[self._sizes[table[cells]] <= place]
+            while len(cells):
+                tokens = table[cells]
+                cells = cells[self._fits.of_many(table[cells - self._sizes[tokens]], tokens) == 0]
+                table[cells] = self._shorter[table[cells]]
+        return table
 
-        The ids are the code points of a string, which is smaller and joins faster than a tuple.
-        """
-        if _is_short(prefix):
-            for token, size in self._candidates(prefix):
-                before = self._encodings[prefix[:-size]]
-                if not before or self._fits[ord(before[-1]) << 32 | token]:
-                    return before + chr(token)
-        return "".join(map(chr, self.ids_of(self._complete([], prefix))))
+    def _encode_side_by_side(self, pieces: Ragged) -> pa.Array:
+        """The ids of each piece, read off the tables as by :meth:`ids_of`."""
+        table, ends_token = self._fill_side_by_side(pieces), np.zeros(len(pieces.values), bool)
+        starts, cells = pieces.offsets[:-1], pieces.offsets[1:] - 1
+        while len(unread := np.flatnonzero(cells >= starts)):
+            starts, cells = starts[unread], cells[unread]
+            ends_token[cells] = True
+            cells -= self._sizes[table[cells]]
+        read = np.flatnonzero(ends_token)
+        ids = table[read].astype(np.int32)
+        return Ragged(ids, np.searchsorted(read, pieces.offsets)).to_arrow()
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. The longest few would have no company, so they go one by one."""
+        order = np.argsort(-pc.binary_length(pieces).to_numpy())
+        long, short = (pieces.take(part) for part in np.split(order, [_FEWEST_SIDE_BY_SIDE]))
+        singly = [self.ids_of(self._complete([], piece)) for piece in long.to_pylist()]
+        jointly = self._encode_side_by_side(Ragged.of_bytes(short))
+        return pa.concat_arrays([pa.array(singly, jointly.type), jointly]).take(np.argsort(order))
 
     def ids_of(self, table: Sequence[int]) -> list[int]:
         """Read an encoding off its table, from the last token backwards."""
@@ -179,14 +196,20 @@ class PrefixEncoder:
             end -= len(self._tokens[token])
         return ids[::-1]
 
+    def encode_all(self, texts: Sequence[str]) -> Ragged:
+        """The token ids of each text."""
+        pieces = split_texts(texts, self._pattern)
+        coded = pieces.values.dictionary_encode()
+        ids = self._encode_pieces(coded.dictionary).take(coded.indices)
+        return Ragged(ids.values.to_numpy(), ids.offsets.take(pieces.offsets).to_numpy())
+
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text."""
-        encodings = map(self._encodings.__getitem__, map(str.encode, self._split(text)))
-        return np.frombuffer("".join(encodings).encode("utf-32-le", "surrogatepass"), np.int32)
+        return self.encode_all([text]).values
 
     def revise(self, text: str, old_text: str = "", old_table: Sequence[int] = ()) -> list[int]:
         """The table of ``text``, computed only where it can differ from that of ``old_text``."""
-        new, old = ([piece.encode() for piece in self._split(each)] for each in (text, old_text))
+        new, old = split_text(text, self._pattern), split_text(old_text, self._pattern)
         head = commonprefix([new, old])
         new, old = new[len(head) :], old[len(head) :]
         tail = commonprefix([new[::-1], old[::-1]])
@@ -208,8 +231,7 @@ def _strings(texts: pa.Array) -> list[str]:
 
 
 def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    ids = list(map(_worker_encoder(vocabulary).encode, _strings(texts)))
-    return Ragged.of_sizes(np.concatenate(ids), list(map(len, ids))).to_arrow()
+    return _worker_encoder(vocabulary).encode_all(_strings(texts)).to_arrow()
 
 
 def _count(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
@@ -229,13 +251,14 @@ def _revise(vocabulary: Vocabulary, texts: pa.Array, olds: pa.Array, tables: pa.
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``token_ids``, the encoding of each whole text."""
-    encode = text_function(docs.sparkSession, partial(_encode, vocabulary), "array<int>")
+    work = partial(_encode, vocabulary)
+    encode = text_function(docs.sparkSession, work, "array<int>", _BYTES_AT_ONCE)
     return docs.withColumn("token_ids", encode(text_bytes(text)))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, the length of each text's encoding."""
-    count = text_function(docs.sparkSession, partial(_count, vocabulary), "long")
+    count = text_function(docs.sparkSession, partial(_count, vocabulary), "long", _BYTES_AT_ONCE)
     return docs.withColumn("n_tokens", count(text_bytes(text)))
 
 

@@ -20,15 +20,18 @@ _WORDS_AT_ONCE = 1 << 13
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
-def slices(texts: pa.Array) -> list[slice]:
-    """Cut a batch into runs of whole texts, each some hundred kilobytes beyond its first text."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _SLICE_BYTES
+def slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> list[slice]:
+    """Cut a batch into runs of whole texts, each up to ``slice_bytes`` beyond its first text."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // slice_bytes
     starts = np.flatnonzero(np.diff(filled, prepend=-1))
     return [slice(start, stop) for start, stop in pairwise([*starts, len(texts)])]
 
 
 def text_function(
-    spark: SparkSession, work: Callable[..., pa.Array], returns: DataType | str
+    spark: SparkSession,
+    work: Callable[..., pa.Array],
+    returns: DataType | str,
+    slice_bytes: int = _SLICE_BYTES,
 ) -> Callable[..., Column]:
     """Make a column function of ``work``, which maps Arrow arrays to one of the type ``returns``.
 
@@ -40,7 +43,7 @@ def text_function(
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for part in slices(columns[0]):
+            for part in slices(columns[0], slice_bytes):
                 yield work(*(column[part] for column in columns))
 
     return F.arrow_udf(on_slices, returns)
@@ -75,8 +78,9 @@ class Ragged:
     @classmethod
     def of_bytes(cls, texts: pa.Array) -> Ragged:
         """The bytes of each text."""
-        joined = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
-        return cls.of_sizes(joined, pc.binary_length(texts).to_numpy())
+        as_one_list = pa.ListArray.from_arrays([0, len(texts)], texts)
+        joined = pc.binary_join(as_one_list, pa.scalar(b"", texts.type))[0].as_py()
+        return cls.of_sizes(np.frombuffer(joined, np.uint8), pc.binary_length(texts).to_numpy())
 
     @classmethod
     def of_lists(cls, lists: pa.Array) -> Ragged:

@@ -3,14 +3,16 @@
 import hashlib
 import math
 import os
+import random
 from collections import Counter
 
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flowsieve.llm import bpe, lengths, queries
+from flowsieve.llm import bpe, lengths, pieces, queries
 from flowsieve.runtime import small_frame
 from tests.compare import ask, assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS, documents
@@ -37,6 +39,33 @@ def test_every_character_is_split_as_tiktoken_does(encoder, expected_ids):
         assert encoder.encode(text).tolist() == expected_ids(text), hex(points[first])
 
 
+@settings(max_examples=1000, deadline=None, derandomize=True)
+@given(st.lists(st.one_of(TEXTS, st.text("'strevmld  \n1", max_size=12)), max_size=6))
+def test_texts_split_together_as_the_pattern_splits_each(texts):
+    alone = [pieces.split_text(text, pieces.SPLIT_PATTERN) for text in texts]
+    assert pieces.split_texts(texts, pieces.SPLIT_PATTERN).to_pylist() == alone
+
+
+@pytest.mark.parametrize("memo_bits", [4, 20])
+def test_many_pieces_encode_side_by_side(vocabulary, expected_ids, monkeypatch, memo_bits):
+    monkeypatch.setattr(bpe, "_MEMO_BITS", memo_bits)
+    draw, alphabets = random.Random(1), ("ab", "etaoinshr", "=-", "01", "世界の", "e't \n", " ")
+    texts = [
+        "".join(draw.choices(alphabet, k=draw.choice([0, 1, 3, 8, 20, 200])))
+        for alphabet in alphabets * 100
+    ]
+    found = bpe.PrefixEncoder(vocabulary).encode_all(texts)
+    assert [ids.tolist() for ids in found] == list(map(expected_ids, texts))
+
+
+def test_another_pattern_cuts_other_pieces(vocabulary):
+    pattern, texts = r"\p{N}{1,3}| ?(\p{L})+|[^\p{N}\p{L}]", ["In 2019 it's 1000000.", "", "a  b"]
+    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
+    expected = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    found = bpe.PrefixEncoder(bpe.Vocabulary(vocabulary.tokens, pattern)).encode_all(texts)
+    assert [ids.tolist() for ids in found] == list(map(expected.encode_ordinary, texts))
+
+
 def test_the_table_holds_the_encoding_of_every_prefix(encoder, expected_ids):
     for word in ("antidisestablishmentarianism", "a" * 70, "=" * 150):
         table = encoder.revise(word)
