@@ -5,7 +5,7 @@ stay apart on their own (Berglund and van der Merwe, "Formalizing BPE tokenizati
 the tokens that end at a byte, just one fits after the last token of the prefix before it. A table
 of that last token for every prefix holds the encodings of all prefixes. It takes linear time to
 fill, an append only extends it, and an edit changes it only nearby. A task fills the tables of the
-distinct pieces of a few megabytes side by side, one byte position at a time.
+distinct pieces in a megabyte of text side by side, one byte position at a time.
 
 The ids are those that tiktoken gives for the same ranks and pattern, without special tokens.
 Nothing here shuffles. A null text counts as empty, invalid UTF-8 as U+FFFD, and repeated rows
@@ -33,7 +33,7 @@ from flowsieve.llm.pieces import SPLIT_PATTERN, split_text, split_texts
 from flowsieve.llm.texts import Ragged, text_function
 
 # The more text is encoded at once, the smaller is the share of its pieces that are distinct.
-_BYTES_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE = 1 << 20
 # A step for all pieces at once costs about as much as this many steps for single pieces.
 _FEWEST_SIDE_BY_SIDE = 32
 _MEMO_BITS, _SINGLE_STEPS_KEPT = 20, 1 << 14

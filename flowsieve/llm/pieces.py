@@ -50,11 +50,13 @@ def split_texts(texts: Sequence[str], pattern: str) -> pa.ListArray:
 
     content = joined.encode()
     # In UTF-8, the bytes of a character after its first begin with the bits 10.
-    leads = np.append(np.frombuffer(content, np.uint8) >> 6 != 0b10, True)
-    offsets = np.flatnonzero(leads)[starts].astype(np.int32)
+    is_first = np.append(np.frombuffer(content, np.uint8) >> 6 != 0b10, True)
+    byte_starts = np.zeros_like(is_first)
+    byte_starts[is_first] = starts
+    offsets = np.flatnonzero(byte_starts).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
     pieces = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-    return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), pieces)
+    return pa.ListArray.from_arrays(np.searchsorted(np.flatnonzero(starts), text_starts), pieces)
 
 
 @cache
@@ -71,7 +73,7 @@ def _character_kinds() -> np.ndarray:
 
 
 def _piece_starts(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """Where the matches of the standard pattern start in texts laid end to end, and their end."""
+    """Mark where the standard pattern's matches start in texts laid end to end, and the end."""
     kinds = _character_kinds()[points]
     is_space, opens_text = kinds == _SPACE, np.zeros(len(points) + 1, bool)
     opens_text[text_starts] = True
@@ -90,4 +92,4 @@ def _piece_starts(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
             found = found[~opens_text[found + place]]
             found = found[points[found + place] == ord(letter)]
         starts[found + 1], starts[found + len(contraction)] = False, True
-    return np.flatnonzero(starts)
+    return starts
