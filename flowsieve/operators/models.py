@@ -31,12 +31,17 @@ from flowsieve.operators.features import (
     keep_features,
     slot_names,
 )
+from flowsieve.runtime import in_bounded_tasks
 
 _log = logging.getLogger(__name__)
 
 _TREE_SETTINGS = {"maxDepth": 5, "maxBins": 32, "seed": DEFAULT_SEED}
 _MODEL_OUTPUTS = ("rawPrediction", "probability", "score", "prediction")
 
+# Boosting caches each task's rows as one block and reads it three times for every level of a tree,
+# about 1.1 kB a flow. Spark sizes a scan's tasks by compressed bytes, which does not bound that.
+_BOOSTING_ROWS_PER_TASK = 100_000
+
 # The id of a detector that was fitted on no rows. It is saved and loaded with the detector.
 _UNTRAINED = "UntrainedDetector"
 
@@ -70,6 +75,8 @@ def _as_input_of(classifier: Estimator, train: DataFrame, n_classes: int) -> Dat
     if isinstance(classifier, LogisticRegression):
         # Its classes stay undeclared: told of two and shown one, it takes that one for attacks.
         return train
+    if isinstance(classifier, GBTClassifier):
+        train = in_bounded_tasks(train, _BOOSTING_ROWS_PER_TASK)
     # Declaring the classes saves a scan, and keeps a slot for a class that no row happens to have.
     return train.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
 

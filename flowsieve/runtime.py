@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import tempfile
 import threading
 import zipfile
@@ -16,10 +17,12 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowsieve import files
+from flowsieve.functions.rows import quote
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -70,6 +73,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_bounded_tasks(df: DataFrame, max_rows: int) -> DataFrame:
+    """All rows of ``df``, with no more than about ``max_rows`` of them in any task.
+
+    A table whose tasks are small enough is left as it is. Any other is dealt out evenly, even if
+    its rows are all equal, and is then fixed in place by :func:`materialize`.
+    """
+    sizes = df.groupBy(F.spark_partition_id()).count()
+    n_tasks, n_rows, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    if n_tasks == 0 or largest <= max_rows:
+        return df
+    dealt = df.repartition(max(n_tasks, math.ceil(n_rows / max_rows)))
+    # Seeded samples draw by position, and a shuffle delivers rows in no fixed order.
+    return materialize(dealt.sortWithinPartitions(F.xxhash64(*map(quote, df.columns))))
+
+
 def store(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 

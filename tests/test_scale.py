@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from flowsieve import runtime
@@ -122,6 +123,45 @@ def test_a_single_file_is_fitted_in_many_tasks_and_repeatably(spark, odd_dir):
     assert fitted() == fitted()
 
 
+def task_sizes(df):
+    return [n for _, n in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.fixture
+def boosted_task_sizes(monkeypatch):
+    """The rows in each task of the boosted fits that a test makes."""
+    sizes, fit = [], GBTClassifier.fit
+
+    def recording(classifier, train, params):
+        sizes.extend(task_sizes(train))
+        return fit(classifier, train, params)
+
+    monkeypatch.setattr(GBTClassifier, "fit", recording)
+    return sizes
+
+
+def test_boosting_learns_from_every_row_of_a_large_task_in_smaller_ones(spark, boosted_task_sizes):
+    flows = spark.range(0, 210_000, numPartitions=1).selectExpr(
+        "id % 2 AS syn_count", "int(id % 2) AS label"
+    )
+    model = models.fit_detector(models.boosted_trees(maxIter=2), flows, ["syn_count"], scale=True)
+    assert boosted_task_sizes == [70_000] * 3
+    assert models.score_flows(model, flows).where("prediction = label").count() == 210_000
+
+
+def test_large_tasks_are_dealt_out_alike_whatever_the_order_of_their_rows(spark):
+    rising, falling = spark.range(0, 900, 1, 1), spark.range(899, -1, -1, 1)
+    first, second = (runtime.in_bounded_tasks(df, 100) for df in (rising, falling))
+    assert task_sizes(first) == [100] * 9
+    assert first.collect() == second.collect() and sorted(first.collect()) == rising.collect()
+
+
+@pytest.mark.parametrize("n_rows", [0, 400])
+def test_tasks_that_are_small_enough_are_left_alone(spark, n_rows):
+    table = spark.range(0, n_rows, numPartitions=4)
+    assert runtime.in_bounded_tasks(table, 100) is table
+
+
 def test_a_keyed_table_is_read_and_searched_without_shuffling_it(spark, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/Zoë's table", ["id"])
     for version in range(3):
