@@ -16,6 +16,7 @@ from flowsieve.operators.sampling import sides
 from flowsieve.plans import captures, detectors, evaluation, features
 from flowsieve.session import temporary_settings
 from flowsieve.sources.keyed_table import KeyedTable
+from tests.brute_force import clean_flows
 from tests.compare import plan_of
 
 
@@ -149,6 +150,17 @@ def test_boosting_learns_from_every_row_of_a_large_task_in_smaller_ones(spark, b
     assert models.score_flows(model, flows).where("prediction = label").count() == 210_000
 
 
+def test_the_boosting_curve_covers_all_flows_when_fitted_in_smaller_tasks(
+    spark, sample_dir, monkeypatch, boosted_task_sizes
+):
+    monkeypatch.setattr(models, "_BOOSTING_ROWS_PER_TASK", 500, raising=False)
+    curve = sorted(detectors.boosting_round_curve(spark, sample_dir).collect())
+    n = clean_flows(sample_dir).side.value_counts()
+    assert max(boosted_task_sizes) <= 500 and sum(boosted_task_sizes) == n["train"]
+    assert [cut[:3] for cut in curve] == [(trees, n["train"], n["test"]) for trees in range(1, 21)]
+    assert curve[-1].train_loss < curve[0].train_loss and curve[-1].accuracy > 0.93
+
+
 def test_large_tasks_are_dealt_out_alike_whatever_the_order_of_their_rows(spark):
     rising, falling = spark.range(0, 900, 1, 1), spark.range(899, -1, -1, 1)
     first, second = (runtime.in_bounded_tasks(df, 100) for df in (rising, falling))
